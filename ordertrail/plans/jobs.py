@@ -8,6 +8,9 @@ case it says so. They are the entry points a scheduler or notebook calls.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ordertrail import schemas
 
 from ordertrail.operators import distributions as dist
 from ordertrail.operators import quality, reports
@@ -16,10 +19,11 @@ from ordertrail.operators.delay_model import fit_delay_model, open_order_scores
 from ordertrail.operators.dimensions import dim_reviews
 from ordertrail.operators.fact import fact_from_timeline
 from ordertrail.operators.timeline import order_timeline as _order_timeline
-from ordertrail.session import shared_dir
+from ordertrail.session import new_run_dir, shared_dir
 from ordertrail.sources.raw import load_raw_tables, load_typed_tables, parse_report
 
 ORDER_TABLES = ["shop_orders", "customers"]
+ALL_TABLES = schemas.RAW_TABLES
 FACT_TABLES = ["shop_orders", "order_items", "products", "category_translation", "customers", "sellers"]
 
 
@@ -217,3 +221,79 @@ def delay_model_auc(spark: SparkSession, table_dir: str) -> DataFrame:
     fact = _checkpointed_fact(spark, table_dir)
     scored = fit_delay_model(fact).score(fact).select("order_id", "seller_id", "order_status", "predicted_delay_probability")
     return _auc(fact, scored)
+
+
+# Stored warehouse (these write under a fresh folder of the shared folder).
+def hourly_refresh(spark: SparkSession, table_dir: str) -> DataFrame:
+    from ordertrail.plans.refresh import refresh
+
+    return refresh(spark, _t(spark, table_dir, ALL_TABLES), new_run_dir(spark, "warehouse"))
+
+
+def _dimension_job(spark: SparkSession, table_dir: str, name: str, source: str) -> DataFrame:
+    from ordertrail.plans.refresh import load_dimension
+
+    return load_dimension(spark, new_run_dir(spark, "warehouse"), name, _t(spark, table_dir, [source]))
+
+
+def dim_customers_load(spark: SparkSession, table_dir: str) -> DataFrame:
+    return _dimension_job(spark, table_dir, "dim_customers", "customers")
+
+
+def dim_sellers_load(spark: SparkSession, table_dir: str) -> DataFrame:
+    return _dimension_job(spark, table_dir, "dim_sellers", "sellers")
+
+
+def dim_reviews_load(spark: SparkSession, table_dir: str) -> DataFrame:
+    return _dimension_job(spark, table_dir, "dim_reviews", "order_reviews")
+
+
+def _scored_fact(spark: SparkSession, table_dir: str) -> DataFrame:
+    fact = _checkpointed_fact(spark, table_dir)
+    return fit_delay_model(fact).score(fact)
+
+
+def fact_export_conform(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Scored fact in the warehouse's 21-column export shape; fails on a NULL
+    in a required column."""
+    from ordertrail.operators.export import conform_export
+
+    return conform_export(_scored_fact(spark, table_dir))
+
+
+def warehouse_batch_export(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Sends the scored fact as JSON-lines batches into a fresh shared folder
+    and returns what arrived there."""
+    from ordertrail.sources.batches import export, json_lines_writer
+
+    folder = new_run_dir(spark, "export")
+    scored = _scored_fact(spark, table_dir).select(*(schemas.FACT_COLUMNS + ["predicted_delay_probability"]))
+    export(scored, json_lines_writer(folder))
+    return read_exported(spark, folder)
+
+
+def read_exported(spark: SparkSession, folder: str) -> DataFrame:
+    """Read JSON-lines batches back with the scored fact's declared types."""
+    text = ", ".join(f"{f.name} string" for f in schemas.SCORED_FACT.fields)
+    raw = spark.read.schema(text).json(folder)
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.SCORED_FACT.fields])
+
+
+# The notebook's question, asked of the stored warehouse in SQL.
+SLOW_SELLERS_SQL = """
+SELECT f.seller_id, count(*) AS order_volume, avg(f.seller_processing_days) AS avg_processing_time
+FROM fact_deliveries f JOIN dim_sellers s ON f.seller_id = s.seller_id
+WHERE f.seller_processing_days > 0
+GROUP BY f.seller_id HAVING count(*) > 50
+ORDER BY avg_processing_time DESC, f.seller_id LIMIT 100"""
+
+
+def warehouse_sql(spark: SparkSession, table_dir: str, sql: str = SLOW_SELLERS_SQL) -> DataFrame:
+    """Refresh a fresh warehouse from the raw tables, then run ``sql`` over
+    its stored fact and dimensions."""
+    from ordertrail.plans.refresh import refresh
+    from ordertrail.sources.warehouse import warehouse_sql as run_sql
+
+    root = new_run_dir(spark, "warehouse")
+    refresh(spark, _t(spark, table_dir, ALL_TABLES), root)
+    return run_sql(spark, root, sql)
