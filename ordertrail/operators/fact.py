@@ -69,9 +69,14 @@ def fact_from_timeline(timeline: DataFrame, items: DataFrame, products: DataFram
     """Order timeline + typed item, product, translation and sellers tables ->
     delivery fact with the columns of ``schemas.FACT_COLUMNS``."""
     bridge = with_primary_category(order_seller_bridge(items), products, translation)
-    per_seller = timeline.join(bridge, "order_id", "left")
+    return finish_fact(timeline.join(bridge, "order_id", "left"), seller_states(sellers))
+
+
+def finish_fact(per_seller: DataFrame, states: DataFrame) -> DataFrame:
+    """Timeline rows fanned out per seller + the seller_id -> seller_state
+    lookup -> fact columns, with the UNKNOWN fillers and the route."""
     with_state = skew_safe_left_join(
-        per_seller, seller_states(sellers), "seller_id", F.concat_ws("|", "order_id", "seller_id"), hot_buckets=SELLER_SALT_BUCKETS
+        per_seller, states, "seller_id", F.concat_ws("|", "order_id", "seller_id"), hot_buckets=SELLER_SALT_BUCKETS
     )
     seller_state = F.coalesce("seller_state", F.lit(UNKNOWN))
     return with_state.select(

@@ -61,8 +61,13 @@ def order_timeline(orders: DataFrame, customers: DataFrame) -> DataFrame:
     Orders without a valid purchase time are dropped. A NULL customer becomes
     'UNKNOWN_CUSTOMER', a NULL status 'UNKNOWN', and a missing or NULL state
     'UNKNOWN'. Negative spans are kept."""
+    return timeline_from_states(orders, customer_states(customers))
+
+
+def timeline_from_states(orders: DataFrame, states: DataFrame) -> DataFrame:
+    """As ``order_timeline``, given the customer_id -> customer_state lookup."""
     valid = timeline_spans(orders.where(F.col("order_purchase_timestamp").isNotNull()))
-    joined = skew_safe_left_join(valid, customer_states(customers), "customer_id", F.col("order_id"))
+    joined = skew_safe_left_join(valid, states, "customer_id", F.col("order_id"))
     return joined.select(
         "order_id",
         F.coalesce("customer_id", F.lit(UNKNOWN_CUSTOMER)).alias("customer_id"),
@@ -139,3 +144,13 @@ complete AS (
     AND order_delivered_carrier_date IS NOT NULL AND order_delivered_customer_date IS NOT NULL
     AND order_estimated_delivery_date IS NOT NULL
 )"""
+
+LATE_ALERTS_SQL = ORDER_TIMELINE_CTES + """
+SELECT order_id, customer_id, customer_state, order_estimated_delivery_date, order_delivered_customer_date, sla_breach_days
+FROM order_timeline WHERE is_delayed = 1"""
+
+DAILY_ORDER_WINDOWS_SQL = ORDER_TIMELINE_CTES + """
+SELECT date_trunc('day', order_purchase_timestamp) AS window_start,
+  date_trunc('day', order_purchase_timestamp) + INTERVAL 1 DAY AS window_end,
+  count(*) AS orders, count(order_delivered_customer_date) AS delivered, count(*) FILTER (WHERE is_delayed = 1) AS late
+FROM order_timeline GROUP BY 1, 2"""

@@ -297,3 +297,58 @@ def warehouse_sql(spark: SparkSession, table_dir: str, sql: str = SLOW_SELLERS_S
     root = new_run_dir(spark, "warehouse")
     refresh(spark, _t(spark, table_dir, ALL_TABLES), root)
     return run_sql(spark, root, sql)
+
+
+# Streams over the folder's extract files (one table file -> one batch or more).
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    run_dir = new_run_dir(spark, name)
+    return f"{run_dir}/out", f"{run_dir}/checkpoint"
+
+
+def order_stream_monthly_delay(spark: SparkSession, table_dir: str) -> DataFrame:
+    from ordertrail.streaming.orders import monthly_delay_stream
+
+    out, ck = _stream_dirs(spark, "monthly-delay-stream")
+    return monthly_delay_stream(spark, table_dir, _t(spark, table_dir, ["customers"])["customers"], out, ck, glob="shop_orders.parquet")
+
+
+def daily_order_windows_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+    from ordertrail.streaming.orders import daily_windows_stream
+
+    out, ck = _stream_dirs(spark, "daily-windows-stream")
+    return daily_windows_stream(spark, table_dir, _t(spark, table_dir, ["customers"])["customers"], out, ck, glob="shop_orders.parquet")
+
+
+def late_delivery_alert_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+    from ordertrail.streaming.orders import late_alert_stream
+
+    out, ck = _stream_dirs(spark, "late-alert-stream")
+    return late_alert_stream(spark, table_dir, _t(spark, table_dir, ["customers"])["customers"], out, ck, glob="shop_orders.parquet")
+
+
+def order_stream_fact_append(spark: SparkSession, table_dir: str) -> DataFrame:
+    from ordertrail.streaming.orders import fact_append_stream
+
+    out, ck = _stream_dirs(spark, "fact-stream")
+    return fact_append_stream(spark, table_dir, _t(spark, table_dir, FACT_TABLES), out, ck, glob="shop_orders.parquet")
+
+
+def seller_change_stream_upsert(spark: SparkSession, table_dir: str) -> DataFrame:
+    from ordertrail.streaming.dimensions import dimension_upsert_stream
+
+    out, ck = _stream_dirs(spark, "sellers-stream")
+    return dimension_upsert_stream(spark, table_dir, "sellers", out, ck, glob="sellers.parquet")
+
+
+def customer_change_stream_upsert(spark: SparkSession, table_dir: str) -> DataFrame:
+    from ordertrail.streaming.dimensions import dimension_upsert_stream
+
+    out, ck = _stream_dirs(spark, "customers-stream")
+    return dimension_upsert_stream(spark, table_dir, "customers", out, ck, glob="customers.parquet")
+
+
+def review_stream_dedup(spark: SparkSession, table_dir: str) -> DataFrame:
+    from ordertrail.streaming.dimensions import review_dedup_stream
+
+    out, ck = _stream_dirs(spark, "reviews-stream")
+    return review_dedup_stream(spark, table_dir, out, ck, glob="order_reviews.parquet")
