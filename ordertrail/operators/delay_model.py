@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,15 +74,27 @@ def fit_delay_model(fact: DataFrame) -> DelayModel:
     assembler = VectorAssembler(inputCols=[f"{f}_code" for f in STATE_FEATURES] + ["purchase_hour"], outputCol="features")
     features = PipelineModel(stages=[indexer, assembler])
     train = features.transform(impute_hour(fact.where(F.col("is_delayed").isNotNull()))).withColumn("label", F.col("is_delayed").cast("double"))
-    if train.isEmpty():
+    n_train = train.count()
+    if n_train == 0:
         return DelayModel(coding, features, None)
-    max_states = max([len(v) for v in labels.values()] + [1])
+    categories = max([len(v) for v in labels.values()] + [1]) + 1
+    if n_train < categories:
+        # Spark caps the bins at the number of training rows, which must cover
+        # every state code; with fewer rows the codes are used as ordered numbers.
+        features = PipelineModel(stages=[indexer, _plain_codes(), assembler])
+        train = features.transform(impute_hour(fact.where(F.col("is_delayed").isNotNull()))).withColumn("label", F.col("is_delayed").cast("double"))
     forest = RandomForestClassifier(
-        labelCol="label", featuresCol="features", numTrees=NUM_TREES, maxDepth=MAX_DEPTH, seed=SEED, maxBins=max(32, max_states + 2)
+        labelCol="label", featuresCol="features", numTrees=NUM_TREES, maxDepth=MAX_DEPTH, seed=SEED, maxBins=max(32, categories + 1)
     ).fit(train)
     return DelayModel(coding, features, forest)
 
 
+def _plain_codes() -> SQLTransformer:
+    """Drop the categorical tag from the state codes."""
+    cols = ", ".join(f"CAST({f}_code AS DOUBLE) AS {f}_code" for f in STATE_FEATURES)
+    return SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(f'{f}_code' for f in STATE_FEATURES)}), {cols} FROM __THIS__")
+
+
 def open_order_scores(fact: DataFrame, model: DelayModel) -> DataFrame:
     """Unmasked scores for fact rows not delivered and without a delivery time."""
     open_rows = fact.where((F.col("order_status") != "delivered") & F.col("order_delivered_customer_date").isNull())
