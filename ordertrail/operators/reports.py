@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ordertrail import schemas
 from ordertrail.functions import delay_rate_aggs, delay_rate_pct, delivery_status_label
 from ordertrail.operators.fact import FACT_CTES
-from ordertrail.operators.timeline import ORDER_TIMELINE_CTES
+from ordertrail.operators.timeline import ORDER_TIMELINE_CTES, sql_wall_time
 
 
 def exact_mean(money: str) -> Column:
@@ -200,6 +200,26 @@ def seller_bottlenecks(fact: DataFrame, sellers: DataFrame, min_orders: int = 50
     return per_seller.join(known, "seller_id", "left_semi").orderBy(F.desc("avg_processing_time"), F.asc("seller_id")).limit(k)
 
 
+def seller_shipping_limit_breaches(timeline: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller: item lines whose order reached the carrier after the line's
+    shipping limit. Only lines of loaded orders with both times known count;
+    repeated lines count each time. ``avg_hours_late`` is the mean delay of the
+    late lines. Lines meet orders once (one row per order on that side), and the
+    per-seller counts are combined map-side, so a hot seller is pre-reduced."""
+    handed = timeline.select("order_id", "order_delivered_carrier_date")
+    lines = items.select("order_id", "seller_id", "shipping_limit_date").join(handed, "order_id").where(
+        F.col("shipping_limit_date").isNotNull() & F.col("order_delivered_carrier_date").isNotNull()
+    )
+    late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
+    hours = F.timestamp_diff("SECOND", F.col("shipping_limit_date"), F.col("order_delivered_carrier_date")) / F.lit(3600)
+    per_seller = lines.groupBy(F.coalesce("seller_id", F.lit("UNKNOWN_SELLER")).alias("seller_id")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines"), F.avg(F.when(late, hours)).alias("avg_hours_late")
+    )
+    return per_seller.select(
+        "seller_id", "lines", "late_lines", F.try_divide(F.col("late_lines") * F.lit(100.0), F.col("lines")).alias("breach_rate_pct"), "avg_hours_late"
+    )
+
+
 # DuckDB twins, over views named after the raw tables.
 def _rate_sql(source: str, keys: str = "") -> str:
     group = f"GROUP BY {keys}" if keys else ""
@@ -310,3 +330,14 @@ ORDER BY avg_processing_time DESC, seller_id ASC LIMIT {k}"""
 SELLER_BOTTLENECKS_SQL = _bottleneck_sql(100)
 TOP_BOTTLENECK_SELLERS_SQL = _bottleneck_sql(10)
 
+
+SELLER_SHIPPING_LIMIT_BREACHES_SQL = ORDER_TIMELINE_CTES + f""",
+lines AS (
+  SELECT coalesce(i.seller_id, 'UNKNOWN_SELLER') AS seller_id, {sql_wall_time('i.shipping_limit_date')} AS limit_ts,
+    t.order_delivered_carrier_date AS carrier_ts
+  FROM order_items i JOIN order_timeline t ON i.order_id = t.order_id
+)
+SELECT seller_id, count(*) AS lines, count(*) FILTER (WHERE carrier_ts > limit_ts) AS late_lines,
+  100.0 * count(*) FILTER (WHERE carrier_ts > limit_ts) / count(*) AS breach_rate_pct,
+  avg(datediff('second', limit_ts, carrier_ts) / 3600.0) FILTER (WHERE carrier_ts > limit_ts) AS avg_hours_late
+FROM lines WHERE limit_ts IS NOT NULL AND carrier_ts IS NOT NULL GROUP BY seller_id"""

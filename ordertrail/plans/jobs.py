@@ -162,6 +162,11 @@ def top_bottleneck_sellers(spark: SparkSession, table_dir: str) -> DataFrame:
     return reports.seller_bottlenecks(_fact(t), t["sellers"], k=10)
 
 
+def seller_shipping_limit_breaches(spark: SparkSession, table_dir: str) -> DataFrame:
+    t = _t(spark, table_dir, ORDER_TABLES + ["order_items"])
+    return reports.seller_shipping_limit_breaches(_timeline(t), t["order_items"])
+
+
 def seller_scorecard(spark: SparkSession, table_dir: str) -> DataFrame:
     t = _t(spark, table_dir, FACT_TABLES + ["order_reviews"])
     return reports.seller_scorecard(_fact(t), dim_reviews(t["order_reviews"]))
