@@ -127,24 +127,24 @@ def reviews_per_order(dim_reviews: DataFrame) -> DataFrame:
 
 def seller_scorecard(fact: DataFrame, dim_reviews: DataFrame) -> DataFrame:
     """One row per seller (UNKNOWN_SELLER included): volume, lateness, time
-    split, freight, and the count and mean score of its orders' reviews."""
-    per_seller = fact.groupBy("seller_id").agg(
+    split, freight, and the count and mean score of its orders' reviews.
+
+    Reviews are rolled up per order and left-joined once, so each fact row
+    gains at most one row and a single aggregate per seller covers everything.
+    A seller's orders are distinct in the fact, so no review counts twice."""
+    with_reviews = fact.join(reviews_per_order(dim_reviews), "order_id", "left")
+    per_seller = with_reviews.groupBy("seller_id").agg(
         *delay_rate_aggs(),
         F.avg("seller_processing_days").alias("avg_seller_processing_days"),
         F.avg("carrier_transit_days").alias("avg_carrier_transit_days"),
         F.coalesce(F.sum("freight_value"), F.lit(Decimal("0.00"))).cast(schemas.MONEY_SUM).alias("total_freight"),
+        F.coalesce(F.sum("reviews"), F.lit(0)).cast("bigint").alias("reviews"),
+        F.sum("score_sum").alias("score_sum"),
     )
-    seller_reviews = (
-        fact.select("order_id", "seller_id")
-        .join(reviews_per_order(dim_reviews), "order_id")
-        .groupBy("seller_id")
-        .agg(F.sum("reviews").alias("reviews"), F.sum("score_sum").alias("score_sum"))
-    )
-    return per_seller.join(seller_reviews, "seller_id", "left").select(
+    return per_seller.select(
         "seller_id", "rows", "known", "late", delay_rate_pct(),
-        "avg_seller_processing_days", "avg_carrier_transit_days", "total_freight",
-        F.coalesce("reviews", F.lit(0)).cast("bigint").alias("reviews"),
-        (F.col("score_sum") / F.col("reviews")).alias("avg_review_score"),
+        "avg_seller_processing_days", "avg_carrier_transit_days", "total_freight", "reviews",
+        F.try_divide(F.col("score_sum").cast("double"), F.col("reviews")).alias("avg_review_score"),
     )
 
 
