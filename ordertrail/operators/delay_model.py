@@ -50,6 +50,23 @@ class DelayModel:
     features: PipelineModel
     forest: object | None  # fitted RandomForestClassificationModel, None without labels
 
+    def save(self, path: str) -> None:
+        """Store the coding, the feature pipeline and the forest under ``path``."""
+        spark = self.coding.sparkSession
+        spark.createDataFrame([(self.forest is not None,)], "has_forest boolean").write.mode("errorifexists").parquet(f"{path}/info")
+        self.coding.write.mode("errorifexists").parquet(f"{path}/coding")
+        self.features.write().save(f"{path}/features")
+        if self.forest is not None:
+            self.forest.write().save(f"{path}/forest")
+
+    @staticmethod
+    def load(spark, path: str) -> "DelayModel":
+        from pyspark.ml.classification import RandomForestClassificationModel
+
+        has_forest = spark.read.parquet(f"{path}/info").first()["has_forest"]
+        forest = RandomForestClassificationModel.load(f"{path}/forest") if has_forest else None
+        return DelayModel(spark.read.parquet(f"{path}/coding"), PipelineModel.load(f"{path}/features"), forest)
+
     def score(self, fact: DataFrame, mask_open: bool = True) -> DataFrame:
         """Fact + ``predicted_delay_probability``. With ``mask_open`` only
         status 'delivered' keeps its probability; other rows get NULL. With no

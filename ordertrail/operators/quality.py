@@ -65,14 +65,15 @@ def quarantine_split(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     return orders.where(~bad), orders.where(bad).withColumn("reason", F.lit(DELIVERED_BEFORE_PURCHASE))
 
 
-def freight_total_check(fact: DataFrame, items: DataFrame, timeline: DataFrame) -> DataFrame:
-    """One row comparing fact freight with item freight of the loaded orders.
+def freight_total_check(fact: DataFrame, items: DataFrame, loaded_orders: DataFrame) -> DataFrame:
+    """One row comparing fact freight with item freight of the loaded orders
+    (``loaded_orders`` holds their order_id, e.g. the timeline or the fact).
 
     Item freight is summed per order first (a partial aggregate), so the
     membership join carries one row per order, not one per line."""
     zero = F.lit(Decimal("0.00")).cast(schemas.MONEY_SUM)
     per_order = items.groupBy("order_id").agg(F.sum("freight_value").alias("f"))
-    loaded = per_order.join(timeline.select("order_id"), "order_id", "left_semi").agg(F.coalesce(F.sum("f"), zero).cast(schemas.MONEY_SUM).alias("item_freight"))
+    loaded = per_order.join(loaded_orders.select("order_id"), "order_id", "left_semi").agg(F.coalesce(F.sum("f"), zero).cast(schemas.MONEY_SUM).alias("item_freight"))
     every = per_order.agg(F.coalesce(F.sum("f"), zero).cast(schemas.MONEY_SUM).alias("all_item_freight"))
     in_fact = fact.agg(F.coalesce(F.sum("freight_value"), zero).cast(schemas.MONEY_SUM).alias("fact_freight"))
     return loaded.crossJoin(in_fact).crossJoin(every).select(

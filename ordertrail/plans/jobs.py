@@ -208,8 +208,12 @@ def _checkpointed_fact(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def delay_model_training(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Fits the forest and returns the state coding it used."""
-    return fit_delay_model(_checkpointed_fact(spark, table_dir)).coding
+    """Fits the forest, stores it with its coding in a fresh folder of the
+    shared folder, and returns the stored state coding."""
+    model = fit_delay_model(_checkpointed_fact(spark, table_dir))
+    path = new_run_dir(spark, "delay-model")
+    model.save(path)
+    return spark.read.parquet(f"{path}/coding")
 
 
 def delay_risk_scoring(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ from ordertrail.session import shared_dir
 from ordertrail.sources import warehouse
 
 ALL_STAGES = ("dimensions", "fact")
+QUARANTINE = "quarantine_orders"
 _DIM_BUILDERS = {
     "dim_customers": ("customers", dim_customers, schemas.DIM_CUSTOMERS),
     "dim_sellers": ("sellers", dim_sellers, schemas.DIM_SELLERS),
@@ -63,9 +64,14 @@ def refresh(
     quarantine: bool = False,
 ) -> DataFrame | None:
     """Run the refresh over typed raw tables into the warehouse at ``root``.
+    With ``quarantine`` on, orders delivered before their purchase are stored
+    with their reason in ``quarantine_orders`` and kept out of the fact.
     Returns the stored fact (None when the fact stage did not run and none
     was stored before)."""
     enforce_gate(tables["shop_orders"])
+    if quarantine:
+        rejected = quarantine_split(tables["shop_orders"])[1]
+        warehouse.table(spark, root, QUARANTINE).commit(rejected)
     if "dimensions" in stages:
         for name in _DIM_BUILDERS:
             load_dimension(spark, root, name, tables)
@@ -79,8 +85,7 @@ def refresh(
             columns = columns + ["predicted_delay_probability"]
         seq, path = fact_store.write_version(warehouse.fact_layout(fact.select(*columns)), partition_by=["purchase_month"])
         written = spark.read.parquet(path)
-        orders = quarantine_split(tables["shop_orders"])[0] if quarantine else tables["shop_orders"]
-        enforce_freight(freight_total_check(written, tables["order_items"], order_timeline(orders, tables["customers"])))
+        enforce_freight(freight_total_check(written, tables["order_items"], written))
         fact_store.publish(seq, path)
     stored = fact_store.read()
     if stored is None:

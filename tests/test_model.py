@@ -34,3 +34,15 @@ def test_state_coding_orders_by_count_then_name(spark, sf001):
     rows = [r for r in model.coding.collect() if r.feature == "seller_state"]
     ordered = sorted(rows, key=lambda r: (-r.fact_rows, r.state))
     assert [r.code for r in ordered] == list(range(len(rows)))
+
+
+def test_saved_model_scores_the_same(spark, sf001, scratch):
+    from ordertrail.operators.delay_model import DelayModel
+
+    fact = fact_deliveries_build(spark, sf001).checkpoint()
+    model = fit_delay_model(fact)
+    model.save(f"{scratch}/m")
+    again = DelayModel.load(spark, f"{scratch}/m")
+    a = model.score(fact).select("order_id", "seller_id", F.col("predicted_delay_probability").alias("a"))
+    b = again.score(fact).select("order_id", "seller_id", F.col("predicted_delay_probability").alias("b"))
+    assert a.join(b, ["order_id", "seller_id"]).where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0

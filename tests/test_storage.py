@@ -101,3 +101,11 @@ def test_json_lines_round_trip(spark, scratch):
     fact = build_fact(t).withColumn("predicted_delay_probability", F.lit(0.25)).select(*[f.name for f in schemas.SCORED_FACT.fields])
     export(fact, json_lines_writer(scratch), batch_size=1)
     assert _rows(read_exported(spark, scratch)) == _rows(fact)
+
+
+def test_quarantine_keeps_rejected_orders_out_of_the_fact(spark, scratch):
+    t = tables(spark, [order("bad", delivered="2022-12-31 00:00:00"), order("ok")], items=[item("bad", 1), item("ok", 1)])
+    stored = refresh(spark, t, scratch, score=False, quarantine=True)
+    assert [r.order_id for r in stored.collect()] == ["ok"]
+    rejected = warehouse.table(spark, scratch, "quarantine_orders").read().collect()
+    assert [(r.order_id, r.reason) for r in rejected] == [("bad", "delivered_before_purchase")]
