@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail import schemas
@@ -25,13 +25,34 @@ class QualityGateError(RuntimeError):
     """The load must stop before anything is written."""
 
 
+def temporal_violations(earlier: str, later: str) -> Column:
+    """Aggregate: rows whose ``later`` time is strictly before ``earlier``;
+    rows with either time NULL do not count."""
+    return F.count_if(F.col(later) < F.col(earlier))
+
+
+def distinct_keys(key: str) -> Column:
+    """Aggregate: distinct values of ``key`` with NULL counted as one value
+    (plain ``count_distinct`` skips NULL)."""
+    return F.count_distinct(key) + F.coalesce(F.max(F.col(key).isNull().cast("int")), F.lit(0))
+
+
+def unique_key_excess(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row: rows, distinct key combinations (NULL is a value) and the
+    excess. Counted per key first, so it works for any number of key columns."""
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    return per_key.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("distinct_keys")).select(
+        "rows", "distinct_keys", (F.col("rows") - F.col("distinct_keys")).alias("excess_rows")
+    )
+
+
 def quality_gate(orders: DataFrame) -> DataFrame:
     """Typed shop_orders -> one row: orders, distinct ids (NULL counts as one
     value), excess rows, deliveries strictly before purchase, and passed."""
     stats = orders.agg(
         F.count(F.lit(1)).alias("orders"),
-        (F.count_distinct("order_id") + F.coalesce(F.max(F.col("order_id").isNull().cast("int")), F.lit(0))).alias("distinct_order_ids"),
-        F.count_if(F.col("order_delivered_customer_date") < F.col("order_purchase_timestamp")).alias("delivered_before_purchase"),
+        distinct_keys("order_id").alias("distinct_order_ids"),
+        temporal_violations("order_purchase_timestamp", "order_delivered_customer_date").alias("delivered_before_purchase"),
     )
     return stats.select(
         "orders",

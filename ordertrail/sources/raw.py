@@ -34,9 +34,17 @@ def select_declared(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_raw_table(spark: SparkSession, table_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """One raw table. Parquet binds by column name natively; CSV exports are
+    read as text by header name (multi-line records only for reviews, whose
+    comments hold line breaks) and then cast to the declared raw types."""
     path = table_path(table_dir, name, fmt)
     try:
-        df = spark.read.format(fmt).load(path)
+        if fmt == "csv":
+            from ordertrail.sources.csv import read_csv_by_header
+
+            df = read_csv_by_header(spark, path, schemas.RAW[name].fieldNames(), multiline=name == "order_reviews")
+        else:
+            df = spark.read.format(fmt).load(path)
     except AnalysisException as exc:
         raise MissingSourceError(f"raw table {name} is missing at {path}") from exc
     return select_declared(df, name)
