@@ -31,3 +31,58 @@ def test_older_seller_row_arriving_later_changes_nothing(spark, scratch):
     raw(spark, "sellers", [("s1", "01000", "old", "AA", LOAD), ("s2", "2", "x", "BB", LOAD)]).coalesce(1).write.parquet(f"{landing}/sellers-1.parquet")
     got = dimension_upsert_stream(spark, f"{landing}/*", "sellers", f"{scratch}/out", f"{scratch}/ck", glob="*.parquet", max_files=1)
     assert {r.seller_id: r.seller_city for r in got.collect()} == {"s1": "new", "s2": "x"}
+
+
+def _land(spark, landing, name, batches):
+    for i, rows in enumerate(batches):
+        raw(spark, name, rows).coalesce(1).write.parquet(f"{landing}/{name}-{i}.parquet")
+
+
+def test_fact_append_exactly_once_across_restart(spark, scratch):
+    from ordertrail.operators.fact import fact_from_timeline
+    from ordertrail.streaming.orders import fact_append_stream
+    from tests.tables import item
+
+    batches = [[order("a1"), order("a2")], [order("b1", purchase="2023-02-01 10:00:00", approved="2023-02-01 11:00:00")], [order("c1")]]
+    every = [r for b in batches for r in b]
+    t = tables(spark, every, items=[item("a1", 1), item("a1", 2, seller="s2"), item("b1", 1)])
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    _land(spark, landing, "shop_orders", batches[:2])
+    fact_append_stream(spark, f"{landing}/*", t, out, ck, glob="*.parquet", max_files=1)
+    raw(spark, "shop_orders", batches[2]).coalesce(1).write.parquet(f"{landing}/shop_orders-2.parquet")
+    fact_append_stream(spark, f"{landing}/*", t, out, ck, glob="*.parquet", max_files=1)
+    got = fact_append_stream(spark, f"{landing}/*", t, out, ck, glob="*.parquet", max_files=1)
+    want = fact_from_timeline(order_timeline(t["shop_orders"], t["customers"]), t["order_items"], t["products"], t["category_translation"], t["sellers"])
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_review_dedup_across_restart(spark, scratch):
+    from ordertrail.streaming.dimensions import review_dedup_stream
+
+    r1 = ("r1", "o1", "5", None, "made-up comment", "2023-01-07 00:00:00", None)
+    r2 = ("r2", "o1", "3", None, None, "2023-01-07 00:00:00", None)
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    _land(spark, landing, "order_reviews", [[r1, r1], [r2]])
+    review_dedup_stream(spark, f"{landing}/*", out, ck, glob="*.parquet", max_files=1)
+    raw(spark, "order_reviews", [r1, r2, ("r3", None, "1", None, None, "2023-01-07 00:00:00", None)]).coalesce(1).write.parquet(
+        f"{landing}/order_reviews-2.parquet"
+    )
+    got = review_dedup_stream(spark, f"{landing}/*", out, ck, glob="*.parquet", max_files=1)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted([r1, r2], key=repr)
+
+
+def test_daily_windows_drop_only_final_days(spark, scratch):
+    from ordertrail.streaming.orders import daily_windows_stream
+
+    early = order("early", purchase="2023-01-01 10:00:00")
+    later = order("later", purchase="2023-04-01 10:00:00", approved="2023-04-01 11:00:00")
+    too_late = order("too_late", purchase="2023-01-01 12:00:00")
+    in_time = order("in_time", purchase="2023-03-15 12:00:00", approved="2023-03-15 13:00:00")
+    landing = f"{scratch}/landing"
+    _land(spark, landing, "shop_orders", [[early], [later], [too_late, in_time]])
+    t = tables(spark, [early, later, too_late, in_time])
+    got = {r.window_start.date().isoformat(): r.orders for r in
+           daily_windows_stream(spark, f"{landing}/*", t["customers"], f"{scratch}/out", f"{scratch}/ck", glob="*.parquet", max_files=1).collect()}
+    # A row for a day that is already final may be dropped or counted; every other row counts.
+    assert got.pop("2023-01-01") in (1, 2)
+    assert got == {"2023-04-01": 1, "2023-03-15": 1}
