@@ -47,6 +47,29 @@ def route_monthly_delay(fact: DataFrame) -> DataFrame:
     return _rate(fact, "route", "purchase_month")
 
 
+def seller_delay_trend_monthly(fact: DataFrame) -> DataFrame:
+    """Delay rate per seller and purchase month (fact grain), to follow a
+    slow seller's recovery."""
+    return _rate(fact, "seller_id", "purchase_month")
+
+
+def review_answer_lag(timeline: DataFrame, dim_reviews: DataFrame) -> DataFrame:
+    """Per review score and delivery status: answered reviews and the mean,
+    minimum and maximum days from the survey being sent to its answer.
+    Reviews without a score, an answer or a known lateness are left out."""
+    lag = F.timestamp_diff("SECOND", F.col("review_creation_date"), F.col("review_answer_timestamp")) / F.lit(86400)
+    answered = dim_reviews.where(F.col("review_score").isNotNull() & F.col("review_answer_timestamp").isNotNull() & F.col("review_creation_date").isNotNull())
+    joined = answered.select("order_id", "review_score", lag.alias("lag_days")).join(
+        timeline.where(F.col("is_delayed").isNotNull()).select("order_id", "is_delayed"), "order_id"
+    )
+    return joined.groupBy("review_score", delivery_status_label("is_delayed").alias("delivery_status")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg("lag_days").alias("avg_answer_days"),
+        F.min("lag_days").alias("min_answer_days"),
+        F.max("lag_days").alias("max_answer_days"),
+    )
+
+
 def state_delay_rollup(fact: DataFrame) -> DataFrame:
     """Delay rate per (origin, destination), per origin (customer_state NULL)
     and overall (both NULL). States are never NULL in the fact, so NULL marks
@@ -341,3 +364,24 @@ SELECT seller_id, count(*) AS lines, count(*) FILTER (WHERE carrier_ts > limit_t
   100.0 * count(*) FILTER (WHERE carrier_ts > limit_ts) / count(*) AS breach_rate_pct,
   avg(datediff('second', limit_ts, carrier_ts) / 3600.0) FILTER (WHERE carrier_ts > limit_ts) AS avg_hours_late
 FROM lines WHERE limit_ts IS NOT NULL AND carrier_ts IS NOT NULL GROUP BY seller_id"""
+
+SELLER_DELAY_TREND_MONTHLY_SQL = FACT_CTES + "\n" + _rate_sql("fact_deliveries", "seller_id, purchase_month")
+
+REVIEW_ANSWER_LAG_SQL = ORDER_TIMELINE_CTES + f""",
+dim_reviews AS (
+  SELECT DISTINCT review_id, order_id,
+    TRY_CAST(trunc(TRY_CAST(trim(review_score) AS DECIMAL(38,10))) AS INTEGER) AS review_score,
+    {sql_wall_time('review_creation_date')} AS review_creation_date,
+    {sql_wall_time('review_answer_timestamp')} AS review_answer_timestamp
+  FROM order_reviews WHERE review_id IS NOT NULL AND order_id IS NOT NULL
+),
+lags AS (
+  SELECT d.review_score, CASE t.is_delayed WHEN 0 THEN 'On Time' WHEN 1 THEN 'Delayed' END AS delivery_status,
+    datediff('second', d.review_creation_date, d.review_answer_timestamp) / 86400.0 AS lag_days
+  FROM dim_reviews d JOIN order_timeline t ON d.order_id = t.order_id
+  WHERE d.review_score IS NOT NULL AND d.review_answer_timestamp IS NOT NULL AND d.review_creation_date IS NOT NULL
+    AND t.is_delayed IS NOT NULL
+)
+SELECT review_score, delivery_status, count(*) AS reviews, avg(lag_days) AS avg_answer_days,
+  min(lag_days) AS min_answer_days, max(lag_days) AS max_answer_days
+FROM lags GROUP BY 1, 2"""

@@ -162,6 +162,15 @@ def top_bottleneck_sellers(spark: SparkSession, table_dir: str) -> DataFrame:
     return reports.seller_bottlenecks(_fact(t), t["sellers"], k=10)
 
 
+def seller_delay_trend_monthly(spark: SparkSession, table_dir: str) -> DataFrame:
+    return reports.seller_delay_trend_monthly(fact_deliveries_build(spark, table_dir))
+
+
+def review_answer_lag(spark: SparkSession, table_dir: str) -> DataFrame:
+    t = _t(spark, table_dir, ORDER_TABLES + ["order_reviews"])
+    return reports.review_answer_lag(_timeline(t), dim_reviews(t["order_reviews"]))
+
+
 def seller_shipping_limit_breaches(spark: SparkSession, table_dir: str) -> DataFrame:
     t = _t(spark, table_dir, ORDER_TABLES + ["order_items"])
     return reports.seller_shipping_limit_breaches(_timeline(t), t["order_items"])

@@ -27,6 +27,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._seen: tuple[int, str] | None = None
 
     def _commits(self) -> DataFrame | None:
         try:
@@ -42,7 +43,8 @@ class VersionedTable:
         row = commits.agg(F.max(F.struct("seq", "path")).alias("c")).first()
         if row is None or row["c"] is None:
             return None
-        return row["c"]["seq"], row["c"]["path"]
+        self._seen = (row["c"]["seq"], row["c"]["path"])
+        return self._seen
 
     def read(self) -> DataFrame | None:
         """The current version, or None when nothing was ever committed."""
@@ -50,8 +52,11 @@ class VersionedTable:
         return None if cur is None else self.spark.read.parquet(cur[1])
 
     def write_version(self, df: DataFrame, partition_by: list[str] | None = None) -> tuple[int, str]:
-        """Write ``df`` as a new, not yet visible version; returns (seq, path)."""
-        cur = self.current()
+        """Write ``df`` as a new, not yet visible version; returns (seq, path).
+        The sequence number follows the version this object last saw; if
+        another writer has published since, ``publish`` fails instead of
+        overwriting its record."""
+        cur = self._seen or self.current()
         seq = 0 if cur is None else cur[0] + 1
         path = f"{self.root}/data/{seq:012d}-{uuid.uuid4().hex[:12]}"
         writer = df.write.mode("errorifexists")
@@ -65,6 +70,7 @@ class VersionedTable:
         writer of the same sequence number fail instead of racing."""
         record = self.spark.createDataFrame([(seq, path)], _COMMIT_SCHEMA).coalesce(1)
         record.write.mode("errorifexists").json(f"{self.root}/_commits/{seq:012d}")
+        self._seen = (seq, path)
 
     def commit(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
         seq, path = self.write_version(df, partition_by)
