@@ -44,15 +44,29 @@ def csv_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def write_quoted_csv(df: DataFrame, path: str) -> None:
-    """Every non-NULL field quoted, inner quotes doubled, NULL as an empty
-    unquoted field, UTF-8, with a header."""
-    (
-        df.write.mode("errorifexists")
-        .option("header", True)
-        .option("quoteAll", True)
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    """Every non-NULL field quoted with inner quotes doubled, NULL as an
+    empty unquoted field, UTF-8, a header line at the top of every file.
+
+    Each line is built by Spark expressions; a per-partition Arrow step only
+    puts the header in front of the partition's lines, so the export stays
+    split across tasks."""
+    columns = df.columns
+
+    def quoted(c: str):
+        text = F.col(c).cast("string")
+        return F.when(text.isNotNull(), F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(F.lit(""))
+
+    header = ",".join('"' + c.replace('"', '""') + '"' for c in columns)
+    lines = df.select(F.concat_ws(",", *[quoted(c) for c in columns]).alias("value"))
+
+    def with_header(batches):
+        import pyarrow as pa
+
+        first = True
+        for batch in batches:
+            if first:
+                yield pa.RecordBatch.from_pylist([{"value": header}], schema=batch.schema)
+                first = False
+            yield batch
+
+    lines.mapInArrow(with_header, "value string").write.mode("errorifexists").text(path)
