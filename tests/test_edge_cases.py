@@ -170,3 +170,23 @@ def test_model_fits_with_forty_states(spark):
     assert model.forest is not None and all(0.0 <= p <= 1.0 for p in probs)
     coding = model.coding.where(F.col("feature") == "customer_state").count()
     assert coding == 40
+
+
+def test_export_conform_fails_on_null_required_column(spark):
+    from ordertrail.operators.export import ExportConformError, conform_export
+
+    t = tables(spark, [order("o1")], items=[item("o1", 1)])
+    scored = _fact(t).withColumn("predicted_delay_probability", F.lit(0.5))
+    out = conform_export(scored)
+    assert [f.dataType.simpleString() for f in out.schema.fields][9:13] == ["float"] * 4 and len(out.columns) == 21
+    with pytest.raises(ExportConformError, match="customer_state"):
+        conform_export(scored.withColumn("customer_state", F.lit(None).cast("string")))
+
+
+def test_freight_mismatch_stops_the_load(spark):
+    t = tables(spark, [order("o1")], items=[item("o1", 1, freight=3.5)])
+    fact = _fact(t)
+    ok = quality.enforce_freight(quality.freight_total_check(fact, t["order_items"], fact))
+    assert ok["item_freight"] == Decimal("3.50")
+    with pytest.raises(quality.FreightMismatchError):
+        quality.enforce_freight(quality.freight_total_check(fact.withColumn("freight_value", F.lit(None).cast("decimal(18,2)")), t["order_items"], fact))
