@@ -17,6 +17,22 @@ from pyspark.sql import SparkSession
 log = logging.getLogger(__name__)
 
 
+# Settings for a large cluster reading the full history (tens of TB): many
+# shuffle partitions that AQE coalesces to ~256 MB, skew splitting, larger
+# file splits, and the RocksDB state store so stream state (one row per key
+# for the dimension and dedup streams) lives on local disk, not the JVM heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
 def build_session(master: str = "local[*]", app: str = "ordertrail", shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     builder = (
         SparkSession.builder.master(master)
