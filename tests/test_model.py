@@ -46,3 +46,15 @@ def test_saved_model_scores_the_same(spark, sf001, scratch):
     a = model.score(fact).select("order_id", "seller_id", F.col("predicted_delay_probability").alias("a"))
     b = again.score(fact).select("order_id", "seller_id", F.col("predicted_delay_probability").alias("b"))
     assert a.join(b, ["order_id", "seller_id"]).where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
+
+
+def test_held_out_orders_rank_better_than_chance(spark, sf001):
+    from ordertrail.operators.distributions import sample_hash
+
+    fact = fact_deliveries_build(spark, sf001).withColumn("_h", sample_hash(F.col("order_id"), seed=7)).checkpoint()
+    held_out = F.col("_h") < F.lit(0.2 * 2**32)
+    train, test = fact.where(~held_out).drop("_h"), fact.where(held_out).drop("_h")
+    model = fit_delay_model(train)
+    scored = model.score(test).select("order_id", "seller_id", "order_status", "predicted_delay_probability")
+    auc = delay_model_auc(test, scored).first()
+    assert auc.rows > 500 and auc.auc > 0.58
