@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail import schemas
-
 from ordertrail.operators import distributions as dist
 from ordertrail.operators import quality, reports
 from ordertrail.operators.delay_model import delay_model_auc as _auc
@@ -297,7 +296,7 @@ def read_exported(spark: SparkSession, folder: str) -> DataFrame:
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.SCORED_FACT.fields])
 
 
-# The notebook's question, asked of the stored warehouse in SQL.
+# Slowest sellers, asked of the stored warehouse in plain SQL.
 SLOW_SELLERS_SQL = """
 SELECT f.seller_id, count(*) AS order_volume, avg(f.seller_processing_days) AS avg_processing_time
 FROM fact_deliveries f JOIN dim_sellers s ON f.seller_id = s.seller_id
