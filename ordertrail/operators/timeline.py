@@ -65,9 +65,11 @@ def order_timeline(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def timeline_from_states(orders: DataFrame, states: DataFrame) -> DataFrame:
-    """As ``order_timeline``, given the customer_id -> customer_state lookup."""
+    """As ``order_timeline``, given the customer_id -> customer_state lookup.
+    Any further lookup columns (e.g. customer_unique_id) are kept at the end."""
     valid = timeline_spans(orders.where(F.col("order_purchase_timestamp").isNotNull()))
     joined = skew_safe_left_join(valid, states, "customer_id", F.col("order_id"))
+    extra = [c for c in states.columns if c not in ("customer_id", "customer_state")]
     return joined.select(
         "order_id",
         F.coalesce("customer_id", F.lit(UNKNOWN_CUSTOMER)).alias("customer_id"),
@@ -75,6 +77,7 @@ def timeline_from_states(orders: DataFrame, states: DataFrame) -> DataFrame:
         *TIMELINE_COLUMNS[3:14],
         F.coalesce("customer_state", F.lit(UNKNOWN)).alias("customer_state"),
         "purchase_month",
+        *extra,
     )
 
 

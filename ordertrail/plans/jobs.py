@@ -77,7 +77,7 @@ def approx_lead_time_quantiles(spark: SparkSession, table_dir: str) -> DataFrame
 
 def approx_distinct_buyers_monthly(spark: SparkSession, table_dir: str) -> DataFrame:
     t = _t(spark, table_dir, ORDER_TABLES)
-    return dist.approx_distinct_buyers_monthly(_timeline(t), t["customers"])
+    return dist.approx_distinct_buyers_monthly(t["shop_orders"], t["customers"])
 
 
 def review_score_by_delay(spark: SparkSession, table_dir: str) -> DataFrame:
