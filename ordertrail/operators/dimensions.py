@@ -13,21 +13,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail import schemas
+from ordertrail.operators.filters import require_not_null
 from ordertrail.operators.timeline import sql_wall_time
 
 
 def dim_customer_rows(customers: DataFrame) -> DataFrame:
     """Typed customers -> dimension columns; rows without customer_id dropped."""
-    return customers.where(F.col("customer_id").isNotNull()).select(*schemas.DIM_CUSTOMERS)
+    return require_not_null(customers, ["customer_id"]).select(*schemas.DIM_CUSTOMERS)
 
 
 def dim_seller_rows(sellers: DataFrame) -> DataFrame:
-    return sellers.where(F.col("seller_id").isNotNull()).select(*schemas.DIM_SELLERS)
+    return require_not_null(sellers, ["seller_id"]).select(*schemas.DIM_SELLERS)
 
 
 def dim_review_rows(reviews: DataFrame) -> DataFrame:
     """Typed reviews -> dimension columns; both ids required, comments dropped."""
-    return reviews.where(F.col("review_id").isNotNull() & F.col("order_id").isNotNull()).select(*schemas.DIM_REVIEWS)
+    return require_not_null(reviews, ["review_id", "order_id"]).select(*schemas.DIM_REVIEWS)
 
 
 def upsert_latest(current: DataFrame | None, updates: DataFrame, keys: list[str], version: str | None = "loaded_at") -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ordertrail import schemas
 from ordertrail.functions import delay_rate_aggs, delay_rate_pct, delivery_status_label
 from ordertrail.operators.fact import FACT_CTES
+from ordertrail.operators.filters import filter_positive, require_not_null
 from ordertrail.operators.timeline import ORDER_TIMELINE_CTES, sql_wall_time
 
 
@@ -214,15 +215,20 @@ def seller_bottlenecks(fact: DataFrame, sellers: DataFrame, min_orders: int = 50
     seller_id). The per-seller aggregate runs first, so the membership check
     joins one row per seller rather than one per fact row."""
     per_seller = (
-        fact.where(F.col("seller_processing_days") > 0)
+        filter_positive(fact, "seller_processing_days")
         .groupBy("seller_id")
         .agg(F.count(F.lit(1)).alias("order_volume"), F.avg("seller_processing_days").alias("avg_processing_time"))
         .where(F.col("order_volume") > min_orders)
     )
-    known = sellers.where(F.col("seller_id").isNotNull()).select("seller_id").distinct()
+    known = require_not_null(sellers, ["seller_id"]).select("seller_id").distinct()
     return per_seller.join(known, "seller_id", "left_semi").orderBy(F.desc("avg_processing_time"), F.asc("seller_id")).limit(k)
 
 
+def worst_seller(fact: DataFrame, sellers: DataFrame, min_orders: int = 50) -> DataFrame:
+    """The single slowest qualifying seller (the first row of the bottleneck list)."""
+    return seller_bottlenecks(fact, sellers, min_orders, k=1)
+
+
 def seller_shipping_limit_breaches(timeline: DataFrame, items: DataFrame) -> DataFrame:
     """Per seller: item lines whose order reached the carrier after the line's
     shipping limit. Only lines of loaded orders with both times known count;

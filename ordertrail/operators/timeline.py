@@ -84,7 +84,9 @@ def timeline_from_states(orders: DataFrame, states: DataFrame) -> DataFrame:
 def complete_delivered_orders(orders: DataFrame) -> DataFrame:
     """Typed shop_orders with status exactly 'delivered' and no NULL in any of
     the eight columns (junk times already read as NULL)."""
-    return orders.where(F.col("order_status") == "delivered").dropna(how="any")
+    from ordertrail.operators.filters import filter_status
+
+    return filter_status(orders, "delivered").dropna(how="any")
 
 
 # DuckDB twins of the steps above, over views named after the raw tables.

@@ -190,3 +190,16 @@ def test_freight_mismatch_stops_the_load(spark):
     assert ok["item_freight"] == Decimal("3.50")
     with pytest.raises(quality.FreightMismatchError):
         quality.enforce_freight(quality.freight_total_check(fact.withColumn("freight_value", F.lit(None).cast("decimal(18,2)")), t["order_items"], fact))
+
+
+def test_named_filters(spark):
+    from ordertrail.operators.filters import fill_sentinels, filter_positive, filter_status, project_columns, require_not_null, row_counts
+
+    df = spark.createDataFrame([("a", "delivered", 1.0), (None, "canceled", -1.0), ("c", None, None)], "seller_id string, order_status string, d double")
+    assert [r.seller_id for r in filter_status(df, ["delivered", "canceled"]).collect()] == ["a", None]
+    assert [r.seller_id for r in filter_positive(df, "d").collect()] == ["a"]
+    assert require_not_null(df, ["seller_id", "order_status"]).count() == 1
+    filled = fill_sentinels(df).collect()
+    assert [(r.seller_id, r.order_status) for r in filled] == [("a", "delivered"), ("UNKNOWN_SELLER", "canceled"), ("c", "UNKNOWN")]
+    assert project_columns(df, ["d", "seller_id"]).columns == ["d", "seller_id"]
+    assert tuple(row_counts(df, "seller_id").first()) == (3, 2)
