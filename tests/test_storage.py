@@ -109,3 +109,13 @@ def test_quarantine_keeps_rejected_orders_out_of_the_fact(spark, scratch):
     assert [r.order_id for r in stored.collect()] == ["ok"]
     rejected = warehouse.table(spark, scratch, "quarantine_orders").read().collect()
     assert [(r.order_id, r.reason) for r in rejected] == [("bad", "delivered_before_purchase")]
+
+
+def test_delivery_before_purchase_warns_and_loads(spark, scratch, caplog):
+    import logging
+
+    t = tables(spark, [order("bad", delivered="2022-12-31 00:00:00"), order("ok")], items=[item("bad", 1), item("ok", 1)])
+    with caplog.at_level(logging.WARNING, logger="ordertrail.operators.quality"):
+        stored = refresh(spark, t, scratch, score=False)
+    assert sorted(r.order_id for r in stored.collect()) == ["bad", "ok"]
+    assert any("delivered before their purchase" in m for m in caplog.messages)
