@@ -64,6 +64,21 @@ def order_timeline(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return timeline_from_states(orders, customer_states(customers))
 
 
+def order_spans(orders: DataFrame) -> DataFrame:
+    """The order timeline without the destination state: the same rows and
+    every other column. Reports that never look at the state use this and skip
+    the customer join (the lookup is unique per customer, so the join cannot
+    change the rows)."""
+    valid = timeline_spans(orders.where(F.col("order_purchase_timestamp").isNotNull()))
+    return valid.select(
+        "order_id",
+        F.coalesce("customer_id", F.lit(UNKNOWN_CUSTOMER)).alias("customer_id"),
+        F.coalesce("order_status", F.lit(UNKNOWN)).alias("order_status"),
+        *TIMELINE_COLUMNS[3:14],
+        "purchase_month",
+    )
+
+
 def timeline_from_states(orders: DataFrame, states: DataFrame) -> DataFrame:
     """As ``order_timeline``, given the customer_id -> customer_state lookup.
     Any further lookup columns (e.g. customer_unique_id) are kept at the end."""

@@ -17,6 +17,7 @@ from ordertrail.operators.delay_model import delay_model_auc as _auc
 from ordertrail.operators.delay_model import fit_delay_model, open_order_scores
 from ordertrail.operators.dimensions import dim_reviews
 from ordertrail.operators.fact import fact_from_timeline
+from ordertrail.operators.timeline import order_spans
 from ordertrail.operators.timeline import order_timeline as _order_timeline
 from ordertrail.session import new_run_dir, shared_dir
 from ordertrail.sources.raw import load_raw_tables, load_typed_tables, parse_report
@@ -34,6 +35,11 @@ def _timeline(t: dict[str, DataFrame]) -> DataFrame:
     return _order_timeline(t["shop_orders"], t["customers"])
 
 
+def _spans(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Order grain for reports that never use the destination state."""
+    return order_spans(_t(spark, table_dir, ["shop_orders"])["shop_orders"])
+
+
 def _fact(t: dict[str, DataFrame]) -> DataFrame:
     return fact_from_timeline(_timeline(t), t["order_items"], t["products"], t["category_translation"], t["sellers"])
 
@@ -44,23 +50,23 @@ def order_timeline_metrics(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def delay_rate(spark: SparkSession, table_dir: str) -> DataFrame:
-    return reports.delay_rate(order_timeline_metrics(spark, table_dir))
+    return reports.delay_rate(_spans(spark, table_dir))
 
 
 def delay_trend_monthly(spark: SparkSession, table_dir: str) -> DataFrame:
-    return reports.delay_trend_monthly(order_timeline_metrics(spark, table_dir))
+    return reports.delay_trend_monthly(_spans(spark, table_dir))
 
 
 def delay_by_purchase_hour(spark: SparkSession, table_dir: str) -> DataFrame:
-    return reports.delay_by_purchase_hour(order_timeline_metrics(spark, table_dir))
+    return reports.delay_by_purchase_hour(_spans(spark, table_dir))
 
 
 def failed_orders(spark: SparkSession, table_dir: str) -> DataFrame:
-    return reports.failed_orders(order_timeline_metrics(spark, table_dir))
+    return reports.failed_orders(_spans(spark, table_dir))
 
 
 def phase_breakdown_monthly(spark: SparkSession, table_dir: str) -> DataFrame:
-    return reports.phase_breakdown_monthly(order_timeline_metrics(spark, table_dir))
+    return reports.phase_breakdown_monthly(_spans(spark, table_dir))
 
 
 def customer_state_performance(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -68,7 +74,7 @@ def customer_state_performance(spark: SparkSession, table_dir: str) -> DataFrame
 
 
 def lifecycle_events(spark: SparkSession, table_dir: str) -> DataFrame:
-    return dist.lifecycle_events(order_timeline_metrics(spark, table_dir))
+    return dist.lifecycle_events(_spans(spark, table_dir))
 
 
 def approx_lead_time_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -81,8 +87,8 @@ def approx_distinct_buyers_monthly(spark: SparkSession, table_dir: str) -> DataF
 
 
 def review_score_by_delay(spark: SparkSession, table_dir: str) -> DataFrame:
-    t = _t(spark, table_dir, ORDER_TABLES + ["order_reviews"])
-    return reports.review_score_by_delay(_timeline(t), dim_reviews(t["order_reviews"]))
+    t = _t(spark, table_dir, ["shop_orders", "order_reviews"])
+    return reports.review_score_by_delay(order_spans(t["shop_orders"]), dim_reviews(t["order_reviews"]))
 
 
 # Complete delivered orders (exploration).
@@ -326,14 +332,14 @@ def order_stream_monthly_delay(spark: SparkSession, table_dir: str) -> DataFrame
     from ordertrail.streaming.orders import monthly_delay_stream
 
     out, ck = _stream_dirs(spark, "monthly-delay-stream")
-    return monthly_delay_stream(spark, table_dir, _t(spark, table_dir, ["customers"])["customers"], out, ck, glob="shop_orders.parquet")
+    return monthly_delay_stream(spark, table_dir, out, ck, glob="shop_orders.parquet")
 
 
 def daily_order_windows_stream(spark: SparkSession, table_dir: str) -> DataFrame:
     from ordertrail.streaming.orders import daily_windows_stream
 
     out, ck = _stream_dirs(spark, "daily-windows-stream")
-    return daily_windows_stream(spark, table_dir, _t(spark, table_dir, ["customers"])["customers"], out, ck, glob="shop_orders.parquet")
+    return daily_windows_stream(spark, table_dir, out, ck, glob="shop_orders.parquet")
 
 
 def late_delivery_alert_stream(spark: SparkSession, table_dir: str) -> DataFrame:

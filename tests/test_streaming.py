@@ -17,9 +17,9 @@ def test_monthly_delay_resumes_after_stop(spark, scratch):
     landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
     for i, rows in enumerate(batches[:2]):
         raw(spark, "shop_orders", rows).coalesce(1).write.parquet(f"{landing}/shop_orders-{i}.parquet")
-    monthly_delay_stream(spark, f"{landing}/*", t["customers"], out, ck, glob="*.parquet", max_files=1)
+    monthly_delay_stream(spark, f"{landing}/*", out, ck, glob="*.parquet", max_files=1)
     raw(spark, "shop_orders", batches[2]).coalesce(1).write.parquet(f"{landing}/shop_orders-2.parquet")
-    got = monthly_delay_stream(spark, f"{landing}/*", t["customers"], out, ck, glob="*.parquet", max_files=1)
+    got = monthly_delay_stream(spark, f"{landing}/*", out, ck, glob="*.parquet", max_files=1)
     want = reports.delay_trend_monthly(order_timeline(t["shop_orders"], t["customers"]))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
@@ -80,9 +80,8 @@ def test_daily_windows_drop_only_final_days(spark, scratch):
     in_time = order("in_time", purchase="2023-03-15 12:00:00", approved="2023-03-15 13:00:00")
     landing = f"{scratch}/landing"
     _land(spark, landing, "shop_orders", [[early], [later], [too_late, in_time]])
-    t = tables(spark, [early, later, too_late, in_time])
     got = {r.window_start.date().isoformat(): r.orders for r in
-           daily_windows_stream(spark, f"{landing}/*", t["customers"], f"{scratch}/out", f"{scratch}/ck", glob="*.parquet", max_files=1).collect()}
+           daily_windows_stream(spark, f"{landing}/*", f"{scratch}/out", f"{scratch}/ck", glob="*.parquet", max_files=1).collect()}
     # A row for a day that is already final may be dropped or counted; every other row counts.
     assert got.pop("2023-01-01") in (1, 2)
     assert got == {"2023-04-01": 1, "2023-03-15": 1}
