@@ -16,7 +16,7 @@ from ordertrail.operators import quality, reports
 from ordertrail.operators.delay_model import delay_model_auc as _auc
 from ordertrail.operators.delay_model import fit_delay_model, open_order_scores
 from ordertrail.operators.dimensions import dim_reviews
-from ordertrail.operators.fact import fact_from_timeline
+from ordertrail.operators.fact import fact_core, fact_from_timeline
 from ordertrail.operators.timeline import order_spans
 from ordertrail.operators.timeline import order_timeline as _order_timeline
 from ordertrail.session import new_run_dir, shared_dir
@@ -40,6 +40,13 @@ def _spans(spark: SparkSession, table_dir: str) -> DataFrame:
     return order_spans(_t(spark, table_dir, ["shop_orders"])["shop_orders"])
 
 
+def _core(spark: SparkSession, table_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Fact rows without lookups, for reports that use only sellers, spans and
+    freight; also returns the typed tables it read."""
+    t = _t(spark, table_dir, ["shop_orders", "order_items", "sellers", "order_reviews"])
+    return fact_core(order_spans(t["shop_orders"]), t["order_items"]), t
+
+
 def _fact(t: dict[str, DataFrame]) -> DataFrame:
     return fact_from_timeline(_timeline(t), t["order_items"], t["products"], t["category_translation"], t["sellers"])
 
@@ -150,25 +157,25 @@ def category_delay_performance(spark: SparkSession, table_dir: str) -> DataFrame
 
 
 def freight_lead_time_pairs(spark: SparkSession, table_dir: str) -> DataFrame:
-    return reports.freight_lead_time_pairs(fact_deliveries_build(spark, table_dir))
+    return reports.freight_lead_time_pairs(_core(spark, table_dir)[0])
 
 
 def freight_band_lead_time(spark: SparkSession, table_dir: str) -> DataFrame:
-    return reports.freight_band_lead_time(fact_deliveries_build(spark, table_dir))
+    return reports.freight_band_lead_time(_core(spark, table_dir)[0])
 
 
 def seller_bottlenecks(spark: SparkSession, table_dir: str) -> DataFrame:
-    t = _t(spark, table_dir, FACT_TABLES)
-    return reports.seller_bottlenecks(_fact(t), t["sellers"], k=100)
+    fact, t = _core(spark, table_dir)
+    return reports.seller_bottlenecks(fact, t["sellers"], k=100)
 
 
 def top_bottleneck_sellers(spark: SparkSession, table_dir: str) -> DataFrame:
-    t = _t(spark, table_dir, FACT_TABLES)
-    return reports.seller_bottlenecks(_fact(t), t["sellers"], k=10)
+    fact, t = _core(spark, table_dir)
+    return reports.seller_bottlenecks(fact, t["sellers"], k=10)
 
 
 def seller_delay_trend_monthly(spark: SparkSession, table_dir: str) -> DataFrame:
-    return reports.seller_delay_trend_monthly(fact_deliveries_build(spark, table_dir))
+    return reports.seller_delay_trend_monthly(_core(spark, table_dir)[0])
 
 
 def review_answer_lag(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -182,13 +189,13 @@ def seller_shipping_limit_breaches(spark: SparkSession, table_dir: str) -> DataF
 
 
 def seller_scorecard(spark: SparkSession, table_dir: str) -> DataFrame:
-    t = _t(spark, table_dir, FACT_TABLES + ["order_reviews"])
-    return reports.seller_scorecard(_fact(t), dim_reviews(t["order_reviews"]))
+    fact, t = _core(spark, table_dir)
+    return reports.seller_scorecard(fact, dim_reviews(t["order_reviews"]))
 
 
 def review_delay_pairs(spark: SparkSession, table_dir: str) -> DataFrame:
-    t = _t(spark, table_dir, FACT_TABLES + ["order_reviews"])
-    return reports.review_delay_pairs(_fact(t), dim_reviews(t["order_reviews"]))
+    fact, t = _core(spark, table_dir)
+    return reports.review_delay_pairs(fact, dim_reviews(t["order_reviews"]))
 
 
 def review_box_stats(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -196,10 +203,8 @@ def review_box_stats(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def freight_total_check(spark: SparkSession, table_dir: str) -> DataFrame:
-    t = _t(spark, table_dir, FACT_TABLES)
-    timeline = _timeline(t)
-    fact = fact_from_timeline(timeline, t["order_items"], t["products"], t["category_translation"], t["sellers"])
-    return quality.freight_total_check(fact, t["order_items"], timeline)
+    fact, t = _core(spark, table_dir)
+    return quality.freight_total_check(fact, t["order_items"], fact)
 
 
 def load_reconciliation(spark: SparkSession, table_dir: str) -> DataFrame:
