@@ -65,13 +65,15 @@ def with_primary_category(bridge: DataFrame, products: DataFrame, translation: D
     return skew_safe_left_join(bridge, cats, "first_product_id", F.col("order_id")).drop("first_product_id")
 
 
-def fact_core(spans: DataFrame, items: DataFrame) -> DataFrame:
-    """The fact's rows without its lookups: timeline columns (with or without
-    the destination state), the seller (NULL filled with UNKNOWN_SELLER) and
-    the group's freight. Every lookup of the full fact is a left join on a
-    unique key, so the rows here are exactly the fact's rows. Reports that
-    need no state, route or category use this and skip three shuffle joins."""
-    bridge = order_seller_bridge(items).drop("first_product_id")
+def fact_core(spans: DataFrame, items: DataFrame, products: DataFrame | None = None, translation: DataFrame | None = None) -> DataFrame:
+    """The fact's rows without its state lookups: timeline columns (with or
+    without the destination state), the seller (NULL filled with
+    UNKNOWN_SELLER), the group's freight and, when products and translation
+    are given, the primary category. Every lookup of the full fact is a left
+    join on a unique key, so the rows here are exactly the fact's rows.
+    Reports that need no state or route use this and skip those shuffles."""
+    bridge = order_seller_bridge(items)
+    bridge = with_primary_category(bridge, products, translation) if products is not None else bridge.drop("first_product_id")
     return spans.join(bridge, "order_id", "left").withColumn("seller_id", F.coalesce("seller_id", F.lit(UNKNOWN_SELLER)))
 
 

@@ -153,7 +153,9 @@ def state_delay_rollup(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def category_delay_performance(spark: SparkSession, table_dir: str) -> DataFrame:
-    return reports.category_delay_performance(fact_deliveries_build(spark, table_dir))
+    t = _t(spark, table_dir, ["shop_orders", "order_items", "products", "category_translation"])
+    core = fact_core(order_spans(t["shop_orders"]), t["order_items"], t["products"], t["category_translation"])
+    return reports.category_delay_performance(core)
 
 
 def freight_lead_time_pairs(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -208,10 +210,9 @@ def freight_total_check(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def load_reconciliation(spark: SparkSession, table_dir: str) -> DataFrame:
-    t = _t(spark, table_dir, FACT_TABLES)
+    t = _t(spark, table_dir, ORDER_TABLES + ["order_items"])
     timeline = _timeline(t)
-    fact = fact_from_timeline(timeline, t["order_items"], t["products"], t["category_translation"], t["sellers"])
-    return quality.load_reconciliation(t["shop_orders"], t["order_items"], timeline, fact)
+    return quality.load_reconciliation(t["shop_orders"], t["order_items"], timeline, fact_core(timeline, t["order_items"]))
 
 
 def raw_sources_load(spark: SparkSession, table_dir: str) -> DataFrame:
