@@ -35,3 +35,15 @@ def test_month_filter_prunes_partitions(spark, sf0001, scratch):
     stored = refresh(spark, load_typed_tables(spark, sf0001), scratch, score=False)
     plan = stored.where(F.col("purchase_month") == 202301)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(purchase_month" in plan
+
+
+@pytest.mark.parametrize("name", ["delay_rate", "delay_trend_monthly", "failed_orders", "review_score_by_delay", "lifecycle_events"])
+def test_order_reports_skip_the_customer_join(spark, sf001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    assert "customers.parquet" not in plan and "customer_state" not in plan
+
+
+@pytest.mark.parametrize("name", ["seller_bottlenecks", "seller_scorecard", "freight_band_lead_time", "review_box_stats"])
+def test_seller_reports_skip_the_lookups(spark, sf001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    assert "products.parquet" not in plan and "customers.parquet" not in plan and "seller_state" not in plan
