@@ -77,10 +77,13 @@ def fact_core(spans: DataFrame, items: DataFrame, products: DataFrame | None = N
     return spans.join(bridge, "order_id", "left").withColumn("seller_id", F.coalesce("seller_id", F.lit(UNKNOWN_SELLER)))
 
 
-def fact_from_timeline(timeline: DataFrame, items: DataFrame, products: DataFrame, translation: DataFrame, sellers: DataFrame) -> DataFrame:
+def fact_from_timeline(timeline: DataFrame, items: DataFrame, products: DataFrame | None, translation: DataFrame | None, sellers: DataFrame) -> DataFrame:
     """Order timeline + typed item, product, translation and sellers tables ->
-    delivery fact with the columns of ``schemas.FACT_COLUMNS``."""
-    bridge = with_primary_category(order_seller_bridge(items), products, translation)
+    delivery fact with the columns of ``schemas.FACT_COLUMNS``. Without
+    products and translation the category lookup is skipped and the result
+    has every fact column but ``primary_category`` (for the delay model)."""
+    bridge = order_seller_bridge(items)
+    bridge = with_primary_category(bridge, products, translation) if products is not None else bridge.drop("first_product_id")
     return finish_fact(timeline.join(bridge, "order_id", "left"), seller_states(sellers))
 
 
@@ -101,7 +104,7 @@ def finish_fact(per_seller: DataFrame, states: DataFrame) -> DataFrame:
         F.concat(seller_state, F.lit(" -> "), F.col("customer_state")).alias("route"),
         "customer_state",
         seller_state.alias("seller_state"),
-        "primary_category",
+        *(["primary_category"] if "primary_category" in with_state.columns else []),
         "purchase_month",
     )
 

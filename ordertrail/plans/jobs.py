@@ -227,27 +227,35 @@ def _checkpointed_fact(spark: SparkSession, table_dir: str) -> DataFrame:
     return fact_deliveries_build(spark, table_dir).checkpoint(eager=True)
 
 
+def _model_fact(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The fact without the category lookup, which the model never reads,
+    checkpointed to the shared folder for the forest's many passes."""
+    shared_dir(spark)
+    t = _t(spark, table_dir, ORDER_TABLES + ["order_items", "sellers"])
+    return fact_from_timeline(_timeline(t), t["order_items"], None, None, t["sellers"]).checkpoint(eager=True)
+
+
 def delay_model_training(spark: SparkSession, table_dir: str) -> DataFrame:
     """Fits the forest, stores it with its coding in a fresh folder of the
     shared folder, and returns the stored state coding."""
-    model = fit_delay_model(_checkpointed_fact(spark, table_dir))
+    model = fit_delay_model(_model_fact(spark, table_dir))
     path = new_run_dir(spark, "delay-model")
     model.save(path)
     return spark.read.parquet(f"{path}/coding")
 
 
 def delay_risk_scoring(spark: SparkSession, table_dir: str) -> DataFrame:
-    fact = _checkpointed_fact(spark, table_dir)
+    fact = _model_fact(spark, table_dir)
     return fit_delay_model(fact).score(fact).select("order_id", "seller_id", "order_status", "predicted_delay_probability")
 
 
 def open_order_risk_scores(spark: SparkSession, table_dir: str) -> DataFrame:
-    fact = _checkpointed_fact(spark, table_dir)
+    fact = _model_fact(spark, table_dir)
     return open_order_scores(fact, fit_delay_model(fact))
 
 
 def delay_model_auc(spark: SparkSession, table_dir: str) -> DataFrame:
-    fact = _checkpointed_fact(spark, table_dir)
+    fact = _model_fact(spark, table_dir)
     scored = fit_delay_model(fact).score(fact).select("order_id", "seller_id", "order_status", "predicted_delay_probability")
     return _auc(fact, scored)
 
