@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertrail.llm import language_id, line_templates, mixing, packing, simhash
+from ordertrail.llm import language_id, language_model, line_templates, mixing, packing, privacy, quality, simhash, vector_search
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,3 +41,23 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document's token pieces in packed training sequences."""
     return packing.packed_documents(documents(spark, folder), word_tokenizer_file())
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of every document and whether it is worth keeping."""
+    return quality.judge_quality(documents(spark, folder))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document under a backoff bigram model."""
+    return language_model.scored_documents(documents(spark, folder))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data, and words that reveal it, in every document."""
+    return privacy.personal_data_report(documents(spark, folder))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact best matches of every 50th embedding."""
+    return vector_search.nearest_embeddings(spark.read.parquet(f"{folder}/embeddings.parquet"))
