@@ -105,7 +105,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256)
             query_id, vec_id, score = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (query_id, vec_id, score)], names=["query_id", "vec_id", "score"])
 
-    pairs = kept_between_steps(sides[1]).repartition("c").crossJoin(kept_between_steps(sides[0]))
+    query_blocks, candidate_blocks = map(kept_between_steps, sides)
+    numbers = candidate_blocks.agg(F.max("c").alias("last")).where("last IS NOT NULL")
+    # Every query block goes to every candidate block: queries are few, so they travel.
+    sent = query_blocks.crossJoin(F.broadcast(numbers)).withColumn("c", F.explode(F.sequence(F.lit(0).cast("long"), "last"))).drop("last")
+    pairs = candidate_blocks.join(sent, "c")
     best = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
     ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
