@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertrail.llm.text import GAP, let
+from ordertrail.llm.text import GAP, kept_between_steps, let
 
 LEADING = 3
 #: A line is cut into so many stretches behind its leading tokens, of which one may vary.
@@ -26,7 +26,7 @@ FIELD = "<*>"
 
 def _leaves(line: Column) -> Column:
     """Tree leaves of a line as an array of structs (leaf, constant tokens)."""
-    masked = F.regexp_replace(line, r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", FIELD)
+    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+", FIELD)).otherwise(line)
     tokens = F.filter(F.split(masked, GAP), lambda t: t != "")
 
     def grown(t: Column) -> Column:
@@ -51,6 +51,7 @@ def _recurring_lines(docs: DataFrame, least_repeated: int) -> DataFrame:
     parsed = docs.select("doc_id", F.xxhash64("text").alias("_text_key"), F.transform(_lines(docs), _leaves).alias("_parsed"))
     whole_lines = F.filter(F.transform("_parsed", lambda leaves: F.get(leaves, F.lit(0))["leaf"]), lambda leaf: leaf.isNotNull())
     content = F.xxhash64(F.slice(F.array_sort(F.array_distinct(whole_lines)), 1, 2))
+    parsed = kept_between_steps(parsed)
     reached = parsed.select("doc_id", "_text_key", content.alias("_content"), F.posexplode("_parsed").alias("_line", "_leaves"))
     reached = reached.select("doc_id", "_text_key", "_content", "_line", F.inline("_leaves"))
     recurring = (
