@@ -9,9 +9,11 @@ planned slots by joining on their rank within their length.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import repeat
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -25,30 +27,44 @@ from ordertrail.llm.text import kept_between_steps
 CAPACITY = 4096
 END = 1
 #: Distinct words whose ids a task remembers.
-REMEMBERED = 200_000
+REMEMBERED = 600_000
 #: Pieces that one ranking task should see of a length.
 RANKED_AT_ONCE = 50_000
 
 
 class WordTokenizer:
     """Encodes a text word by word, each distinct word once. Right for
-    tokenizers that drop white space and never join words across it."""
+    tokenizers that ignore case, drop white space, never join words across it
+    and part letters from punctuation."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit numbers."""
         words = text.replace("\n", " ").split(" ")
-        new = list({w for w in words if w not in self.known})
+        new = {w for w in words if w not in self.known}
         if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = list(set(words))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+            self.known = {"": b""}
+            new = set(words)
+        self._learn({w: self._parts(w) for w in new})
         return b"".join(map(self.known.__getitem__, words))
 
+    @staticmethod
+    def _parts(word: str) -> tuple[str, str]:
+        """A word of letters without its capital, and the punctuation behind
+        it; any other word as it is."""
+        letters = word.rstrip(punctuation)
+        return (letters[0].lower() + letters[1:], word[len(letters) :]) if letters.isalpha() else (word, "")
+
+    def _learn(self, parts: dict[str, tuple[str, str]]) -> None:
+        new = list({p for pair in parts.values() for p in pair if p not in self.known})
+        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[part] = array("I", found.ids).tobytes()
+        for word, (letters, rest) in parts.items():
+            self.known[word] = self.known[letters] + self.known[rest]
+
 
 @lru_cache(maxsize=2)
 def _tokenizer(definition: str) -> WordTokenizer:
