@@ -8,6 +8,7 @@ planned slots by joining on their rank within their length.
 
 from __future__ import annotations
 
+import os
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -38,6 +39,7 @@ class WordTokenizer:
     and part letters from punctuation."""
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already fill the cores
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {"": b""}
 

@@ -19,12 +19,14 @@ from ordertrail.llm.text import kept_between_steps, let
 # The patterns of the four kinds, written so that no text makes them backtrack: possessive repeats, and starts inside a run that failed are skipped.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-CARD = r"[0-9](?:[\x20-]?[0-9])++"
+CARD = r"[0-9](?:[\x20-]?[0-9]){11,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 KINDS = ("email", "ip", "card", "phone", "term")
 SPAN = "array<struct<start:int,kind:int,end:int,value:string>>"
 TERM = r"[\p{L}\p{N}]+"
+#: Matches whose places are added up together.
+GROUP = 256
 #: Characters on either side of an identifier whose words count as its context.
 CONTEXT = 100
 #: Terms that are sent to all tasks at most; more are joined by a shuffle.
@@ -44,7 +46,18 @@ def _located(text: Column, pattern: str | Column, kind: int) -> Column:
 
     def placed(values: Column) -> Column:
         pairs = F.arrays_zip(F.slice(gaps, 1, F.size(values)).alias("gap"), values.alias("value"))
-        return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans")), add, lambda done: done["spans"])
+        return let(pairs, in_groups)
+
+    def in_groups(pairs: Column) -> Column:
+        # Adding to an array copies it, so spans gather in groups first.
+        groups = F.transform(F.sequence(F.lit(0), (F.size(pairs) - 1).cast("int"), F.lit(GROUP)), lambda k: F.slice(pairs, k + 1, GROUP))
+
+        def add_group(done: Column, group: Column) -> Column:
+            start = F.struct(done["at"].alias("at"), F.array().cast(SPAN).alias("spans"))
+            return let(F.aggregate(group, start, add), lambda new: F.struct(new["at"].alias("at"), F.concat(done["groups"], F.array(new["spans"])).alias("groups")))
+
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("groups"))
+        return F.aggregate(groups, start, add_group, lambda done: F.flatten(done["groups"]))
 
     none = F.array().cast(SPAN)
     return let(F.regexp_extract_all(text, pattern, F.lit(0)), lambda values: F.when(F.size(values) == 0, none).otherwise(placed(values)))

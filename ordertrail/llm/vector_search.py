@@ -79,7 +79,7 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, candidates: np.ndar
             enough = own >= np.sort(own)[-k]
             own, names = own[enough], names[enough]
         best = np.lexsort((names, -own))[:k]
-        found += [(int(query), int(names[b]), int(own[b])) for b in best]
+        found += [(int(query), int(names[b]), min(max(int(own[b]), -(1 << 63)), (1 << 63) - 1)) for b in best]
     return found
 
 
@@ -89,7 +89,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256)
     Both inputs are (id, vector). Components count as floor(scale * x), so
     scores are exact integers; ties go to the smaller id. A vector with the
     query's id is left out. Unusable vectors (see ``usable``) take no part;
-    missing components of shorter vectors count as 0. Queries meet candidates
+    missing components of shorter vectors count as 0; scores beyond a long are
+    returned as the largest or smallest long. Queries meet candidates
     block by block, and only each block's k best go on.
     """
     sides = []
