@@ -53,7 +53,7 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, candidates: np.ndar
     queries, candidates = (np.pad(x, ((0, width - len(x)), (0, 0))) for x in (queries, candidates))
     if np.abs(queries).max(initial=0) * np.abs(candidates).max(initial=0) * max(width, 1) >= EXACT:
         queries, candidates = (np.array([[int(v) for v in row] for row in x], object).reshape(x.shape) for x in (queries, candidates))
-        step, alive, scores = width, np.arange(len(ids)), queries.T @ candidates
+        alive, scores = np.arange(len(ids)), np.clip(queries.T @ candidates, -(1 << 63), (1 << 63) - 1)
     else:
         def rest(x: np.ndarray) -> np.ndarray:
             return np.sqrt(np.vstack([np.cumsum((x * x)[::-1], axis=0)[::-1], np.zeros(x.shape[1])]))
@@ -79,7 +79,7 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, candidates: np.ndar
             enough = own >= np.sort(own)[-k]
             own, names = own[enough], names[enough]
         best = np.lexsort((names, -own))[:k]
-        found += [(int(query), int(names[b]), min(max(int(own[b]), -(1 << 63)), (1 << 63) - 1)) for b in best]
+        found += [(int(query), int(names[b]), int(own[b])) for b in best]
     return found
 
 
@@ -90,7 +90,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256)
     scores are exact integers; ties go to the smaller id. A vector with the
     query's id is left out. Unusable vectors (see ``usable``) take no part;
     missing components of shorter vectors count as 0; scores beyond a long are
-    returned as the largest or smallest long. Queries meet candidates
+    taken as the largest or smallest long. Queries meet candidates
     block by block, and only each block's k best go on.
     """
     sides = []

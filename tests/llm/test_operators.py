@@ -76,8 +76,8 @@ def test_top_k_equals_brute_force(spark):
     good = {k: [math.floor(256 * x) for x in v] for k, v in rows if v and all(x is not None and math.isfinite(x) for x in v)}
     want = []
     for q in (k for k in good if k % 50 == 0):
-        best = sorted((-sum(a * b for a, b in zip(good[q], v)), k) for k, v in good.items() if k != q)[:5]
-        want += [(q, rank + 1, k, min(max(-s, -(1 << 63)), (1 << 63) - 1)) for rank, (s, k) in enumerate(best)]
+        best = sorted((-min(max(sum(a * b for a, b in zip(good[q], v)), -(1 << 63)), (1 << 63) - 1), k) for k, v in good.items() if k != q)[:5]
+        want += [(q, rank + 1, k, -s) for rank, (s, k) in enumerate(best)]
     assert got == sorted(want)
 
 
