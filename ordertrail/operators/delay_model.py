@@ -89,25 +89,19 @@ def fit_delay_model(fact: DataFrame) -> DelayModel:
         [labels[f] for f in STATE_FEATURES], inputCols=STATE_FEATURES, outputCols=[f"{f}_code" for f in STATE_FEATURES], handleInvalid="keep"
     )
     assembler = VectorAssembler(inputCols=[f"{f}_code" for f in STATE_FEATURES] + ["purchase_hour"], outputCol="features")
-    features = PipelineModel(stages=[indexer, assembler])
+    features = PipelineModel(stages=[indexer, _plain_codes(), assembler])
     train = features.transform(impute_hour(fact.where(F.col("is_delayed").isNotNull()))).withColumn("label", F.col("is_delayed").cast("double"))
-    n_train = train.count()
-    if n_train == 0:
+    if train.isEmpty():
         return DelayModel(coding, features, None)
-    categories = max([len(v) for v in labels.values()] + [1]) + 1
-    if n_train < categories:
-        # Spark caps the bins at the number of training rows, which must cover
-        # every state code; with fewer rows the codes are used as ordered numbers.
-        features = PipelineModel(stages=[indexer, _plain_codes(), assembler])
-        train = features.transform(impute_hour(fact.where(F.col("is_delayed").isNotNull()))).withColumn("label", F.col("is_delayed").cast("double"))
     forest = RandomForestClassifier(
-        labelCol="label", featuresCol="features", numTrees=NUM_TREES, maxDepth=MAX_DEPTH, seed=SEED, maxBins=max(32, categories + 1)
+        labelCol="label", featuresCol="features", numTrees=NUM_TREES, maxDepth=MAX_DEPTH, seed=SEED, maxBins=max(32, *(len(v) + 2 for v in labels.values()))
     ).fit(train)
     return DelayModel(coding, features, forest)
 
 
 def _plain_codes() -> SQLTransformer:
-    """Drop the categorical tag from the state codes."""
+    """Drop the categorical tag from the state codes: they count as numbers
+    ordered by frequency, which works for any number of rows and states."""
     cols = ", ".join(f"CAST({f}_code AS DOUBLE) AS {f}_code" for f in STATE_FEATURES)
     return SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(f'{f}_code' for f in STATE_FEATURES)}), {cols} FROM __THIS__")
 

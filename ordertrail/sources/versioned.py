@@ -1,7 +1,7 @@
 """Warehouse tables stored as immutable versions plus a commit log.
 
 Each write goes to a fresh directory ``<root>/data/<seq>-<id>``; only after it
-has fully committed is a one-line record ``<root>/_commits/<seq>`` written
+has fully committed is a one-line record ``<root>/_commits/<seq>-<id>`` written
 that names it. Readers take the highest committed record, so they see either
 the previous complete version or the new one, never a half-written table, and
 a job never overwrites the files it reads. A stopped job leaves only an
@@ -66,10 +66,16 @@ class VersionedTable:
         return seq, path
 
     def publish(self, seq: int, path: str) -> None:
-        """Make a written version current. ``errorifexists`` makes a second
-        writer of the same sequence number fail instead of racing."""
+        """Make a written version current. Every attempt has a record folder of
+        its own, so one that stopped here does not block the next. A version
+        that another writer published meanwhile is not replaced."""
+        before = self._seen
+        newest = self.current()
+        if newest is not None and newest[0] >= seq:
+            self._seen = before
+            raise RuntimeError(f"version {seq} of {self.root} was published by another writer")
         record = self.spark.createDataFrame([(seq, path)], _COMMIT_SCHEMA).coalesce(1)
-        record.write.mode("errorifexists").json(f"{self.root}/_commits/{seq:012d}")
+        record.write.mode("errorifexists").json(f"{self.root}/_commits/{seq:012d}-{uuid.uuid4().hex[:12]}")
         self._seen = (seq, path)
 
     def commit(self, df: DataFrame, partition_by: list[str] | None = None) -> str:

@@ -119,3 +119,16 @@ def test_delivery_before_purchase_warns_and_loads(spark, scratch, caplog):
         stored = refresh(spark, t, scratch, score=False)
     assert sorted(r.order_id for r in stored.collect()) == ["bad", "ok"]
     assert any("delivered before their purchase" in m for m in caplog.messages)
+
+
+def test_stop_during_publish_does_not_block_the_next_run(spark, scratch):
+    """A record folder without a record, as a stopped job leaves it."""
+    import os
+
+    store = VersionedTable(spark, scratch)
+    store.commit(spark.range(3))
+    os.makedirs(f"{scratch}/_commits/{1:012d}/_temporary")
+    os.makedirs(f"{scratch}/_commits/{1:012d}-stopped/_temporary")
+    again = VersionedTable(spark, scratch)
+    again.commit(spark.range(5))
+    assert VersionedTable(spark, scratch).read().count() == 5

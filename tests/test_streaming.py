@@ -85,3 +85,13 @@ def test_daily_windows_drop_only_final_days(spark, scratch):
     # A row for a day that is already final may be dropped or counted; every other row counts.
     assert got.pop("2023-01-01") in (1, 2)
     assert got == {"2023-04-01": 1, "2023-03-15": 1}
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001, scratch):
+    from ordertrail.plans import jobs
+
+    for name in ("shop_orders", "customers", "sellers", "order_reviews", "order_items", "products", "category_translation"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (jobs.late_delivery_alert_stream, jobs.order_stream_monthly_delay, jobs.seller_change_stream_upsert, jobs.review_stream_dedup):
+        whole, parts = ({tuple(map(str, r)) for r in job(spark, folder).collect()} for folder in (sf0001, scratch))
+        assert whole and whole == parts, job.__name__
