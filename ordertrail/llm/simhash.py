@@ -14,6 +14,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ordertrail.llm.text import kept_between_steps
 
@@ -21,6 +22,8 @@ SEED = 42
 HALF = 32
 #: Shingles whose bits are counted at once.
 CHUNK = 1 << 16
+#: Fingerprints sharing a half from which on they are linked in stars, not pairs.
+CROWD = 256
 
 
 def fingerprint(text: str | None, shingle: int = 3) -> int:
@@ -51,16 +54,30 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, fp long")
 
 
-def close_pairs(points: DataFrame) -> DataFrame:
-    """Pairs (a, b) of ids whose fingerprints differ in at most two bits.
-    ``points`` has one row (id, fp) per distinct fingerprint."""
+def close_pairs(points: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """Links (a, b) between ids whose fingerprints differ in at most two bits.
+    ``points`` has one row (id, fp) per distinct fingerprint.
+
+    All close pairs are returned, except where more than ``crowd`` fingerprints
+    share a half, as in very large groups of near copies. What looks up such a
+    half is linked in stars instead of pairs: each fingerprint goes to every
+    value one bit away and to its own, and those that meet at a value (65 at
+    most, all within two bits) link to the smallest id there. The links reach
+    the same ids either way.
+    """
     low, high = F.col("fp").bitwiseAND((1 << HALF) - 1), F.shiftrightunsigned("fp", HALF)
-    flips = F.array(F.lit(0).cast("long"), *(F.lit(1 << k) for k in range(HALF)))
+    bits = [F.lit(0).cast("long"), *(F.lit(1 << k if k < 63 else -(1 << 63)).cast("long") for k in range(64))]
     table = points.select("id", "fp", F.posexplode(F.array(low, high)).alias("half", "value"))
-    probes = table.select(F.col("id").alias("other"), F.col("fp").alias("other_fp"), "half", "value", F.explode(flips).alias("flip"))
+    probes = table.select(F.col("id").alias("other"), F.col("fp").alias("other_fp"), "half", "value", F.explode(F.array(*bits[: HALF + 1])).alias("flip"))
     probes = probes.select("other", "other_fp", "half", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
+    sharing = Window.partitionBy("half", "value")
+    table = table.select("*", (F.count(F.lit(1)).over(sharing) > crowd).alias("crowded"), F.min("id").over(sharing).alias("first")).where("NOT crowded OR id = first")
     near = (F.col("other_fp") < F.col("fp")) & (F.bit_count(F.col("fp").bitwiseXOR(F.col("other_fp"))) <= 2)
-    return table.join(probes, ["half", "value"]).where(near).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    met = kept_between_steps(table.join(probes, ["half", "value"]).where(F.col("crowded") | near).select("crowded", "id", "other", "other_fp"))
+    pairs = met.where("NOT crowded").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+    balls = met.where("crowded").select("other", "other_fp").distinct().select(F.col("other").alias("b"), F.explode(F.array(*bits)).alias("flip"), "other_fp")
+    stars = balls.select(F.min("b").over(Window.partitionBy(F.col("other_fp").bitwiseXOR(F.col("flip")))).alias("a"), "b").where("a < b")
+    return pairs.union(stars).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:

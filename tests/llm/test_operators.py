@@ -190,6 +190,25 @@ def test_components_of_a_chain(spark):
     assert got == {**{k: 0 for k in range(41)}, 100: 100, 101: 100}
 
 
+@pytest.mark.parametrize("crowd", [1, 4, 1000])
+def test_crowded_fingerprints_link_like_others(spark, crowd):
+    rng = np.random.default_rng(5)
+    marks = {0, (1 << 64) - 1}
+    for base in (0x0123456789ABCDEF, 0xFEDCBA9876543210):
+        for _ in range(120):
+            marks.add(base ^ sum(1 << int(b) for b in rng.choice(64, rng.integers(0, 5), replace=False)))
+    points = list(enumerate(sorted(marks)))
+    group = {k: k for k, _ in points}
+    for _ in points:
+        new = {a: min(group[b] for b, y in points if (x ^ y).bit_count() <= 2) for a, x in points}
+        if new == group:
+            break
+        group = new
+    df = spark.createDataFrame([(k, m - (1 << 64) if m >> 63 else m) for k, m in points], "id long, fp long")
+    got = {r.id: r.component for r in simhash.components(simhash.close_pairs(df, crowd)).collect()}
+    assert {k: got.get(k, k) for k in group} == group and len(set(group.values())) > 3
+
+
 def test_water_filling_and_sampling(spark):
     rows = [(k, "abc"[k % 3] if k % 10 else None, 1 + k % 40) for k in range(3000)] + [(9000, "tiny", 5), (9001, "void", 0)]
     got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long")).collect()
