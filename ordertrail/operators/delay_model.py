@@ -19,7 +19,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -112,19 +111,38 @@ def open_order_scores(fact: DataFrame, model: DelayModel) -> DataFrame:
     return model.score(open_rows, mask_open=False).select("order_id", "seller_id", "order_status", "predicted_delay_probability")
 
 
-def delay_model_auc(fact: DataFrame, scored: DataFrame) -> DataFrame:
-    """Area under the ROC curve of the scores over the labelled delivered rows,
-    ties counted half. Spark's evaluator with ``numBins=0`` sorts the distinct
-    scores across the cluster and does not down-sample."""
-    spark = fact.sparkSession
-    rows = scored.join(fact.select("order_id", "seller_id", "is_delayed"), ["order_id", "seller_id"]).where(
-        (F.col("order_status") == "delivered") & F.col("is_delayed").isNotNull()
-    )
-    counts = rows.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("is_delayed") == 1).alias("late_rows")).first()
-    auc = None
-    if counts["late_rows"] and counts["late_rows"] < counts["rows"]:
-        evaluator = BinaryClassificationEvaluator(
-            rawPredictionCol="predicted_delay_probability", labelCol="label", metricName="areaUnderROC", numBins=0
-        )
-        auc = evaluator.evaluate(rows.withColumn("label", F.col("is_delayed").cast("double")))
-    return spark.createDataFrame([(counts["rows"], counts["late_rows"], auc)], "rows bigint, late_rows bigint, auc double")
+def ranking_quality(scored: DataFrame, *keys: str) -> DataFrame:
+    """Per group: rows, late_rows, mean_probability and auc, the chance that a
+    late row scores above one on time, ties counted half (NULL without both).
+
+    Rows are first counted per distinct score, of which there are few: one per
+    leaf pattern of the forest, whatever the number of rows."""
+    p = "predicted_delay_probability"
+    counts = scored.groupBy(*keys, p).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_delayed") == 1).alias("late"))
+    lower = Window.partitionBy(*keys).orderBy(p).rowsBetween(Window.unboundedPreceding, -1)
+    on_time = F.col("n") - F.col("late")
+    counts = counts.withColumn("wins", F.col("late") * (F.coalesce(F.sum(on_time).over(lower), F.lit(0)) + on_time / 2))
+    sums = counts.groupBy(*keys).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.coalesce(F.sum("late"), F.lit(0)).alias("late_rows"),
+        (F.sum(F.col(p) * F.col("n")) / F.sum("n")).alias("mean_probability"), F.sum("wins").alias("wins"))
+    return sums.select(*keys, "rows", "late_rows", "mean_probability", F.try_divide("wins", F.col("late_rows") * (F.col("rows") - F.col("late_rows"))).alias("auc"))
+
+
+def delay_model_auc(scored: DataFrame) -> DataFrame:
+    """Area under the ROC curve over the labelled delivered rows of a scored fact."""
+    return ranking_quality(scored.where("order_status = 'delivered' AND is_delayed IS NOT NULL")).select("rows", "late_rows", "auc")
+
+
+def delay_model_holdout(fact: DataFrame, since: str = "2023-10-01 00:00:00") -> DataFrame:
+    """How well a model fitted on what was known at ``since`` foresees the
+    deliveries of later purchases, per purchase month. Coding and forest come
+    from the earlier rows alone."""
+    start = F.lit(since).cast("timestamp_ntz")
+    known = fact.where(F.col("is_delayed").isNotNull())
+    training = known.where((F.col("order_purchase_timestamp") < start) & (F.col("order_delivered_customer_date") < start))
+    model = fit_delay_model(training)
+    scored = model.score(known.where(F.col("order_purchase_timestamp") >= start), mask_open=False)
+    fitted = F.lit(model.forest is not None)
+    return ranking_quality(scored, "purchase_month").select(
+        "purchase_month", F.lit(training.count()).cast("long").alias("training_rows"), "rows", "late_rows",
+        F.when(fitted, F.col("mean_probability")).alias("mean_probability"), F.when(fitted, F.col("auc")).alias("auc"))

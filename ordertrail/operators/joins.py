@@ -4,9 +4,9 @@ A hash-partitioned join sends every row of one key to one task. Two keys are
 hot in these tables: NULL (orders without a customer, lines without a
 seller) and a few very large sellers. ``skew_safe_left_join`` handles both:
 
-* Left rows with a NULL key can never match, so they get a spread-out salt and
-  are scattered over many tasks instead of piling onto the one that owns
-  ``hash(NULL)``.
+* Left rows with a NULL key can never match, so each joins on one of many
+  stand-in keys that the right side lacks. They are scattered over many tasks
+  instead of piling onto the one that owns ``hash(NULL)``.
 * With ``hot_buckets > 1`` every keyed left row also gets a salt from a stable
   hash of its own columns, and the right side (one row per key) is repeated
   once per salt. A key that holds a third of the rows is then split over
@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALT = "_join_salt"
+MATCH, SALT = "_join_key", "_join_salt"
 
 
 def skew_safe_left_join(
@@ -33,16 +33,14 @@ def skew_safe_left_join(
     hot_buckets: int = 1,
     null_buckets: int = 64,
 ) -> DataFrame:
-    """``left LEFT JOIN right USING (key)`` where ``right`` is unique on ``key``."""
+    """``left LEFT JOIN right USING (key)`` where ``right`` is unique on the
+    text column ``key``."""
     h = F.xxhash64(salt_source)
-    left_salted = left.withColumn(
-        SALT,
-        F.when(F.col(key).isNull(), F.pmod(h, F.lit(null_buckets)) + F.lit(hot_buckets)).otherwise(
-            F.pmod(h, F.lit(hot_buckets)) if hot_buckets > 1 else F.lit(0).cast("long")
-        ),
-    )
-    if hot_buckets > 1:
-        right_salted = right.withColumn(SALT, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(hot_buckets - 1).cast("long"))))
-    else:
-        right_salted = right.withColumn(SALT, F.lit(0).cast("long"))
-    return left_salted.join(right_salted, on=[key, SALT], how="left").drop(SALT)
+    spread = F.concat(F.lit("\0"), F.pmod(h, F.lit(null_buckets)).cast("string"))
+    left = left.withColumn(MATCH, F.coalesce(F.col(key), spread))
+    right = right.where(F.col(key).isNotNull()).withColumnRenamed(key, MATCH)
+    if hot_buckets == 1:
+        return left.join(right, MATCH, "left").drop(MATCH)
+    left = left.withColumn(SALT, F.pmod(h, F.lit(hot_buckets)))
+    right = right.withColumn(SALT, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(hot_buckets - 1).cast("long"))))
+    return left.join(right, [MATCH, SALT], "left").drop(MATCH, SALT)

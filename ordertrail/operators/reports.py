@@ -232,13 +232,13 @@ def worst_seller(fact: DataFrame, sellers: DataFrame, min_orders: int = 50) -> D
 def seller_shipping_limit_breaches(timeline: DataFrame, items: DataFrame) -> DataFrame:
     """Per seller: item lines whose order reached the carrier after the line's
     shipping limit. Only lines of loaded orders with both times known count;
-    repeated lines count each time. ``avg_hours_late`` is the mean delay of the
+    repeated copies of a line count once. ``avg_hours_late`` is the mean delay of the
     late lines. Lines meet orders once (one row per order on that side), and the
     per-seller counts are combined map-side, so a hot seller is pre-reduced."""
     handed = timeline.select("order_id", "order_delivered_carrier_date")
-    lines = items.select("order_id", "seller_id", "shipping_limit_date").join(handed, "order_id").where(
+    lines = items.select("order_id", "order_item_id", "seller_id", "shipping_limit_date").join(handed, "order_id").where(
         F.col("shipping_limit_date").isNotNull() & F.col("order_delivered_carrier_date").isNotNull()
-    )
+    ).dropDuplicates(["order_id", "order_item_id"])
     late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
     hours = F.timestamp_diff("SECOND", F.col("shipping_limit_date"), F.col("order_delivered_carrier_date")) / F.lit(3600)
     per_seller = lines.groupBy(F.coalesce("seller_id", F.lit("UNKNOWN_SELLER")).alias("seller_id")).agg(
@@ -364,7 +364,7 @@ SELLER_SHIPPING_LIMIT_BREACHES_SQL = ORDER_TIMELINE_CTES + f""",
 lines AS (
   SELECT coalesce(i.seller_id, 'UNKNOWN_SELLER') AS seller_id, {sql_wall_time('i.shipping_limit_date')} AS limit_ts,
     t.order_delivered_carrier_date AS carrier_ts
-  FROM order_items i JOIN order_timeline t ON i.order_id = t.order_id
+  FROM (SELECT DISTINCT order_id, order_item_id, seller_id, shipping_limit_date FROM order_items) i JOIN order_timeline t ON i.order_id = t.order_id
 )
 SELECT seller_id, count(*) AS lines, count(*) FILTER (WHERE carrier_ts > limit_ts) AS late_lines,
   100.0 * count(*) FILTER (WHERE carrier_ts > limit_ts) / count(*) AS breach_rate_pct,

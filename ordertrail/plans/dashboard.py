@@ -9,11 +9,13 @@ read. Each report is the same function the raw-table jobs use.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.operators import reports
+from ordertrail.session import shared_dir
 from ordertrail.sources import warehouse
 
 FACT_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -46,3 +48,39 @@ def stored_report(spark: SparkSession, root: str, name: str, months: tuple[int,
 def stored_seller_bottlenecks(spark: SparkSession, root: str, k: int = 100, months: tuple[int, int] | None = None) -> DataFrame:
     sellers = warehouse.table(spark, root, "dim_sellers").read()
     return reports.seller_bottlenecks(stored_fact(spark, root, months), sellers, k=k)
+
+
+ORDER_COLUMNS = ["order_id", "order_status", "customer_state", "purchase_month", "purchase_hour", "is_delayed", "lead_time_days", "seller_processing_days", "carrier_transit_days", "sla_breach_days"]
+
+
+def dashboard_reports(spark: SparkSession, root: str) -> DataFrame:
+    """All reports of the operations dashboard in long form (report, item,
+    measure, value), computed from the stored tables alone.
+
+    Each table's current version is looked up once, so a refresh that publishes
+    meanwhile changes nothing. Orders with several sellers are first reduced to
+    one row, which is stored once for all reports that count orders."""
+    fact = stored_fact(spark, root)
+    sellers, reviews = (warehouse.table(spark, root, name).read() for name in ("dim_sellers", "dim_reviews"))
+    shared_dir(spark)
+    orders = fact.select(*ORDER_COLUMNS).dropDuplicates(["order_id"]).checkpoint()
+    results = {
+        "delay_rate": (None, reports.delay_rate(orders)),
+        "delay_trend_monthly": ("purchase_month", reports.delay_trend_monthly(orders)),
+        "review_score_by_delay": ("delivery_status", reports.review_score_by_delay(orders, reviews)),
+        "phase_breakdown_monthly": ("purchase_month", reports.phase_breakdown_monthly(orders)),
+        "customer_state_performance": ("customer_state", reports.customer_state_performance(orders)),
+        "seller_state_performance": ("seller_state", reports.seller_state_performance(fact)),
+        "worst_routes": ("route", reports.worst_routes(fact)),
+        "delay_by_purchase_hour": ("purchase_hour", reports.delay_by_purchase_hour(orders)),
+        "top_bottleneck_sellers": ("seller_id", reports.seller_bottlenecks(fact, sellers, k=10)),
+        "freight_band_lead_time": ("band", reports.freight_band_lead_time(fact)),
+        "failed_orders": ("order_status", reports.failed_orders(orders)),
+    }
+    return reduce(DataFrame.unionByName, (_long_form(name, key, report) for name, (key, report) in results.items()))
+
+
+def _long_form(name: str, key: str | None, report: DataFrame) -> DataFrame:
+    item = F.col(key).cast("string") if key else F.lit("all")
+    measures = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in report.columns if c != key])
+    return report.select(F.lit(name).alias("report"), item.alias("item"), F.inline(measures))

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from ordertrail import schemas
 from ordertrail.operators import distributions as dist
-from ordertrail.operators import quality, reports
+from ordertrail.operators import causes, quality, reports
 from ordertrail.operators.delay_model import delay_model_auc as _auc
+from ordertrail.operators.delay_model import delay_model_holdout as _holdout
 from ordertrail.operators.delay_model import fit_delay_model, open_order_scores
 from ordertrail.operators.dimensions import dim_reviews
 from ordertrail.operators.fact import fact_core, fact_from_timeline
@@ -219,7 +220,32 @@ def raw_sources_load(spark: SparkSession, table_dir: str) -> DataFrame:
     return parse_report(load_raw_tables(spark, table_dir))
 
 
+def delay_accountability(spark: SparkSession, table_dir: str) -> DataFrame:
+    t = _t(spark, table_dir, ["shop_orders", "order_items"])
+    return causes.delay_accountability(order_spans(t["shop_orders"]), t["order_items"])
+
+
+def open_order_backlog(spark: SparkSession, table_dir: str) -> DataFrame:
+    return causes.open_order_backlog(order_timeline_metrics(spark, table_dir))
+
+
+def route_freight_value(spark: SparkSession, table_dir: str) -> DataFrame:
+    t = _t(spark, table_dir, ORDER_TABLES + ["order_items", "products", "sellers"])
+    fact = fact_from_timeline(_timeline(t), t["order_items"], None, None, t["sellers"])
+    return causes.route_freight_value(fact, t["order_items"], t["products"])
+
+
+def carrier_transit_by_route_distance(spark: SparkSession, table_dir: str) -> DataFrame:
+    t = _t(spark, table_dir, ["shop_orders", "order_items"])
+    raw = load_raw_tables(spark, table_dir, ["customers", "sellers"])
+    places = spark.read.schema(schemas.ZIP_PLACES).parquet(f"{table_dir}/zip_places.parquet")
+    return causes.carrier_transit_by_route_distance(t["shop_orders"], t["order_items"], raw["customers"], raw["sellers"], places)
+
+
 # Delay model (these fit a forest when called).
+MODEL_COLUMNS = ["order_id", "seller_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date", "is_delayed", "purchase_hour", "customer_state", "seller_state", "purchase_month"]
+
+
 def _checkpointed_fact(spark: SparkSession, table_dir: str) -> DataFrame:
     """The fact, written once to the shared checkpoint folder so the model's
     many passes and the scoring pass do not recompute the joins."""
@@ -228,11 +254,11 @@ def _checkpointed_fact(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def _model_fact(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The fact without the category lookup, which the model never reads,
+    """The fact columns that the model jobs read, without the category lookup,
     checkpointed to the shared folder for the forest's many passes."""
     shared_dir(spark)
     t = _t(spark, table_dir, ORDER_TABLES + ["order_items", "sellers"])
-    return fact_from_timeline(_timeline(t), t["order_items"], None, None, t["sellers"]).checkpoint(eager=True)
+    return fact_from_timeline(_timeline(t), t["order_items"], None, None, t["sellers"]).select(*MODEL_COLUMNS).checkpoint(eager=True)
 
 
 def delay_model_training(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -256,33 +282,37 @@ def open_order_risk_scores(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def delay_model_auc(spark: SparkSession, table_dir: str) -> DataFrame:
     fact = _model_fact(spark, table_dir)
-    scored = fit_delay_model(fact).score(fact).select("order_id", "seller_id", "order_status", "predicted_delay_probability")
-    return _auc(fact, scored)
+    return _auc(fit_delay_model(fact).score(fact))
+
+
+def delay_model_holdout(spark: SparkSession, table_dir: str) -> DataFrame:
+    return _holdout(_model_fact(spark, table_dir))
 
 
-# Stored warehouse (these write under a fresh folder of the shared folder).
-def hourly_refresh(spark: SparkSession, table_dir: str) -> DataFrame:
+# Stored warehouse. Each job works on the warehouse at ``root``, or on a new one
+# under the shared folder when none is named.
+def hourly_refresh(spark: SparkSession, table_dir: str, root: str | None = None) -> DataFrame:
     from ordertrail.plans.refresh import refresh
 
-    return refresh(spark, _t(spark, table_dir, ALL_TABLES), new_run_dir(spark, "warehouse"))
+    return refresh(spark, _t(spark, table_dir, ALL_TABLES), root or new_run_dir(spark, "warehouse"))
 
 
-def _dimension_job(spark: SparkSession, table_dir: str, name: str, source: str) -> DataFrame:
+def _dimension_job(spark: SparkSession, table_dir: str, name: str, source: str, root: str | None) -> DataFrame:
     from ordertrail.plans.refresh import load_dimension
 
-    return load_dimension(spark, new_run_dir(spark, "warehouse"), name, _t(spark, table_dir, [source]))
+    return load_dimension(spark, root or new_run_dir(spark, "warehouse"), name, _t(spark, table_dir, [source]))
 
 
-def dim_customers_load(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _dimension_job(spark, table_dir, "dim_customers", "customers")
+def dim_customers_load(spark: SparkSession, table_dir: str, root: str | None = None) -> DataFrame:
+    return _dimension_job(spark, table_dir, "dim_customers", "customers", root)
 
 
-def dim_sellers_load(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _dimension_job(spark, table_dir, "dim_sellers", "sellers")
+def dim_sellers_load(spark: SparkSession, table_dir: str, root: str | None = None) -> DataFrame:
+    return _dimension_job(spark, table_dir, "dim_sellers", "sellers", root)
 
 
-def dim_reviews_load(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _dimension_job(spark, table_dir, "dim_reviews", "order_reviews")
+def dim_reviews_load(spark: SparkSession, table_dir: str, root: str | None = None) -> DataFrame:
+    return _dimension_job(spark, table_dir, "dim_reviews", "order_reviews", root)
 
 
 def _scored_fact(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -326,14 +356,15 @@ POORLY_RATED_REGIONS_SQL = """
 """
 
 
-def warehouse_sql(spark: SparkSession, table_dir: str, sql: str = POORLY_RATED_REGIONS_SQL) -> DataFrame:
-    """Refresh a fresh warehouse from the raw tables, then run ``sql`` over
-    its stored fact and dimensions."""
+def warehouse_sql(spark: SparkSession, table_dir: str, sql: str = POORLY_RATED_REGIONS_SQL, root: str | None = None) -> DataFrame:
+    """Run ``sql`` over the stored fact and dimensions of the warehouse at
+    ``root``. Without one, a new warehouse is first filled from the raw tables."""
     from ordertrail.plans.refresh import refresh
     from ordertrail.sources.warehouse import warehouse_sql as run_sql
 
-    root = new_run_dir(spark, "warehouse")
-    refresh(spark, _t(spark, table_dir, ALL_TABLES), root)
+    if root is None:
+        root = new_run_dir(spark, "warehouse")
+        refresh(spark, _t(spark, table_dir, ALL_TABLES), root, score=False)
     return run_sql(spark, root, sql)
 
 

@@ -20,6 +20,8 @@ Order of work and why:
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertrail import schemas
@@ -30,6 +32,9 @@ from ordertrail.operators.quality import enforce_freight, enforce_gate, freight_
 from ordertrail.operators.timeline import order_timeline
 from ordertrail.session import shared_dir
 from ordertrail.sources import warehouse
+from ordertrail.sources.raw import load_raw_tables, parse_report, type_table
+
+log = logging.getLogger(__name__)
 
 ALL_STAGES = ("dimensions", "fact")
 QUARANTINE = "quarantine_orders"
@@ -92,3 +97,13 @@ def refresh(
         return None
     columns = schemas.FACT_COLUMNS + (["predicted_delay_probability"] if "predicted_delay_probability" in stored.columns else [])
     return stored.select(*columns)
+
+
+def refresh_from_csv(spark: SparkSession, folder: str, root: str, **options) -> DataFrame | None:
+    """``refresh`` from the seven CSV exports in ``folder``. A missing file
+    stops the run before anything is written. Columns with values that fail
+    their declared type are logged with the number of such values."""
+    raw = load_raw_tables(spark, folder, fmt="csv")
+    for r in parse_report(raw).where("failed > 0").collect():
+        log.warning("%s.%s: %d of %d values do not parse", r["table_name"], r["column_name"], r["failed"], r["rows"])
+    return refresh(spark, {name: type_table(df, name) for name, df in raw.items()}, root, **options)

@@ -2,8 +2,8 @@
 
 ``shared_dir`` is where jobs keep checkpoints, stream state and warehouse
 tables. On a cluster it is the folder named by ``spark.checkpoint.dir``;
-a private folder is created only when that setting is absent (local runs and
-tests), and the setting is then filled in so later calls agree.
+without that setting a cluster job stops with an error. Only a local session then
+gets a private folder, and the setting is filled in so later calls agree.
 """
 
 from __future__ import annotations
@@ -56,6 +56,8 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         path = tempfile.mkdtemp(prefix="ordertrail-")
         log.warning("spark.checkpoint.dir is not set; using private folder %s", path)
         sc.setCheckpointDir(path)

@@ -24,9 +24,11 @@ def _reader(spark: SparkSession, multiline: bool):
     )
 
 
-def read_csv_by_header(spark: SparkSession, path: str, columns: list[str], multiline: bool = False) -> DataFrame:
-    """Every named column as text, matched by header name, in ``columns`` order."""
-    df = _reader(spark, multiline).option("inferSchema", False).csv(path)
+def read_csv_by_header(spark: SparkSession, path: str, columns: list[str], multiline: bool = False, keep_empty: bool = False) -> DataFrame:
+    """Every named column as text, matched by header name, in ``columns`` order.
+    Empty fields are NULL; with ``keep_empty``, quoted ones are empty text."""
+    reader = _reader(spark, multiline).option("inferSchema", False)
+    df = (reader.option("nullValue", "\0") if keep_empty else reader).csv(path)
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"{path} lacks columns {missing}")

@@ -20,8 +20,12 @@ class MissingSourceError(RuntimeError):
     """A raw table, or one of its columns, is absent."""
 
 
+#: CSV exports that are not named after their table.
+CSV_NAMES = {"shop_orders": "orders"}
+
+
 def table_path(table_dir: str, name: str, fmt: str = "parquet") -> str:
-    return os.path.join(table_dir, f"{name}.{fmt}")
+    return os.path.join(table_dir, f"{CSV_NAMES.get(name, name) if fmt == 'csv' else name}.{fmt}")
 
 
 def select_declared(df: DataFrame, name: str) -> DataFrame:
@@ -36,15 +40,15 @@ def select_declared(df: DataFrame, name: str) -> DataFrame:
 def read_raw_table(spark: SparkSession, table_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """One raw table. Parquet binds by column name natively; CSV exports are
     read as text by header name (multi-line records only for reviews, whose
-    comments hold line breaks) and then cast to the declared raw types."""
+    comments hold line breaks). They stay text until ``type_table``, so that
+    ``parse_report`` can count what fails to parse."""
     path = table_path(table_dir, name, fmt)
     try:
         if fmt == "csv":
             from ordertrail.sources.csv import read_csv_by_header
 
-            df = read_csv_by_header(spark, path, schemas.RAW[name].fieldNames(), multiline=name == "order_reviews")
-        else:
-            df = spark.read.format(fmt).load(path)
+            return read_csv_by_header(spark, path, schemas.RAW[name].fieldNames(), multiline=name == "order_reviews", keep_empty=True)
+        df = spark.read.format(fmt).load(path)
     except AnalysisException as exc:
         raise MissingSourceError(f"raw table {name} is missing at {path}") from exc
     return select_declared(df, name)
@@ -57,6 +61,10 @@ def load_raw_tables(spark: SparkSession, table_dir: str, names: list[str] | None
 
 def _typed_columns(name: str) -> dict[str, Column]:
     """Expression that turns each raw column into its declared type."""
+    return {f.name: F.col(f.name).try_cast(f.dataType) for f in schemas.RAW[name].fields if f.dataType != schemas.S} | _parsed_columns(name)
+
+
+def _parsed_columns(name: str) -> dict[str, Column]:
     if name == "shop_orders":
         return {c: parse_wall_time(c) for c in schemas.ORDER_TIME_COLUMNS}
     if name == "order_items":

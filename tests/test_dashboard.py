@@ -33,3 +33,17 @@ def test_month_range_prunes_partitions(spark, stored):
     assert "PartitionFilters" in plan and "purchase_month" in plan
     assert {r.purchase_month for r in df.collect()} <= {202301, 202302, 202303}
     assert df.where(F.col("purchase_month") == 202302).count() > 0
+
+
+def test_dashboard_equals_the_raw_jobs(spark, sf001, stored):
+    got = {}
+    for r in dashboard.dashboard_reports(spark, stored).collect():
+        got.setdefault(r.report, {}).setdefault(r.item, {})[r.measure] = r.value
+    assert len(got) == 11
+    for name, items in got.items():
+        df = getattr(jobs, name)(spark, sf001)
+        key = None if name == "delay_rate" else df.columns[0]
+        want = {str(r[key]) if key else "all": {c: None if r[c] is None else float(r[c]) for c in df.columns if c != key} for r in df.collect()}
+        assert items.keys() == want.keys()
+        for item, measures in want.items():
+            assert items[item] == pytest.approx(measures), (name, item)

@@ -1,8 +1,10 @@
 """Delay model on the sf0.01 tables: ranking quality, masking and laws."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from ordertrail.operators.delay_model import delay_model_auc, fit_delay_model, open_order_scores
+from ordertrail.plans import jobs
+from ordertrail.operators.delay_model import delay_model_auc, fit_delay_model, open_order_scores, ranking_quality
 from ordertrail.plans.jobs import fact_deliveries_build
 
 
@@ -10,7 +12,7 @@ def test_scores_rank_late_above_on_time_and_follow_masking(spark, sf001):
     fact = fact_deliveries_build(spark, sf001).checkpoint()
     model = fit_delay_model(fact)
     scored = model.score(fact)
-    auc = delay_model_auc(fact, scored.select("order_id", "seller_id", "order_status", "predicted_delay_probability")).first()
+    auc = delay_model_auc(scored).first()
     assert auc.auc > 0.6
     bad = scored.where(
         ((F.col("order_status") == "delivered") & ~F.col("predicted_delay_probability").between(0, 1))
@@ -55,6 +57,21 @@ def test_held_out_orders_rank_better_than_chance(spark, sf001):
     held_out = F.col("_h") < F.lit(0.2 * 2**32)
     train, test = fact.where(~held_out).drop("_h"), fact.where(held_out).drop("_h")
     model = fit_delay_model(train)
-    scored = model.score(test).select("order_id", "seller_id", "order_status", "predicted_delay_probability")
-    auc = delay_model_auc(test, scored).first()
+    scored = model.score(test)
+    auc = delay_model_auc(scored).first()
     assert auc.rows > 500 and auc.auc > 0.58
+
+
+def test_ranking_quality_counts_every_pair(spark):
+    rows = [(1, 0.2, 0), (1, 0.4, 1), (1, 0.4, 0), (1, 0.9, 1), (1, 0.1, 1), (2, 0.5, 1)]
+    got = {r.purchase_month: r for r in ranking_quality(spark.createDataFrame(rows, "purchase_month int, predicted_delay_probability double, is_delayed int"), "purchase_month").collect()}
+    late, on_time = ([p for m, p, d in rows if m == 1 and d == k] for k in (1, 0))
+    assert got[1].auc == pytest.approx(sum((a > b) + (a == b) / 2 for a in late for b in on_time) / 6)
+    assert (got[1].rows, got[1].late_rows, got[1].mean_probability) == (5, 3, pytest.approx(0.4)) and got[2].auc is None
+
+
+def test_holdout_months_are_foreseen(spark, sf001):
+    rows = jobs.delay_model_holdout(spark, sf001).collect()
+    assert sorted(r.purchase_month for r in rows) == [202310, 202311, 202312] and len({r.training_rows for r in rows}) == 1
+    assert all(r.auc > 0.55 for r in rows if r.rows >= 1000)
+    assert all(0 <= r.mean_probability <= 1 for r in rows)

@@ -42,6 +42,9 @@ def test_hot_key_is_spread_over_tasks(spark):
         salted = largest_share(skew_safe_left_join(left, right, "seller_id", F.col("order_id"), hot_buckets=16))
         assert plain >= 0.5
         assert salted < 0.2
+        nobody = left.withColumn("seller_id", F.when(F.col("order_id") % 2 == 0, F.col("order_id")))
+        assert largest_share(nobody.join(right, "seller_id", "left")) >= 0.5
+        assert largest_share(skew_safe_left_join(nobody, right, "seller_id", F.col("order_id"))) < 0.2
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))
         spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -67,17 +67,18 @@ def test_approx_quantiles_rank_error(spark, sf001):
 
 def test_csv_exports_load_like_parquet(spark, sf0001, scratch):
     from ordertrail.sources.csv import write_quoted_csv
+    from ordertrail.sources.raw import load_typed_tables, table_path, type_table
     from ordertrail.sources.raw import schemas
 
     parquet = load_raw_tables(spark, sf0001)
     for name, df in parquet.items():
-        write_quoted_csv(df.select(*reversed(df.columns)), os.path.join(scratch, f"{name}.csv"))
-    from_csv = load_raw_tables(spark, scratch, fmt="csv")
+        write_quoted_csv(df.select(*reversed(df.columns)), table_path(scratch, name, "csv"))
+    from_csv = load_typed_tables(spark, scratch, fmt="csv")
     for name in schemas.RAW_TABLES:
         def norm(rows):
             return sorted(repr(tuple(None if v == "" else v for v in r)) for r in rows)
 
-        assert norm(from_csv[name].collect()) == norm(parquet[name].collect()), name
+        assert norm(from_csv[name].collect()) == norm(type_table(parquet[name], name).collect()), name
 
 
 def test_generic_checks(spark):
@@ -86,3 +87,13 @@ def test_generic_checks(spark):
     df = spark.createDataFrame([("a", 1, 2), ("a", 3, 2), (None, None, 1), (None, 4, None)], "k string, e int, l int")
     assert df.agg(temporal_violations("e", "l")).first()[0] == 1
     assert tuple(unique_key_excess(df, ["k"]).first()) == (4, 2, 2)
+
+
+def test_csv_values_that_fail_their_type_are_counted(spark, scratch):
+    # A made-up export: one price is no number, one is missing.
+    from ordertrail.sources.raw import parse_report, read_raw_table
+
+    with open(os.path.join(scratch, "order_items.csv"), "w") as f:
+        f.write("order_id,order_item_id,product_id,seller_id,shipping_limit_date,price,freight_value\n\"o\",1,p,s,,abc,1.5\n\"o\",2,p,s,,,1.5\n")
+    report = {r.column_name: (r.raw_nulls, r.failed) for r in parse_report({"order_items": read_raw_table(spark, scratch, "order_items", "csv")}).collect()}
+    assert report["price"] == (1, 1) and report["freight_value"] == (0, 0) and report["order_item_id"] == (0, 0)
