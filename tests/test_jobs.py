@@ -7,9 +7,19 @@ from ordertrail.plans import jobs
 from tests import oracle
 
 
-def test_warehouse_sql_answers_like_the_bottleneck_report(spark, sf001):
-    got = oracle.spark_rows(jobs.warehouse_sql(spark, sf001))
-    oracle.assert_same(got, oracle.spark_rows(jobs.seller_bottlenecks(spark, sf001)), ordered=True)
+def test_warehouse_sql_reads_stored_tables(spark, sf001, scratch):
+    """The default question, answered from a named warehouse, against plain counting."""
+    jobs.hourly_refresh(spark, sf001, scratch)
+    got = {r.customer_state: (r.deliveries, r.poorly_rated) for r in jobs.warehouse_sql(spark, sf001, root=scratch).collect()}
+    worst = {}
+    for r in jobs.dim_reviews_load(spark, sf001).collect():
+        worst[r.order_id] = min(worst.get(r.order_id, 9), r.review_score if r.review_score is not None else 9)
+    want = {}
+    for r in jobs.fact_deliveries_build(spark, sf001).select("order_id", "customer_state").collect():
+        if r.order_id in worst:
+            n, bad = want.get(r.customer_state, (0, 0))
+            want[r.customer_state] = (n + 1, bad + (worst[r.order_id] <= 2))
+    assert got == want
 
 
 def test_hourly_refresh_stores_the_fact_with_masked_scores(spark, sf001):
