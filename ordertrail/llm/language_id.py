@@ -125,21 +125,22 @@ def fit_language_model(labelled: DataFrame, order: int = 3, buckets: int = 1 <<
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Predicted language of every row of ``docs`` (doc_id, text).
+    """``docs`` with lang_pred, the predicted language, and score (0 to 1) in
+    place of text.
 
-    Returns doc_id, lang_pred and score (0 to 1). Only the text is read. NULL
-    and empty texts and texts without a letter get 'und' and 0; repeated rows
-    are answered each; an empty table gives an empty result.
+    Only the text is read. NULL and empty texts and texts without a letter get
+    'und' and 0; repeated rows are answered each; an empty table gives an empty
+    result. Columns already called lang_pred or score are replaced.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
+    others = [c for c in docs.columns if c not in ("text", "lang_pred", "score")]
 
     def predict(batches):
         for batch in batches:
             pred, score = sent.value.predict(batch.column("text").to_pylist())
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "lang_pred": pred, "score": score})
+            yield pa.RecordBatch.from_arrays([*map(batch.column, others), pa.array(pred, pa.string()), pa.array(score)], names=[*others, "lang_pred", "score"])
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(predict, f"doc_id {id_type}, lang_pred string, score double")
+    return docs.select(*others, "text").mapInArrow(predict, docs.select(*others).schema.add("lang_pred", "string").add("score", "double"))
 
 
 def document_languages(docs: DataFrame) -> DataFrame:
@@ -147,5 +148,5 @@ def document_languages(docs: DataFrame) -> DataFrame:
     modulo 4 are held out: the model never learns from them."""
     held_out = id_remainder(F.col("doc_id"), 4) == 2
     model = fit_language_model(docs.where(~held_out))
-    found = identify_language(docs, model)
+    found = identify_language(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -42,41 +42,41 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """(doc_id, fp) for every row of ``docs`` (doc_id, text); fp holds the 64
-    bits as a signed long."""
+    """``docs`` with column fp in place of text: the fingerprint's 64 bits as a
+    signed long."""
+    others = [c for c in docs.columns if c not in ("text", "fp")]
 
     def run(batches):
         for batch in batches:
             found = np.array([fingerprint(t, shingle) for t in batch.column("text").to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "fp": found.view(np.int64)})
+            yield pa.RecordBatch.from_arrays([*map(batch.column, others), pa.array(found.view(np.int64))], names=[*others, "fp"])
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, fp long")
+    return docs.select(*others, "text").mapInArrow(run, docs.select(*others).schema.add("fp", "long"))
 
 
 def close_pairs(points: DataFrame, crowd: int = CROWD) -> DataFrame:
-    """Links (a, b) between ids whose fingerprints differ in at most two bits.
-    ``points`` has one row (id, fp) per distinct fingerprint.
+    """Links (a, b), a < b, between fingerprints that differ in at most two bits.
+    ``points`` has one row (fp) per distinct fingerprint.
 
     All close pairs are returned, except where more than ``crowd`` fingerprints
     share a half, as in very large groups of near copies. What looks up such a
     half is linked in stars instead of pairs: each fingerprint goes to every
     value one bit away and to its own, and those that meet at a value (65 at
-    most, all within two bits) link to the smallest id there. The links reach
-    the same ids either way.
+    most, all within two bits) link to the smallest one there. The links reach
+    the same fingerprints either way.
     """
     low, high = F.col("fp").bitwiseAND((1 << HALF) - 1), F.shiftrightunsigned("fp", HALF)
     bits = [F.lit(0).cast("long"), *(F.lit(1 << k if k < 63 else -(1 << 63)).cast("long") for k in range(64))]
-    table = points.select("id", "fp", F.posexplode(F.array(low, high)).alias("half", "value"))
-    probes = table.select(F.col("id").alias("other"), F.col("fp").alias("other_fp"), "half", "value", F.explode(F.array(*bits[: HALF + 1])).alias("flip"))
-    probes = probes.select("other", "other_fp", "half", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
+    table = points.select("fp", F.posexplode(F.array(low, high)).alias("half", "value"))
+    probes = table.select(F.col("fp").alias("other"), "half", "value", F.explode(F.array(*bits[: HALF + 1])).alias("flip"))
+    probes = probes.select("other", "half", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
     sharing = Window.partitionBy("half", "value")
-    table = table.select("*", (F.count(F.lit(1)).over(sharing) > crowd).alias("crowded"), F.min("id").over(sharing).alias("first")).where("NOT crowded OR id = first")
-    near = (F.col("other_fp") < F.col("fp")) & (F.bit_count(F.col("fp").bitwiseXOR(F.col("other_fp"))) <= 2)
-    met = kept_between_steps(table.join(probes, ["half", "value"]).where(F.col("crowded") | near).select("crowded", "id", "other", "other_fp"))
-    pairs = met.where("NOT crowded").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-    balls = met.where("crowded").select("other", "other_fp").distinct().select(F.col("other").alias("b"), F.explode(F.array(*bits)).alias("flip"), "other_fp")
-    stars = balls.select(F.min("b").over(Window.partitionBy(F.col("other_fp").bitwiseXOR(F.col("flip")))).alias("a"), "b").where("a < b")
+    table = table.select("*", (F.count(F.lit(1)).over(sharing) > crowd).alias("crowded"), F.min("fp").over(sharing).alias("first")).where("NOT crowded OR fp = first")
+    near = (F.col("other") < F.col("fp")) & (F.bit_count(F.col("fp").bitwiseXOR(F.col("other"))) <= 2)
+    met = kept_between_steps(table.join(probes, ["half", "value"]).where(F.col("crowded") | near).select("crowded", "fp", "other"))
+    pairs = met.where("NOT crowded").select(F.col("other").alias("a"), F.col("fp").alias("b"))
+    balls = met.where("crowded").select(F.col("other").alias("b")).distinct().select("b", F.explode(F.array(*bits)).alias("flip"))
+    stars = balls.select(F.min("b").over(Window.partitionBy(F.col("b").bitwiseXOR(F.col("flip")))).alias("a"), "b").where("a < b")
     return pairs.union(stars).distinct()
 
 
@@ -106,24 +106,33 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("b").alias("id"), F.col("a").alias("component")).union(edges.select("a", "a").distinct())
 
 
+def _grouped(marked: DataFrame) -> DataFrame:
+    """``marked`` (doc_id, fp, ...) with group, the smallest fingerprint that
+    links reach, and component_id, the smallest doc_id found there. Exact copies
+    share a fingerprint and meet as one point."""
+    points = kept_between_steps(marked.groupBy("fp").agg(F.min("doc_id").alias("_first")))
+    reached = components(close_pairs(points.select("fp"))).withColumnRenamed("id", "fp")
+    points = points.join(reached, "fp", "left").select("fp", "_first", F.coalesce("component", "fp").alias("group"))
+    named = points.groupBy("group").agg(F.min("_first").alias("component_id"))
+    return marked.join(points.join(named, "group").select("fp", "group", "component_id"), "fp")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """Group documents whose fingerprints link at two or fewer differing bits.
 
     Returns doc_id, fingerprint (16 hex digits) and component_id, the smallest
     doc_id reachable over links, for every row of ``docs`` (doc_id, text).
-    Exact copies share a fingerprint and meet as one point. NULL and blank
-    texts have fingerprint 0 and link like others.
+    NULL and blank texts have fingerprint 0 and link like others. Rows that
+    share a doc_id but not their text are grouped each by its own text.
     """
-    marked = kept_between_steps(fingerprints(docs, shingle))
-    points = kept_between_steps(marked.groupBy("fp").agg(F.min("doc_id").alias("id")))
-    found = points.join(components(close_pairs(points.where("id IS NOT NULL"))), "id", "left")
-    grouped = found.select("fp", F.coalesce("component", "id").alias("component_id"))
-    return marked.join(grouped, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    grouped = _grouped(kept_between_steps(fingerprints(docs.select("doc_id", "text"), shingle)))
+    return grouped.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``docs`` with one document, the one with the smallest id, of each group
-    of near-duplicates. Repeated rows of a document count as copies."""
-    first = near_duplicates(docs, shingle).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = first.select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` with one row, one with the smallest id, of each group of
+    near-duplicates. Repeated rows of a document count as copies."""
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
+    grouped = _grouped(kept_between_steps(fingerprints(docs.select("doc_id", "text", key.alias("_key")), shingle)))
+    kept = grouped.groupBy("group").agg(F.min_by("_key", F.struct(F.col("doc_id").isNull(), "_key")).alias("_key")).select("_key")
+    return docs.withColumn("_key", key).join(kept, "_key").dropDuplicates(["_key"]).select(*docs.columns)

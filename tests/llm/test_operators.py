@@ -204,9 +204,20 @@ def test_crowded_fingerprints_link_like_others(spark, crowd):
         if new == group:
             break
         group = new
-    df = spark.createDataFrame([(k, m - (1 << 64) if m >> 63 else m) for k, m in points], "id long, fp long")
+    signed = {k: m - (1 << 64) if m >> 63 else m for k, m in points}
+    df = spark.createDataFrame([(m,) for m in signed.values()], "fp long")
     got = {r.id: r.component for r in simhash.components(simhash.close_pairs(df, crowd)).collect()}
-    assert {k: got.get(k, k) for k in group} == group and len(set(group.values())) > 3
+    smallest = {g: min(signed[k] for k in group if group[k] == g) for g in group.values()}
+    assert {k: got.get(m, m) for k, m in signed.items()} == {k: smallest[g] for k, g in group.items()} and len(smallest) > 3
+
+
+def test_rows_that_share_an_id_are_grouped_by_their_own_text(spark):
+    texts = {n: " ".join(f"{n}{k}" for k in range(60)) for n in "abc"}
+    rows = [(3, texts["a"]), (5, texts["a"]), (5, texts["b"]), (5, texts["b"]), (8, texts["b"]), (None, texts["c"]), (9, texts["c"]), (None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counter((r.doc_id, r.component_id) for r in simhash.near_duplicates(df).collect())
+    assert got == Counter([(3, 3), (5, 3), (5, 5), (5, 5), (8, 5), (None, 9), (9, 9), (None, None)])
+    assert Counter(map(tuple, simhash.one_of_each_group(df).collect())) == Counter([(3, texts["a"]), (5, texts["b"]), (9, texts["c"]), (None, None)])
 
 
 def test_water_filling_and_sampling(spark):
@@ -245,6 +256,16 @@ def test_language_of_odd_texts(docs):
     assert 0 < got[14].score <= 1
 
 
+def test_language_stage_judges_each_row_by_its_own_text(spark, docs):
+    import corpus_pipeline
+
+    rows = [(1, TEXTS[14], None, "x"), (1, None, "en", "x"), (2, "...", "en", "x"), (2, TEXTS[15], "de", "x"), (None, TEXTS[14], "en", "x")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, lang_pred string").union(docs.selectExpr("doc_id + 100", "text", "lang", "'x'"))
+    got = [tuple(r) for r in corpus_pipeline.known_languages(spark, df, "").where("doc_id IS NULL OR doc_id < 100").collect()]
+    assert sorted(r[:2] for r in got if r[0]) == [(1, TEXTS[14]), (2, TEXTS[15])] and rows[4] in got
+    assert all(r[2] and r[3] == "x" for r in got)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
