@@ -23,13 +23,15 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordertrail import schemas
 from ordertrail.operators.delay_model import fit_delay_model
 from ordertrail.operators.dimensions import dim_customers, dim_reviews, dim_sellers
-from ordertrail.operators.fact import fact_from_timeline
+from ordertrail.operators.fact import UNKNOWN_SELLER, fact_from_timeline
 from ordertrail.operators.quality import enforce_freight, enforce_gate, freight_total_check, quarantine_split
-from ordertrail.operators.timeline import order_timeline
+from ordertrail.operators.joins import skew_safe_left_join
+from ordertrail.operators.timeline import UNKNOWN, UNKNOWN_CUSTOMER, order_timeline
 from ordertrail.session import shared_dir
 from ordertrail.sources import warehouse
 from ordertrail.sources.raw import load_raw_tables, parse_report, type_table
@@ -99,6 +101,52 @@ def refresh(
     return stored.select(*columns)
 
 
+def _restated(stored: DataFrame, loaded: DataFrame, dimension: DataFrame, side: str, filler: str) -> DataFrame:
+    """``stored`` with the ``side``'s state ("customer" or "seller") of every
+    newly ``loaded`` key taken from the dimension again."""
+    key, state = f"{side}_id", f"{side}_state"
+    states = dimension.join(loaded.select(key).distinct(), key, "left_semi").select(F.col(key).alias("_key"), F.coalesce(state, F.lit(UNKNOWN)).alias("_state"))
+    keyed = stored.withColumn("_key", F.nullif(key, F.lit(filler)))
+    joined = skew_safe_left_join(keyed, states, "_key", F.concat_ws("|", "order_id", "seller_id"), hot_buckets=16)
+    return joined.withColumn(state, F.coalesce("_state", state)).drop("_key", "_state")
+
+
+def refresh_changed(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
+    """Bring the warehouse at ``root`` up to date from typed raw rows that are
+    new or changed since the last run; the stored fact ends as a full refresh
+    would leave it, without scores for new rows.
+
+    ``tables`` holds changed orders with all their item lines, changed
+    customers and sellers, and the whole product and translation tables. An
+    order that arrives again replaces all its stored rows. A state that a new
+    load corrects also changes the rows of older orders. Only months with such
+    rows are written again, and all of them become visible at once. Repeating
+    a run, also one that stopped midway, changes nothing more.
+    """
+    enforce_gate(tables["shop_orders"])
+    shared_dir(spark)
+    customers, sellers = (load_dimension(spark, root, name, tables) for name in ("dim_customers", "dim_sellers"))
+    new = build_fact(dict(tables, customers=customers, sellers=sellers)).select(*schemas.FACT_COLUMNS).checkpoint()
+    enforce_freight(freight_total_check(new, tables["order_items"], new))
+    store = warehouse.table(spark, root, warehouse.FACT)
+    stored = store.read()
+    if stored is None:
+        store.commit(warehouse.fact_layout(new), partition_by=["purchase_month"])
+        return store.read()
+
+    replaced = tables["shop_orders"].select("order_id")
+    older = stored.join(replaced, "order_id", "left_anti").withColumn("_route", F.col("route"))
+    older = _restated(older, tables["customers"], customers, "customer", UNKNOWN_CUSTOMER)
+    older = _restated(older, tables["sellers"], sellers, "seller", UNKNOWN_SELLER)
+    older = older.withColumn("route", F.concat_ws(" -> ", "seller_state", "customer_state"))
+    touched = older.where("route <> _route").select("purchase_month").union(new.select("purchase_month"))
+    touched = touched.union(stored.join(replaced, "order_id", "left_semi").select("purchase_month"))
+    months = [r[0] for r in touched.distinct().collect()]
+    if months:
+        warehouse.overwrite_months(spark, root, older.drop("_route").unionByName(new, allowMissingColumns=True), months)
+    return store.read()
+
+
 def refresh_from_csv(spark: SparkSession, folder: str, root: str, **options) -> DataFrame | None:
     """``refresh`` from the seven CSV exports in ``folder``. A missing file
     stops the run before anything is written. Columns with values that fail

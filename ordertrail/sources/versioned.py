@@ -1,8 +1,9 @@
 """Warehouse tables stored as immutable versions plus a commit log.
 
-Each write goes to a fresh directory ``<root>/data/<seq>-<id>``; only after it
-has fully committed is a one-line record ``<root>/_commits/<seq>-<id>`` written
-that names it. Readers take the highest committed record, so they see either
+Each write goes to a fresh directory ``<root>/data/table_version=v<seq>-<id>``;
+only after it has fully committed is a one-line record ``<root>/_commits/<seq>-<id>``
+written that names it. A record may name several folders, so a version can take
+over unchanged partitions of earlier ones without copying them. Readers take the highest committed record, so they see either
 the previous complete version or the new one, never a half-written table, and
 a job never overwrites the files it reads. A stopped job leaves only an
 unreferenced directory; rerunning it writes a new version.
@@ -20,14 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-_COMMIT_SCHEMA = "seq long, path string"
+_COMMIT_SCHEMA = "seq long, paths array<string>"
+VERSION = "table_version"
 
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._seen: tuple[int, str] | None = None
+        self._seen: tuple[int, list[str]] | None = None
 
     def _commits(self) -> DataFrame | None:
         try:
@@ -35,21 +37,34 @@ class VersionedTable:
         except AnalysisException:
             return None
 
-    def current(self) -> tuple[int, str] | None:
-        """(sequence number, data path) of the newest committed version."""
+    def current(self) -> tuple[int, list[str]] | None:
+        """(sequence number, data folders) of the newest committed version."""
         commits = self._commits()
         if commits is None:
             return None
-        row = commits.agg(F.max(F.struct("seq", "path")).alias("c")).first()
+        row = commits.agg(F.max(F.struct("seq", "paths")).alias("c")).first()
         if row is None or row["c"] is None:
             return None
-        self._seen = (row["c"]["seq"], row["c"]["path"])
+        self._seen = (row["c"]["seq"], row["c"]["paths"])
         return self._seen
 
     def read(self) -> DataFrame | None:
         """The current version, or None when nothing was ever committed."""
+        stored = self._read_folders()
+        return None if stored is None else stored.drop(VERSION)
+
+    def _read_folders(self) -> DataFrame | None:
         cur = self.current()
-        return None if cur is None else self.spark.read.parquet(cur[1])
+        return None if cur is None else self.spark.read.option("basePath", f"{self.root}/data").parquet(*cur[1])
+
+    def partition_folders(self, column: str) -> dict[int | str, list[str]]:
+        """Folders of the current version by value of its partition column."""
+        stored = self._read_folders()
+        found = [] if stored is None or column not in stored.columns else stored.select(VERSION, column).distinct().collect()
+        folders: dict[int | str, list[str]] = {}
+        for version, value in found:
+            folders.setdefault(value, []).append(f"{self.root}/data/{VERSION}={version}/{column}={value}")
+        return folders
 
     def write_version(self, df: DataFrame, partition_by: list[str] | None = None) -> tuple[int, str]:
         """Write ``df`` as a new, not yet visible version; returns (seq, path).
@@ -58,15 +73,15 @@ class VersionedTable:
         overwriting its record."""
         cur = self._seen or self.current()
         seq = 0 if cur is None else cur[0] + 1
-        path = f"{self.root}/data/{seq:012d}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/data/{VERSION}=v{seq:012d}-{uuid.uuid4().hex[:12]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return seq, path
 
-    def publish(self, seq: int, path: str) -> None:
-        """Make a written version current. Every attempt has a record folder of
+    def publish(self, seq: int, *paths: str) -> None:
+        """Make a written version, held in one or more folders, current. Every attempt has a record folder of
         its own, so one that stopped here does not block the next. A version
         that another writer published meanwhile is not replaced."""
         before = self._seen
@@ -74,9 +89,9 @@ class VersionedTable:
         if newest is not None and newest[0] >= seq:
             self._seen = before
             raise RuntimeError(f"version {seq} of {self.root} was published by another writer")
-        record = self.spark.createDataFrame([(seq, path)], _COMMIT_SCHEMA).coalesce(1)
+        record = self.spark.createDataFrame([(seq, [*paths])], _COMMIT_SCHEMA).coalesce(1)
         record.write.mode("errorifexists").json(f"{self.root}/_commits/{seq:012d}-{uuid.uuid4().hex[:12]}")
-        self._seen = (seq, path)
+        self._seen = (seq, [*paths])
 
     def commit(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
         seq, path = self.write_version(df, partition_by)

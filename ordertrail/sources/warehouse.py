@@ -51,25 +51,22 @@ def warehouse_sql(spark: SparkSession, root: str, sql: str) -> DataFrame:
     return spark.sql(sql)
 
 
-def overwrite_months(spark: SparkSession, root: str, rebuilt: DataFrame, months: list[int]) -> str:
+def overwrite_months(spark: SparkSession, root: str, rebuilt: DataFrame, months: list[int]) -> None:
     """Replace the stored fact's partitions for ``months`` with ``rebuilt``'s
-    rows of those months; every other month's files stay as they are.
-    Months in the list without rebuilt rows end empty. Returns the data path."""
-    current = table(spark, root, FACT).current()
-    if current is None:
+    rows of those months. The new version goes on using every other month's
+    files as they are, and readers see all new months at once or none. Months
+    in the list without rebuilt rows end empty; columns that only the stored
+    fact has are NULL in the new rows."""
+    store = table(spark, root, FACT)
+    stored = store.read()
+    if stored is None:
         raise ValueError(f"no stored fact under {root}")
-    path = current[1]
-    chosen = rebuilt.where(F.col("purchase_month").isin(months))
-    stored_columns = spark.read.parquet(path).columns
-    (
-        fact_layout(chosen.select(*stored_columns))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("purchase_month")
-        .parquet(path)
-    )
-    present = {r[0] for r in chosen.select("purchase_month").distinct().collect()}
-    empty_schema = chosen.drop("purchase_month").select(*[c for c in stored_columns if c != "purchase_month"]).schema
-    for m in sorted(set(months) - present):
-        spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(f"{path}/purchase_month={m}")
-    return path
+    kept = [f for month, folders in store.partition_folders("purchase_month").items() if month not in months for f in folders]
+    rows = stored.limit(0).unionByName(rebuilt.where(F.col("purchase_month").isin(months)), allowMissingColumns=True).select(*stored.columns)
+    seq, path = store.write_version(fact_layout(rows), partition_by=["purchase_month"])
+    if not spark.read.schema(rows.schema).parquet(path).isEmpty():
+        kept.append(path)
+    elif not kept:  # a file without rows keeps the table's columns
+        seq, path = store.write_version(rows.limit(0))
+        kept.append(path)
+    store.publish(seq, *kept)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordertrail import schemas
 from ordertrail.operators.quality import QualityGateError
-from ordertrail.plans.refresh import build_fact, load_dimension, refresh
+from ordertrail.plans.refresh import build_fact, load_dimension, refresh, refresh_changed
 from ordertrail.sources import warehouse
 from ordertrail.sources.batches import BatchWriter, export, json_lines_writer
 from ordertrail.sources.versioned import VersionedTable
@@ -74,6 +74,28 @@ def test_backfill_replaces_only_chosen_months(spark, scratch):
     got = {r.order_id: r.freight_value for r in store.read().collect()}
     assert got == {"jan": None, "feb": 10}
     assert {f: os.path.getmtime(f) for f in glob.glob(f"{path}/purchase_month=202301/*")} == jan_files
+    assert f"{path}/purchase_month=202301" in store.current()[1]
+    warehouse.overwrite_months(spark, scratch, rebuilt.limit(0), [202301, 202302])
+    assert store.read().count() == 0 and store.read().columns == schemas.FACT_COLUMNS
+
+
+def test_changed_rows_bring_the_fact_up_to_date(spark, scratch):
+    later = dt.datetime(2024, 1, 1, 3)
+    feb = dict(purchase="2023-02-01 10:00:00", approved="2023-02-01 11:00:00")
+    first = tables(spark, [order("old"), order("open", status="shipped", delivered=None), order("feb", **feb)],
+                   items=[item("old", 1), item("open", 1), item("open", 2, freight=5.0), item("feb", 1, seller="s2")],
+                   sellers=[("s1", "01000", "a", "AA", LOAD), ("s2", "02000", "b", "BB", LOAD)])
+    refresh_changed(spark, first, scratch)
+    store = warehouse.table(spark, scratch, warehouse.FACT)
+    feb_folder = store.partition_folders("purchase_month")[202302]
+    second = tables(spark, [order("open"), order("new")], items=[item("open", 1), item("new", 1)], sellers=[("s1", "01000", "a", "CC", later)])
+    once = _rows(refresh_changed(spark, second, scratch))
+    whole = tables(spark, [order("old"), order("open"), order("new"), order("feb", **feb)],
+                   items=[item("old", 1), item("open", 1), item("new", 1), item("feb", 1, seller="s2")],
+                   sellers=[("s1", "01000", "a", "CC", later), ("s2", "02000", "b", "BB", LOAD)])
+    assert once == _rows(build_fact(whole).select(*schemas.FACT_COLUMNS))
+    assert _rows(refresh_changed(spark, second, scratch)) == once
+    assert store.partition_folders("purchase_month")[202302] == feb_folder
 
 
 class Recorder(BatchWriter):
