@@ -6,7 +6,8 @@ with a digit (dates, amounts, ids) are always generalised. In longer lines one
 stretch of the remaining tokens may vary too (a name, a title), so such a line
 reaches several leaves, one per stretch left open. Leaves that many documents
 reach are recurring templates: the first document keeps its lines, later
-documents lose them.
+documents lose them. Generalised fields are no shared content, so rows of
+numbers never recur.
 """
 
 from __future__ import annotations
@@ -33,13 +34,15 @@ def _leaves(line: Column) -> Column:
         n = F.size(t)
         width = F.ceil((n - LEADING) / STRETCHES).cast("int")
 
+        def constant(tokens: Column) -> Column:
+            return F.size(F.filter(tokens, lambda x: x != FIELD)).alias("constant")
+
         def opened(k: Column) -> Column:
             start = k * width + LEADING
-            return F.struct(
-                F.xxhash64(n, k, F.slice(t, 1, start), F.slice(t, start + width + 1, n)).alias("leaf"),
-                (n - width).alias("constant"))
+            before, after = F.slice(t, 1, start), F.slice(t, start + width + 1, n)
+            return F.struct(F.xxhash64(n, k, before, after).alias("leaf"), constant(F.concat(before, after)))
 
-        whole = F.struct(F.xxhash64(n, F.lit(-1), t).alias("leaf"), n.alias("constant"))
+        whole = F.struct(F.xxhash64(n, F.lit(-1), t).alias("leaf"), constant(t))
         some = F.transform(F.sequence(F.lit(0), F.lit(STRETCHES - 1)), opened)
         return F.when(n == 0, F.array().cast("array<struct<leaf:bigint,constant:int>>")).when(n < LEAST_OPEN, F.array(whole)).otherwise(F.concat(F.array(whole), some))
 

@@ -169,6 +169,12 @@ def test_recurring_lines_stay_in_the_first_document(docs):
     assert all(got[k].text == TEXTS[k] for k in range(len(TEXTS)) if k not in (9, 10))
 
 
+def test_rows_of_numbers_are_not_templates(spark):
+    rows = [(k, f"table {'abcdefghij'[k % 10] * (k + 1)}\n" + " ".join(str(k * 100 + i) for i in range(45)) + f"\n{k} {k + 1} {k + 2}\n2024-01-{k}") for k in range(60)]
+    got = by_id(line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert all(got[k].text == text for k, text in rows)
+
+
 def test_near_duplicates_equal_brute_force(docs):
     def slow(text):
         words = (text or "").encode().lower().split()
