@@ -23,6 +23,7 @@ STRETCHES = 3
 #: Lines of fewer tokens are generalised in their digit fields only.
 LEAST_OPEN = 12
 FIELD = "<*>"
+BLANKS = " \t\v\f\r"
 
 
 def _leaves(line: Column) -> Column:
@@ -51,11 +52,10 @@ def _leaves(line: Column) -> Column:
 
 def _recurring_lines(docs: DataFrame, least_repeated: int) -> DataFrame:
     """(_key, _dropped): positions of the lines that a document loses."""
-    parsed = docs.select("doc_id", F.xxhash64("text").alias("_text_key"), F.transform(_lines(docs), _leaves).alias("_parsed"))
-    whole_lines = F.filter(F.transform("_parsed", lambda leaves: F.get(leaves, F.lit(0))["leaf"]), lambda leaf: leaf.isNotNull())
-    content = F.xxhash64(F.slice(F.array_sort(F.array_distinct(whole_lines)), 1, 2))
+    written = F.filter(F.transform(_lines(docs), lambda line: F.btrim(line, F.lit(BLANKS))), lambda line: line != "")
+    parsed = docs.select("doc_id", F.xxhash64("text").alias("_text_key"), F.xxhash64(written).alias("_content"), F.transform(_lines(docs), _leaves).alias("_parsed"))
     parsed = kept_between_steps(parsed)
-    reached = parsed.select("doc_id", "_text_key", content.alias("_content"), F.posexplode("_parsed").alias("_line", "_leaves"))
+    reached = parsed.select("doc_id", "_text_key", "_content", F.posexplode("_parsed").alias("_line", "_leaves"))
     reached = reached.select("doc_id", "_text_key", "_content", "_line", F.inline("_leaves"))
     recurring = (
         reached.groupBy("leaf", "_content")
@@ -79,9 +79,9 @@ def drop_recurring_lines(docs: DataFrame, least_repeated: int = 40) -> DataFrame
     A template recurs if the tokens that it repeats, its constant tokens times
     the documents beyond the first, reach ``least_repeated``: a passage of 40
     words in two documents, or a line of five words in nine. The document with
-    the smallest id keeps it. Copies of a document count once (documents are
-    told apart by their two lines of smallest hash), so a text that only occurs
-    in copies stays whole for document deduplication.
+    the smallest id keeps it. Copies of a document, equal in all lines but for
+    blanks around them, count once, so a text that only occurs in copies stays
+    whole for document deduplication.
 
     All columns stay; n_lines and n_dropped are added, and replace columns of
     those names. NULL texts stay NULL with no lines; blank lines stay where they

@@ -175,6 +175,14 @@ def test_rows_of_numbers_are_not_templates(spark):
     assert all(got[k].text == text for k, text in rows)
 
 
+def test_pages_that_differ_in_numbers_are_documents_of_their_own(spark):
+    page = "daily report of the northern harbour office\nships that came in: {0}\nships that left the harbour: {1}"
+    rows = [(k, page.format(k, 2 * k)) for k in range(30)] + [(k, f"a copy of one text\n{BOILER}" + " \n" * (k % 2)) for k in range(50, 60)]
+    got = by_id(line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert got[0].text == rows[0][1] and all(got[k].text == "" for k in range(1, 30))
+    assert all(got[k].text == text for k, text in rows[30:])
+
+
 def test_near_duplicates_equal_brute_force(docs):
     def slow(text):
         words = (text or "").encode().lower().split()
