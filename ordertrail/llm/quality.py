@@ -59,9 +59,13 @@ def measure_text(docs: DataFrame) -> DataFrame:
 def adaptive_limits(measured: DataFrame, spread: float, least_documents: int) -> DataFrame:
     """Low and high limit of each measure per language and source.
 
-    A limit lies ``spread`` times as far from the median as the 10th or 90th
-    percentile does, and at least the measure's own least distance. Sources
-    with fewer than ``least_documents`` documents take their language's limits.
+    A limit lies ``spread`` times as far from the median as the quartile on its
+    side does, and at least the measure's own least distance. Junk moves a
+    quartile only once it is a quarter of all documents. Where a source's median
+    is within its language's limits, these also bound how far the source's own
+    spread can carry; other sources, such as code among prose, are of a kind of
+    their own. Sources with fewer than ``least_documents`` documents take their
+    language's limits.
     """
     own = measured.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
     whole = own.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(f"{m}_all") for m in MEASURES])
@@ -70,15 +74,21 @@ def adaptive_limits(measured: DataFrame, spread: float, least_documents: int) ->
     def limits(m: str) -> list[Column]:
         sides, least = MEASURES[m]
         sketch = F.when(F.col("n") < least_documents, F.col(f"{m}_all")).otherwise(F.col(m))
-        q = F.kll_sketch_get_quantile_double(sketch, F.array(F.lit(0.1), F.lit(0.5), F.lit(0.9)))
-        high = q[1] + F.greatest(spread * (q[2] - q[1]), F.lit(least))
-        low = q[1] - F.greatest(spread * (q[1] - q[0]), F.lit(least)) if sides == "both" else F.lit(float("-inf"))
-        return [low.alias(f"{m}_low"), high.alias(f"{m}_high")]
+        q, q_all = (F.kll_sketch_get_quantile_double(s, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))) for s in (sketch, F.col(f"{m}_all")))
+
+        def reach(q: Column, side: int) -> Column:
+            return F.greatest(spread * F.abs(q[1 + side] - q[1]), F.lit(least))
+
+        high, high_all = q[1] + reach(q, 1), q_all[1] + reach(q_all, 1)
+        high = F.when(q[1] <= high_all, F.least(high, F.greatest(high_all, q[1] + least))).otherwise(high)
+        low, low_all = q[1] - reach(q, -1), q_all[1] - reach(q_all, -1)
+        low = F.when(q[1] >= low_all, F.greatest(low, F.least(low_all, q[1] - least))).otherwise(low)
+        return [(low if sides == "both" else F.lit(float("-inf"))).alias(f"{m}_low"), high.alias(f"{m}_high")]
 
     return both.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *[c for m in MEASURES for c in limits(m)])
 
 
-def judge_quality(docs: DataFrame, least_words: int = 50, most_repeated: float = 0.5, spread: float = 4.0, least_documents: int = 100) -> DataFrame:
+def judge_quality(docs: DataFrame, least_words: int = 50, most_repeated: float = 0.5, spread: float = 7.6, least_documents: int = 100) -> DataFrame:
     """Base counts and verdict for every row of ``docs`` (doc_id, text, lang, source).
 
     base_failed: fewer than ``least_words`` words, or more than
@@ -86,7 +96,8 @@ def judge_quality(docs: DataFrame, least_words: int = 50, most_repeated: float =
     while all measures lie within the limits of their language and source; the
     limits are learned from the documents that passed the base rules. NULL
     languages and sources form groups of their own; an empty table gives an
-    empty result.
+    empty result. With a ``spread`` of 7.6 quartile distances, bell-shaped
+    measures have their limits five standard deviations out.
     """
     words = F.greatest(F.col("n_words"), F.lit(1))
     measured = measure_text(docs).select(

@@ -111,6 +111,16 @@ def test_quality_counts_match_plain_python(docs):
         assert got[k].base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
 
 
+def test_junk_does_not_widen_the_limits_of_its_source(spark):
+    def text(k, symbols):  # made-up words, some of them symbols only
+        return " ".join("#" if i < symbols else f"word{k}x{i}" for i in range(0, 80))
+
+    rows = [(k, text(k, 0), "en", "clean") for k in range(400)] + [(k, text(k, 40 if k % 5 == 0 else k % 3), "en", "dirty") for k in range(400, 800)]
+    rows += [(k, text(k, 12 + k % 9), "en", "code") for k in range(800, 1000)]
+    got = by_id(quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), most_repeated=0.9))
+    assert all(got[k].kept == (k % 5 > 0 or source != "dirty") for k, _, _, source in rows)
+
+
 def test_scores_equal_a_plain_backoff_model(docs):
     got = by_id(language_model.scored_documents(docs))
     all_texts = [*enumerate(TEXTS), (4, TEXTS[4])]
