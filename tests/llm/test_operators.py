@@ -290,6 +290,14 @@ def test_language_stage_judges_each_row_by_its_own_text(spark, docs):
     assert all(r[2] and r[3] == "x" for r in got)
 
 
+def test_unlabelled_documents_pass_the_language_stage(spark):
+    import corpus_pipeline
+
+    rows = [(1, TEXTS[14], None), (2, TEXTS[13], None), (3, "12 ...", None), (4, None, None)]
+    got = corpus_pipeline.known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "").collect()
+    assert sorted(map(tuple, got), key=lambda r: r[0]) == rows[:2]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
