@@ -85,18 +85,23 @@ class LanguageModel:
 def fit_language_model(labelled: DataFrame, order: int = 3, buckets: int = 1 << 16, sample: int = 20_000) -> LanguageModel:
     """Fit on rows (text, lang) with a known language.
 
-    About ``sample`` documents are used, drawn by a hash of the text, so the
-    fit costs the same for any corpus; with fewer rows all are used. Ties
-    between languages go to the one that sorts first.
+    About ``sample`` documents of each language are used, drawn by a hash of
+    the text, so the fit costs the same for any corpus and rare languages are
+    learned in a large one too; a language with fewer rows gives them all.
+    Priors are the shares of all labelled rows. Ties between languages go to
+    the one that sorts first.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
-    rows = known.count()
-    if rows > sample:
-        known = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int((1 << 30) * sample / rows))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
+    rows = {r["lang"]: r for r in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).collect()}
+    # At least the first text is drawn, also where a language repeats a few.
+    drawn = {name: max(int((1 << 30) * sample / r["n"]), r["first"] + 1) for name, r in rows.items() if r["n"] > sample}
+    if drawn:
+        limits = F.create_map(*[F.lit(x) for pair in drawn.items() for x in pair])
+        known = known.where(place < F.coalesce(F.try_element_at(limits, F.col("lang")), F.lit(1 << 30)))
 
     def count(batches):
         sums: dict[str, np.ndarray] = {}
-        docs: dict[str, int] = {}
         for batch in batches:
             langs = batch.column("lang").to_pylist()
             names = sorted(set(langs))
@@ -106,21 +111,17 @@ def fit_language_model(labelled: DataFrame, order: int = 3, buckets: int = 1 <<
                 both = np.bincount(code[owner] * buckets + bucket, minlength=len(names) * buckets).reshape(len(names), buckets)
                 for name, row in zip(names, both):
                     sums[name] = sums.get(name, 0) + row
-            for name in langs:
-                docs[name] = docs.get(name, 0) + 1
         for name, row in sums.items():
             used = np.flatnonzero(row)
-            yield pa.RecordBatch.from_pydict({"lang": [name] * (len(used) + 1), "bucket": np.append(used, -1), "n": np.append(row[used], docs[name])})
+            yield pa.RecordBatch.from_pydict({"lang": [name] * len(used), "bucket": used, "n": row[used]})
 
     counts = known.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counts["lang"].unique())
     table = np.ones((len(languages), buckets))
-    prior = np.ones(len(languages))
+    prior = np.array([rows[name]["n"] for name in languages], float)
     for k, name in enumerate(languages):
-        own = counts[counts["lang"] == name]
-        grams = own[own["bucket"] >= 0]
+        grams = counts[counts["lang"] == name]
         table[k, grams["bucket"]] += grams["n"]
-        prior[k] = own.loc[own["bucket"] < 0, "n"].sum()
     return LanguageModel(languages, np.log(table / table.sum(axis=1, keepdims=True)), np.log(prior / prior.sum()), order)
 
 

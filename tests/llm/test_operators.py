@@ -274,6 +274,13 @@ def test_language_of_held_out_texts(spark, sf001):
     assert sum(r.lang_pred == r.lang for r in got) > 0.98 * len(got)
 
 
+def test_rare_languages_are_learned_from_a_large_corpus(spark):
+    rows = [(f"{TEXTS[14]} {k}", "en") for k in range(3000)] + [(f"{TEXTS[15]} {k}", "fr") for k in range(3)] + [(TEXTS[13], "de")] * 500
+    model = language_id.fit_language_model(spark.createDataFrame(rows, "text string, lang string"), sample=20)
+    assert model.languages == ["de", "en", "fr"] and np.exp(model.log_prior) == pytest.approx(np.array([500, 3000, 3]) / 3503)
+    assert model.predict(["le chien est dans la maison"])[0] == ["fr"]
+
+
 def test_language_of_odd_texts(docs):
     got = by_id(language_id.document_languages(docs))
     assert all(got[k].lang_pred == "und" and got[k].score == 0 for k in (0, 1, 2, 3, 16))
