@@ -6,7 +6,8 @@ nearby word reveals. With p(e) the share of documents that hold identifier e,
 knowing that a document contains word t leaves ``-log2 p(e|t)`` bits of doubt
 about e: its information content less its pointwise mutual information with t.
 Words that leave too little doubt are generalised, and those that leave almost
-none are removed.
+none are removed. Shares seen in few texts are smoothed: a word seen once, with
+an identifier seen once, is generalised, and removal takes more evidence.
 """
 
 from __future__ import annotations
@@ -27,8 +28,6 @@ SPAN = "array<struct<start:int,kind:int,end:int,value:string>>"
 TERM = r"[\p{L}\p{N}]+"
 #: Matches whose places are added up together.
 GROUP = 256
-#: Characters on either side of an identifier whose words count as its context.
-CONTEXT = 100
 #: Terms that are sent to all tasks at most; more are joined by a shuffle.
 SENT = 100_000
 
@@ -85,30 +84,30 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
 
 
-def _context(text: Column, span: Column) -> Column:
-    """Terms near an identifier, without those cut off at the edges."""
-    start = F.greatest(span["start"] - CONTEXT, F.lit(0))
-    before = F.regexp_replace(F.substring(text, start + 1, span["start"] - start), rf"^{TERM}", "")
-    after = F.regexp_replace(F.substring(text, span["end"] + 1, F.lit(CONTEXT)), rf"{TERM}$", "")
-    return _terms(F.concat_ws(" ", before, after))
+def revealing_terms(docs: DataFrame, located: DataFrame, generalise_bits: float, remove_bits: float, smoothing: float) -> DataFrame:
+    """(term, removed, elsewhere): words that leave at most ``generalise_bits``
+    of doubt about some identifier in the same document; removed is true up to
+    ``remove_bits``, elsewhere if documents without identifiers have the word.
 
+    What n different texts show counts n / (n + ``smoothing``), so copies of one
+    text prove no more than the text itself."""
+    terms = located.select("_row", F.explode("_terms").alias("term"))
+    marked = terms.groupBy("term").agg(F.count(F.lit(1)).alias("marked"))
+    found = docs.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
+    # No identifier is in more of a word's documents than all identifiers together.
+    close = kept_between_steps(found.join(marked, "term").where(F.log2(F.col("documents") / F.col("marked")) <= generalise_bits))
 
-def revealing_terms(docs: DataFrame, located: DataFrame, generalise_bits: float, remove_bits: float, least_contexts: int) -> DataFrame:
-    """(term, removed): words that leave at most ``generalise_bits`` of doubt
-    about some identifier; removed is true up to ``remove_bits``. A word must
-    occur beside the identifier in ``least_contexts`` different surroundings,
-    so copies of one text prove nothing."""
-    seen = located.select("doc_id", F.explode("_contexts").alias("_c")).select("doc_id", F.xxhash64("_c.entity").alias("entity"), F.xxhash64("_c.terms").alias("context"), F.explode("_c.terms").alias("term"))
+    # Every word here stands beside an identifier once; only what both repeat can show more.
+    entities = located.select("_row", "_text_key", F.explode("_entities").alias("entity"))
+    repeated = entities.groupBy("entity").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("entity")
+    pairs = entities.join(repeated, "entity").join(terms.join(close.where("documents > 1").select("term"), "term"), "_row")
     together = (
-        seen.groupBy("entity", "term", "context").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("contexts"))
-        .where(F.col("contexts") >= least_contexts)
+        pairs.groupBy("entity", "term", "_text_key").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("entity", "term").agg((F.sum("n") * F.count(F.lit(1)) / (F.count(F.lit(1)) + smoothing)).alias("together"))
         .groupBy("term").agg(F.max("together").alias("together"))
     )
-    together = kept_between_steps(together)
-    found = _documents_with(docs, together).groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
-    doubt = F.log2(F.col("documents") / F.least("together", "documents"))
-    return found.join(together, "term").where(doubt <= generalise_bits).select("term", (doubt <= remove_bits).alias("removed"))
+    doubt = F.log2(F.col("documents") / F.greatest("together", F.lit(1 / (1 + smoothing))))
+    return close.join(together, "term", "left").where(doubt <= generalise_bits).select("term", (doubt <= remove_bits).alias("removed"), (F.col("documents") > F.col("marked")).alias("elsewhere"))
 
 
 def _documents_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -120,7 +119,7 @@ def _documents_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return words.join(F.broadcast(terms) if count <= SENT else terms, "term")
 
 
-def find_personal_data(docs: DataFrame, generalise_bits: float = 1.0, remove_bits: float = 0.15, least_contexts: int = 3) -> DataFrame:
+def find_personal_data(docs: DataFrame, generalise_bits: float = 1.0, remove_bits: float = 0.15, smoothing: float = 0.5) -> DataFrame:
     """Spans of personal data in every row of ``docs`` (doc_id, text).
 
     Returns doc_id, text, identifiers (found by form) and spans (these and the
@@ -131,10 +130,12 @@ def find_personal_data(docs: DataFrame, generalise_bits: float = 1.0, remove_bit
     text = F.coalesce(F.col("text"), F.lit(""))
     clean = docs.select("doc_id", text.alias("text"))
     marked = clean.select("doc_id", F.xxhash64("text").alias("_text_key"), "text", identifiers(F.col("text")).alias("identifiers")).where(F.size("identifiers") > 0)
-    contexts = F.transform("identifiers", lambda s: F.struct(F.concat_ws(":", s["kind"], s["value"]).alias("entity"), _context(F.col("text"), s).alias("terms")))
-    located = kept_between_steps(marked.select("doc_id", "_text_key", "identifiers", contexts.alias("_contexts")))
-    revealing = kept_between_steps(revealing_terms(clean, located, generalise_bits, remove_bits, least_contexts))
-    hits = _documents_with(clean, revealing).groupBy("doc_id", "_text_key").agg(F.collect_set("term").alias("_terms"), F.collect_set(F.when(F.col("removed"), F.col("term"))).alias("removed"))
+    entities = F.array_distinct(F.transform("identifiers", lambda s: F.xxhash64(s["kind"], s["value"])))
+    located = kept_between_steps(marked.select(
+        F.monotonically_increasing_id().alias("_row"), "doc_id", "_text_key", "identifiers", entities.alias("_entities"), _terms(F.col("text")).alias("_terms")))
+    revealing = kept_between_steps(revealing_terms(clean, located, generalise_bits, remove_bits, smoothing))
+    beside = located.select("doc_id", "_text_key", F.explode("_terms").alias("term")).join(revealing, "term")
+    hits = beside.unionByName(_documents_with(clean, revealing.where("elsewhere"))).groupBy("doc_id", "_text_key").agg(F.collect_set("term").alias("_terms"), F.collect_set(F.when(F.col("removed"), F.col("term"))).alias("removed"))
     plain = located.select("doc_id", "_text_key", "identifiers").distinct()
     plan = plain.join(hits, ["doc_id", "_text_key"], "full").select(F.struct("doc_id", "_text_key").alias("_key"), "identifiers", "_terms", "removed")
     joined = clean.join(plan, F.struct(clean["doc_id"], F.xxhash64(clean["text"]).alias("_text_key")).eqNullSafe(F.col("_key")), "left")

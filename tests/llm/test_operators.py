@@ -67,6 +67,13 @@ def test_words_that_reveal_an_identifier_are_removed(spark):
     assert text[9].text == "[term] called" and text[10].text == rows[7][1]
 
 
+def test_a_name_seen_with_one_identifier_is_generalised(spark):
+    filler = "we write about the weather of the week " * 10
+    rows = [(1, f"{filler} call Quimby on +1 (523) 555-1055 {filler}"), *((k, filler + "call on") for k in range(10, 20))]
+    text = by_id(privacy.sanitise(privacy.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))))
+    assert text[1].text == f"{filler} call [term] on [phone] {filler}" and text[10].text == rows[1][1]
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = [(k, [float(x) for x in v]) for k, v in enumerate(rng.normal(0, 0.3, (300, 20)).round(2))]
