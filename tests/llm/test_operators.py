@@ -74,6 +74,15 @@ def test_a_name_seen_with_one_identifier_is_generalised(spark):
     assert text[1].text == f"{filler} call [term] on [phone] {filler}" and text[10].text == rows[1][1]
 
 
+def test_names_count_anywhere_in_the_document(spark):
+    filler = "we write about the weather of the week " * 10
+    rows = [(k, f"Zorblax z@mail.example.com {filler}") for k in range(3)] + [(k, f"{filler} letter {k} q@mail.example.com Quimby") for k in range(3, 7)]
+    rows += [(k, f"Wexley, {k} {filler} w@mail.example.com") for k in range(7, 11)] + [(k, filler + "letter") for k in range(20, 30)]
+    text = by_id(privacy.sanitise(privacy.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))))
+    assert not any(name in text[k].text for k in range(11) for name in ("Zorblax", "Quimby", "Wexley"))
+    assert all(filler in text[k].text for k in text)
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = [(k, [float(x) for x in v]) for k, v in enumerate(rng.normal(0, 0.3, (300, 20)).round(2))]
