@@ -6,13 +6,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertrail.llm import language_id, language_model, line_templates, mixing, packing, privacy, quality, simhash, vector_search
+from ordertrail.llm import filter_audit, language_id, language_model, line_templates, mixing, packing, privacy, quality, simhash, toxicity, vector_search
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def labels(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/labels.parquet")
+
+
 def word_tokenizer_file() -> str:
     """The word-level BPE vocabulary in the folder named by TOKENIZER_DIR."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -61,3 +65,13 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Exact best matches of every 50th embedding."""
     return vector_search.nearest_embeddings(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, by a lexicon learned from labels."""
+    return toxicity.toxic_documents(documents(spark, folder), labels(spark, folder))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document filter removes per source, in every order of all."""
+    return filter_audit.document_filter_audit(documents(spark, folder), labels(spark, folder))
