@@ -8,7 +8,6 @@ sent to the tasks, which score whole texts in numpy.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 
 from ordertrail.llm.text import id_remainder
 
-LETTER = re.compile(r"[^\W\d_]")
 UNDECIDED = "und"
 #: Characters handled at once; a longer text is read in overlapping parts.
 CHUNK = 400_000
@@ -74,7 +72,7 @@ class LanguageModel:
                 bucket, owner = _grams(chars, owners, self.order, self.log_prob.shape[1])
                 for k, row in enumerate(self.log_prob):
                     total[:, k] += np.bincount(owner, weights=row[bucket], minlength=len(texts))
-        has_letter = np.array([bool(t and self.languages and LETTER.search(t)) for t in texts], bool)
+        has_letter = np.array([bool(self.languages) and any(map(str.isalpha, t or "")) for t in texts], bool)
         if not self.languages:
             return [UNDECIDED] * len(texts), np.zeros(len(texts))
         best = total.argmax(axis=1)

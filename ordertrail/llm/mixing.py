@@ -88,6 +88,6 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 def repeat_by_mix(docs: DataFrame) -> DataFrame:
     """``docs`` as the mix takes them: each row as often as planned, with its
     columns unchanged."""
-    plan = mix_sources(sized_documents(docs)).select(F.struct("doc_id", "source").alias("_mix_key"), F.col("repeats").alias("_mix_repeats"))
-    joined = docs.join(plan, F.struct(docs["doc_id"], docs["source"]).eqNullSafe(F.col("_mix_key")) & (F.col("_mix_repeats") > 0))
-    return joined.withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), F.col("_mix_repeats")))).select(*[docs[c] for c in docs.columns])
+    plan = mix_sources(sized_documents(docs)).where("repeats > 0").select(F.struct("doc_id", "source").alias("key"), "repeats")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.struct("doc_id", "source").alias("key"))
+    return rows.join(plan, "key").select("row", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select("row.*")

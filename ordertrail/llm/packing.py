@@ -56,9 +56,10 @@ class WordTokenizer:
     @staticmethod
     def _parts(word: str) -> tuple[str, str]:
         """A word of letters without its capital, and the punctuation behind
-        it; any other word as it is."""
+        it; any other word as it is. A capital dotted I becomes a letter and a
+        mark, which belongs to what follows it."""
         letters = word.rstrip(punctuation)
-        return (letters[0].lower() + letters[1:], word[len(letters) :]) if letters.isalpha() else (word, "")
+        return (letters[0].lower() + letters[1:], word[len(letters) :]) if letters.isalpha() and "\u0130" not in letters else (word, "")
 
     def _learn(self, parts: dict[str, tuple[str, str]]) -> None:
         new = list({p for pair in parts.values() for p in pair if p not in self.known})

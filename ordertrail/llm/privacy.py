@@ -6,14 +6,20 @@ nearby word reveals. With p(e) the share of documents that hold identifier e,
 knowing that a document contains word t leaves ``-log2 p(e|t)`` bits of doubt
 about e: its information content less its pointwise mutual information with t.
 Words that leave too little doubt are generalised, and those that leave almost
-none are removed. Shares seen in few texts are smoothed: a word seen once, with
-an identifier seen once, is generalised, and removal takes more evidence.
+none are removed. Shares seen in few texts are smoothed, so removal takes more
+evidence than generalising.
+
+Any rare word of a text stands beside its identifier, though at most a few can
+be the name of its owner. So words that fit an identifier equally well share
+the evidence: ``log2`` of their number is further doubt. Names stand out from
+other rare words by a capital inside a sentence.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ordertrail.llm.text import kept_between_steps, let
 
@@ -26,15 +32,19 @@ BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 KINDS = ("email", "ip", "card", "phone", "term")
 SPAN = "array<struct<start:int,kind:int,end:int,value:string>>"
 TERM = r"[\p{L}\p{N}]+"
+#: A capitalised word that does not begin a sentence.
+NAME = r"(?<=[^.!?:\s|]\x20)\p{Lu}[\p{L}\p{N}]*"
+#: Words that a name is made of.
+NAME_WORDS = 3
 #: Matches whose places are added up together.
-GROUP = 256
+GROUP = 64
 #: Terms that are sent to all tasks at most; more are joined by a shuffle.
 SENT = 100_000
 
 
-def _located(text: Column, pattern: str | Column, kind: int) -> Column:
+def _located(text: Column, pattern: str, kind: int) -> Column:
     """Matches of a pattern, leftmost and not overlapping, with their places."""
-    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
+    pattern = F.lit(pattern)
     gaps = F.transform(F.split(text, pattern), lambda gap: F.length(gap))
 
     def add(done: Column, found: Column) -> Column:
@@ -45,18 +55,24 @@ def _located(text: Column, pattern: str | Column, kind: int) -> Column:
 
     def placed(values: Column) -> Column:
         pairs = F.arrays_zip(F.slice(gaps, 1, F.size(values)).alias("gap"), values.alias("value"))
-        return let(pairs, in_groups)
+        return let(let(pairs, in_groups), placed_groups)
 
     def in_groups(pairs: Column) -> Column:
-        # Adding to an array copies it, so spans gather in groups first.
-        groups = F.transform(F.sequence(F.lit(0), (F.size(pairs) - 1).cast("int"), F.lit(GROUP)), lambda k: F.slice(pairs, k + 1, GROUP))
+        last = (F.size(pairs) - 1).cast("int")
+        return F.transform(F.sequence(F.lit(0), last, F.lit(GROUP)), lambda k: F.transform(F.sequence(k, F.least(k + GROUP - 1, last)), lambda i: F.get(pairs, i)))
+
+    def placed_groups(groups: Column) -> Column:
+        # Adding to an array copies it, so groups are measured first and then filled one by one.
+        lengths = F.transform(groups, lambda group: F.aggregate(group, F.lit(0), lambda done, found: done + found["gap"] + F.length(found["value"])))
+        starts = F.aggregate(lengths, F.array(F.lit(0)), lambda done, length: F.concat(done, F.array(F.element_at(done, -1) + length)))
+
+        def fill(starts: Column) -> Column:
+            def spans(group: Column, k: Column) -> Column:
+                return F.aggregate(group, F.struct(F.get(starts, k).alias("at"), F.array().cast(SPAN).alias("spans")), add, lambda done: done["spans"])
 
-        def add_group(done: Column, group: Column) -> Column:
-            start = F.struct(done["at"].alias("at"), F.array().cast(SPAN).alias("spans"))
-            return let(F.aggregate(group, start, add), lambda new: F.struct(new["at"].alias("at"), F.concat(done["groups"], F.array(new["spans"])).alias("groups")))
+            return F.flatten(F.transform(groups, spans))
 
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("groups"))
-        return F.aggregate(groups, start, add_group, lambda done: F.flatten(done["groups"]))
+        return let(starts, fill)
 
     none = F.array().cast(SPAN)
     return let(F.regexp_extract_all(text, pattern, F.lit(0)), lambda values: F.when(F.size(values) == 0, none).otherwise(placed(values)))
@@ -90,8 +106,10 @@ def revealing_terms(docs: DataFrame, located: DataFrame, generalise_bits: float,
     ``remove_bits``, elsewhere if documents without identifiers have the word.
 
     What n different texts show counts n / (n + ``smoothing``), so copies of one
-    text prove no more than the text itself."""
-    terms = located.select("_row", F.explode("_terms").alias("term"))
+    text prove no more than the text itself. Words that the same number of texts
+    tie to a document's identifiers are rivals, see above."""
+    terms = located.select("_row", F.explode("_terms").alias("term"), F.col("_names"))
+    terms = terms.select("_row", "term", F.array_contains("_names", F.col("term")).alias("name"))
     marked = terms.groupBy("term").agg(F.count(F.lit(1)).alias("marked"))
     found = docs.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
     # No identifier is in more of a word's documents than all identifiers together.
@@ -101,13 +119,23 @@ def revealing_terms(docs: DataFrame, located: DataFrame, generalise_bits: float,
     entities = located.select("_row", "_text_key", F.explode("_entities").alias("entity"))
     repeated = entities.groupBy("entity").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("entity")
     pairs = entities.join(repeated, "entity").join(terms.join(close.where("documents > 1").select("term"), "term"), "_row")
+    texts = F.count(F.lit(1))
     together = (
         pairs.groupBy("entity", "term", "_text_key").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("entity", "term").agg((F.sum("n") * F.count(F.lit(1)) / (F.count(F.lit(1)) + smoothing)).alias("together"))
-        .groupBy("term").agg(F.max("together").alias("together"))
+        .groupBy("entity", "term").agg(F.struct((F.sum("n") * texts / (texts + smoothing)).alias("together"), texts.alias("texts")).alias("seen"))
+        .groupBy("term").agg(F.max("seen").alias("seen"))
     )
-    doubt = F.log2(F.col("documents") / F.greatest("together", F.lit(1 / (1 + smoothing))))
-    return close.join(together, "term", "left").where(doubt <= generalise_bits).select("term", (doubt <= remove_bits).alias("removed"), (F.col("documents") > F.col("marked")).alias("elsewhere"))
+    doubt = F.log2(F.col("documents") / F.greatest("seen.together", F.lit(1 / (1 + smoothing))))
+    known = close.join(together, "term", "left").select(
+        "term", doubt.alias("doubt"), F.coalesce("seen.texts", F.lit(1)).alias("texts"), (F.col("documents") > F.col("marked")).alias("elsewhere")).where(F.col("doubt") <= generalise_bits)
+
+    rivals = Window.partitionBy("_row", "texts")
+    # A word without a capital that was seen in one text must stand alone.
+    all_rivals = F.count(F.lit(1)).over(rivals) / F.when(F.col("texts") > 1, NAME_WORDS).otherwise(1)
+    among = F.when(F.col("name"), F.count_if("name").over(rivals) / NAME_WORDS).otherwise(all_rivals)
+    shared = terms.join(known, "term").select("term", "elsewhere", (F.col("doubt") + F.log2(F.greatest(among, F.lit(1.0)))).alias("doubt"))
+    least = shared.groupBy("term").agg(F.min("doubt").alias("doubt"), F.first("elsewhere").alias("elsewhere"))
+    return least.where(F.col("doubt") <= generalise_bits).select("term", (F.col("doubt") <= remove_bits).alias("removed"), "elsewhere")
 
 
 def _documents_with(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -125,14 +153,17 @@ def find_personal_data(docs: DataFrame, generalise_bits: float = 1.0, remove_bit
     Returns doc_id, text, identifiers (found by form) and spans (these and the
     revealing terms), both as structs (start, kind, end, value) ordered by
     place, and removed, the terms to remove rather than generalise. NULL texts
-    count as empty; repeated rows are answered each.
+    count as empty; repeated rows are answered each; an empty table gives an
+    empty result.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     clean = docs.select("doc_id", text.alias("text"))
     marked = clean.select("doc_id", F.xxhash64("text").alias("_text_key"), "text", identifiers(F.col("text")).alias("identifiers")).where(F.size("identifiers") > 0)
     entities = F.array_distinct(F.transform("identifiers", lambda s: F.xxhash64(s["kind"], s["value"])))
+    beyond = F.regexp_replace("text", "|".join(f"(?:{p})" for p in (EMAIL, IP, CARD, PHONE)), "\n")
+    names = F.transform(F.regexp_extract_all(beyond, F.lit(NAME), F.lit(0)), F.lower)
     located = kept_between_steps(marked.select(
-        F.monotonically_increasing_id().alias("_row"), "doc_id", "_text_key", "identifiers", entities.alias("_entities"), _terms(F.col("text")).alias("_terms")))
+        F.monotonically_increasing_id().alias("_row"), "doc_id", "_text_key", "identifiers", entities.alias("_entities"), _terms(beyond).alias("_terms"), F.array_distinct(names).alias("_names")))
     revealing = kept_between_steps(revealing_terms(clean, located, generalise_bits, remove_bits, smoothing))
     beside = located.select("doc_id", "_text_key", F.explode("_terms").alias("term")).join(revealing, "term")
     hits = beside.unionByName(_documents_with(clean, revealing.where("elsewhere"))).groupBy("doc_id", "_text_key").agg(F.collect_set("term").alias("_terms"), F.collect_set(F.when(F.col("removed"), F.col("term"))).alias("removed"))
@@ -140,8 +171,8 @@ def find_personal_data(docs: DataFrame, generalise_bits: float = 1.0, remove_bit
     plan = plain.join(hits, ["doc_id", "_text_key"], "full").select(F.struct("doc_id", "_text_key").alias("_key"), "identifiers", "_terms", "removed")
     joined = clean.join(plan, F.struct(clean["doc_id"], F.xxhash64(clean["text"]).alias("_text_key")).eqNullSafe(F.col("_key")), "left")
     own = F.coalesce("identifiers", F.array().cast(SPAN))
-    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("_terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    outside = F.filter(_located(F.col("text"), pattern, 4), lambda t: ~F.exists(own, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    hits = F.filter(_located(F.col("text"), TERM, 4), lambda t: F.array_contains("_terms", F.lower(t["value"])))
+    outside = F.filter(hits, lambda t: ~F.exists(own, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     spans = F.when(F.col("_terms").isNull(), own).otherwise(F.array_sort(F.concat(own, outside)))
     return joined.select("doc_id", "text", own.alias("identifiers"), spans.alias("spans"), F.coalesce("removed", F.array().cast("array<string>")).alias("removed"))
 
@@ -171,5 +202,9 @@ def personal_data_report(docs: DataFrame) -> DataFrame:
     """Per document: identifiers by kind, a digest of their spans, and all
     spans as text, ``kind:start:end`` joined by commas."""
     found = find_personal_data(docs)
-    counts = [F.size(F.filter("identifiers", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(4)]
+
+    def count_of(kind: int) -> Column:
+        return F.size(F.filter("identifiers", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
+    counts = [count_of(kind) for kind in range(4)]
     return found.select("doc_id", *counts, F.sha2(_listed(F.col("identifiers")), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))

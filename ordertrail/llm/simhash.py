@@ -135,4 +135,4 @@ def one_of_each_group(docs: DataFrame, shingle: int = 3) -> DataFrame:
     key = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
     grouped = _grouped(kept_between_steps(fingerprints(docs.select("doc_id", "text", key.alias("_key")), shingle)))
     kept = grouped.groupBy("group").agg(F.min_by("_key", F.struct(F.col("doc_id").isNull(), "_key")).alias("_key")).select("_key")
-    return docs.withColumn("_key", key).join(kept, "_key").dropDuplicates(["_key"]).select(*docs.columns)
+    return docs.select(F.struct(*docs.columns).alias("row"), key.alias("_key")).join(kept, "_key").dropDuplicates(["_key"]).select("row.*")

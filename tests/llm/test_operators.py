@@ -54,6 +54,8 @@ def test_identifiers_match_plain_patterns(docs):
             assert got[k].spans == ""
             continue
         spans = sorted((m.start(), n, m.end()) for n, (kind, p) in enumerate(patterns.items()) for m in re.finditer(p, text or "") if valid(kind, m.group()))
+        counts = Counter(n for _, n, _ in spans)
+        assert (got[k].n_email, got[k].n_ip, got[k].n_card, got[k].n_phone) == tuple(counts[n] for n in range(4))
         want = ",".join(f"{[*patterns][n]}:{a}:{b}" for a, n, b in spans)
         assert got[k].base_sha256 == hashlib.sha256(want.encode()).hexdigest()
 
@@ -74,6 +76,24 @@ def test_a_name_seen_with_one_identifier_is_generalised(spark):
     assert text[1].text == f"{filler} call [term] on [phone] {filler}" and text[10].text == rows[1][1]
 
 
+def test_each_kind_of_identifier_is_counted_alone(spark):
+    rows = [(1, "call +1 (523) 555-1055 now"), (2, "a@mail.example.com at 10.0.0.1 or b@mail.example.com"), (3, "4111 1111 1111 1111")]
+    got = by_id(privacy.personal_data_report(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for _, r in sorted(got.items())] == [(0, 0, 0, 1), (2, 1, 0, 0), (0, 0, 1, 0)]
+
+
+def test_names_are_told_from_other_rare_words(spark):
+    names = ["Quimbor", "Zelwick", "Ordalen", "Famwell", "Tibrook"]
+
+    def text(k):  # full of words that no other document has
+        words = [f"word{chr(97 + i % 26)}{k}x{i}" for i in range(300 if k else 400_000)]
+        return " ".join([*words[:150], f"we met {names[k % 5]} again, reach a{k}@mail.example.com or", *words[150:]])
+
+    rows = [(k, text(k)) for k in range(5)] + [(k, "we met again, reach or call") for k in range(5, 15)]
+    found = privacy.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "spans").collect()
+    assert {r.doc_id: [s.value for s in r.spans if s.kind == 4] for r in found} == {k: names[k : k + 1] for k in range(15)}
+
+
 def test_names_count_anywhere_in_the_document(spark):
     filler = "we write about the weather of the week " * 10
     rows = [(k, f"Zorblax z@mail.example.com {filler}") for k in range(3)] + [(k, f"{filler} letter {k} q@mail.example.com Quimby") for k in range(3, 7)]
@@ -166,6 +186,8 @@ def test_packing_is_gapless_and_exact(docs):
             end += length
         assert end <= packing.CAPACITY
     tokenizer = packing.Tokenizer.from_file(path)
+    for text in ("TARİHİ. İZMİR, Gİ! İ.", "ΟΔΟΣ. Straße, ǅ."):
+        assert packing.WordTokenizer(tokenizer.to_str()).encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
     for k, text in enumerate(TEXTS):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
         own = {r.piece: r for r in rows if r.doc_id == k}
@@ -209,6 +231,51 @@ def test_pages_that_differ_in_numbers_are_documents_of_their_own(spark):
     assert all(got[k].text == text for k, text in rows[30:])
 
 
+def test_short_lines_stay_in_a_corpus_of_any_size(spark):
+    code = "int f{0}(int v{1}) {{\n  if (v) {{\n    return v;\n  }}\n  return {1}(v);\n}}"
+    rows = [(k, code.format(k, "abcdefghij"[k % 10] * (k // 10 + 1))) for k in range(60)] + [(k, f"essay on {'abcdefghij'[k % 10] * (k // 9)}\nReferences") for k in range(60, 120)]
+    rows += [(k, f"own start {'abcdefghij'[k % 10] * (k // 12)}\n{BOILER}\nits own end") for k in range(120, 130)]
+    for more in (0, 10_000):
+        given = rows + [(k, f"x{'abcdefghij'[k % 10]}y{k}\n}}\nReferences") for k in range(1000, 1000 + more)]
+        got = by_id(line_templates.drop_recurring_lines(spark.createDataFrame(given, "doc_id long, text string")))
+        assert all(got[k].text == text for k, text in rows[:121]) and all(BOILER not in got[k].text and got[k].n_dropped == 1 for k in range(121, 130))
+
+
+def test_recurring_passages_equal_brute_force(spark):
+    rng = np.random.default_rng(8)
+    lines = [" ".join(f"{a}{b}" for a, b in zip("abcdefghijklmnopqrs"[k:] + "abc", "tuvwxyz" * 3))[: 3 * (2 + k % 6)].strip() for k in range(9)]
+    rows = [(k, "\n".join(lines[i] if i < 9 else "" for i in rng.integers(0, 10, 9))) for k in range(80)]
+
+    def passages(text):
+        own = text.split("\n")
+        for start, line in enumerate(own):
+            tokens, used = [], []
+            for k in range(start, min(start + 15, len(own))):
+                if line and own[k] and len(tokens) < 15:
+                    tokens += own[k].split()
+                    used.append((k, own[k]))
+            if len(line.split()) >= 5:  # a sentence of its own
+                yield (line,), len(line.split()), range(start, start + 1)
+            if len(tokens) >= 15:
+                yield tuple(x for _, x in used), len(tokens), range(start, used[-1][0] + 1)
+
+    found = defaultdict(set)
+    for k, text in rows:
+        for key, size, _ in passages(text):
+            found[key, size].add((k, tuple(x for x in text.split("\n") if x)))
+    want = {}
+    for k, text in rows:
+        lost = set()
+        for key, size, covered in passages(text):
+            holders = found[key, size]
+            if size * (len({c for _, c in holders}) - 1) >= 40 and k != min(holders)[0]:
+                lost |= set(covered)
+        want[k] = "\n".join(x for i, x in enumerate(text.split("\n")) if i not in lost)
+    got = by_id(line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    short = {k: r.text for k, r in got.items()}
+    assert short == want and sum(want[k] != text for k, text in rows) > 5
+
+
 def test_near_duplicates_equal_brute_force(docs):
     def slow(text):
         words = (text or "").encode().lower().split()
@@ -301,6 +368,8 @@ def test_language_of_odd_texts(docs):
     got = by_id(language_id.document_languages(docs))
     assert all(got[k].lang_pred == "und" and got[k].score == 0 for k in (0, 1, 2, 3, 16))
     assert 0 < got[14].score <= 1
+    model = language_id.LanguageModel(["en"], np.zeros((1, 8)), np.zeros(1), 3)
+    assert model.predict(["½ ②", "½ é", "中"])[0] == ["und", "en", "en"]
 
 
 def test_language_stage_judges_each_row_by_its_own_text(spark, docs):
@@ -334,7 +403,7 @@ def test_empty_tables(spark, docs):
 def test_pipeline_keeps_odd_and_extra_columns(spark, docs):
     import corpus_pipeline
 
-    given = docs.withColumnRenamed("size", "n_chars").selectExpr("*", "1 AS kept", "2 AS component_id").where("doc_id <> 5")
+    given = docs.withColumnRenamed("size", "n_chars").selectExpr("*", "1 AS kept", "2 AS component_id", "doc_id AS _key", "3 AS _mix_key", "4 AS _mix_copy", "5 AS row", "6 AS _dropped").where("doc_id <> 5")
     out = given
     for _, stage in corpus_pipeline.STAGES[:-1]:
         out = stage(spark, out, "")
