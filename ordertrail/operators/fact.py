@@ -3,14 +3,15 @@
 Plan, and why it is shaped this way at scale:
 
 1. ``order_seller_bridge`` rolls item lines up to (order, seller) *before*
-   any join. It is a partial aggregate (map-side combine), so a seller with a
-   tenth of all lines is reduced inside each map task first. It keeps the
-   product of the lowest-numbered line, so the product lookup then touches one
-   row per (order, seller) instead of one per line.
-2. Products get their English category from the translation table, which is
-   fixed in size (tens of rows); Spark broadcasts it on its own size estimate.
-3. The order timeline, which already has the destination state, joins the
+   any join. The lines are shuffled once, by order: an order has few lines, so
+   combining them before the shuffle would save next to nothing, and the roll-up
+   stays where the next join needs it. It keeps the product of the
+   lowest-numbered line, so the product lookup touches one row per (order,
+   seller) instead of one per line.
+2. The order timeline, which already has the destination state, joins the
    bridge on order_id. Customers join before this seller fan-out.
+3. Products get their English category from the translation table, which is
+   fixed in size (tens of rows); Spark broadcasts it on its own size estimate.
 4. The seller's state comes from the newest sellers row through a salted join
    (``skew_safe_left_join``), because a few sellers hold a large share of rows.
 """
@@ -22,12 +23,7 @@ from pyspark.sql import functions as F
 
 from ordertrail import schemas
 from ordertrail.operators.joins import skew_safe_left_join
-from ordertrail.operators.timeline import (
-    ORDER_TIMELINE_CTES,
-    UNKNOWN,
-    latest_by_key,
-    order_timeline,
-)
+from ordertrail.operators.timeline import ORDER_TIMELINE_CTES, UNKNOWN, latest_by_key
 
 UNKNOWN_SELLER = "UNKNOWN_SELLER"
 SELLER_SALT_BUCKETS = 16
@@ -40,7 +36,7 @@ def order_seller_bridge(items: DataFrame) -> DataFrame:
     (repeated lines too), NULL when all are NULL. ``first_product_id`` is the
     product on the lowest order_item_id line; repeated lines are identical, so
     ties do not matter."""
-    return items.groupBy("order_id", "seller_id").agg(
+    return items.repartition("order_id").groupBy("order_id", "seller_id").agg(
         F.sum("freight_value").cast(schemas.MONEY).alias("freight_value"),
         F.min_by("product_id", "order_item_id").alias("first_product_id"),
     )
@@ -65,6 +61,12 @@ def with_primary_category(bridge: DataFrame, products: DataFrame, translation: D
     return skew_safe_left_join(bridge, cats, "first_product_id", F.col("order_id")).drop("first_product_id")
 
 
+def _with_items(orders: DataFrame, items: DataFrame, products: DataFrame | None, translation: DataFrame | None) -> DataFrame:
+    """One row per order and seller; with products also the primary category."""
+    per_seller = orders.join(order_seller_bridge(items), "order_id", "left")
+    return per_seller.drop("first_product_id") if products is None else with_primary_category(per_seller, products, translation)
+
+
 def fact_core(spans: DataFrame, items: DataFrame, products: DataFrame | None = None, translation: DataFrame | None = None) -> DataFrame:
     """The fact's rows without its state lookups: timeline columns (with or
     without the destination state), the seller (NULL filled with
@@ -72,9 +74,7 @@ def fact_core(spans: DataFrame, items: DataFrame, products: DataFrame | None = N
     are given, the primary category. Every lookup of the full fact is a left
     join on a unique key, so the rows here are exactly the fact's rows.
     Reports that need no state or route use this and skip those shuffles."""
-    bridge = order_seller_bridge(items)
-    bridge = with_primary_category(bridge, products, translation) if products is not None else bridge.drop("first_product_id")
-    return spans.join(bridge, "order_id", "left").withColumn("seller_id", F.coalesce("seller_id", F.lit(UNKNOWN_SELLER)))
+    return _with_items(spans, items, products, translation).withColumn("seller_id", F.coalesce("seller_id", F.lit(UNKNOWN_SELLER)))
 
 
 def fact_from_timeline(timeline: DataFrame, items: DataFrame, products: DataFrame | None, translation: DataFrame | None, sellers: DataFrame) -> DataFrame:
@@ -82,9 +82,7 @@ def fact_from_timeline(timeline: DataFrame, items: DataFrame, products: DataFram
     delivery fact with the columns of ``schemas.FACT_COLUMNS``. Without
     products and translation the category lookup is skipped and the result
     has every fact column but ``primary_category`` (for the delay model)."""
-    bridge = order_seller_bridge(items)
-    bridge = with_primary_category(bridge, products, translation) if products is not None else bridge.drop("first_product_id")
-    return finish_fact(timeline.join(bridge, "order_id", "left"), seller_states(sellers))
+    return finish_fact(_with_items(timeline, items, products, translation), seller_states(sellers))
 
 
 def finish_fact(per_seller: DataFrame, states: DataFrame) -> DataFrame:
@@ -109,18 +107,6 @@ def finish_fact(per_seller: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
-def fact_deliveries(tables: dict[str, DataFrame], quarantine: bool = False) -> DataFrame:
-    """Typed raw tables -> delivery fact. With ``quarantine`` on, orders
-    delivered before their purchase are left out (see ``quality.quarantine``)."""
-    orders = tables["shop_orders"]
-    if quarantine:
-        from ordertrail.operators.quality import quarantine_split
-
-        orders = quarantine_split(orders)[0]
-    timeline = order_timeline(orders, tables["customers"])
-    return fact_from_timeline(timeline, tables["order_items"], tables["products"], tables["category_translation"], tables["sellers"])
-
-
 # DuckDB twin: the fact as CTEs over the raw-table views.
 FACT_CTES = ORDER_TIMELINE_CTES + """,
 bridge AS (

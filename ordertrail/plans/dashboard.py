@@ -33,9 +33,10 @@ FACT_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 def stored_fact(spark: SparkSession, root: str, months: tuple[int, int] | None = None) -> DataFrame:
     """The current stored fact, optionally limited to purchase months
     ``first..last`` (YYYYMM, inclusive) by partition pruning."""
-    fact = warehouse.table(spark, root, warehouse.FACT).read()
-    if fact is None:
-        raise ValueError(f"no stored fact under {root}")
+    return in_months(warehouse.Snapshot(spark, root).fact(), months)
+
+
+def in_months(fact: DataFrame, months: tuple[int, int] | None) -> DataFrame:
     if months is not None:
         fact = fact.where(F.col("purchase_month").between(months[0], months[1]))
     return fact
@@ -46,8 +47,8 @@ def stored_report(spark: SparkSession, root: str, name: str, months: tuple[int,
 
 
 def stored_seller_bottlenecks(spark: SparkSession, root: str, k: int = 100, months: tuple[int, int] | None = None) -> DataFrame:
-    sellers = warehouse.table(spark, root, "dim_sellers").read()
-    return reports.seller_bottlenecks(stored_fact(spark, root, months), sellers, k=k)
+    stored = warehouse.Snapshot(spark, root)
+    return reports.seller_bottlenecks(in_months(stored.fact(), months), stored.read("dim_sellers"), k=k)
 
 
 ORDER_COLUMNS = ["order_id", "order_status", "customer_state", "purchase_month", "purchase_hour", "is_delayed", "lead_time_days", "seller_processing_days", "carrier_transit_days", "sla_breach_days"]
@@ -57,11 +58,11 @@ def dashboard_reports(spark: SparkSession, root: str) -> DataFrame:
     """All reports of the operations dashboard in long form (report, item,
     measure, value), computed from the stored tables alone.
 
-    Each table's current version is looked up once, so a refresh that publishes
-    meanwhile changes nothing. Orders with several sellers are first reduced to
-    one row, which is stored once for all reports that count orders."""
-    fact = stored_fact(spark, root)
-    sellers, reviews = (warehouse.table(spark, root, name).read() for name in ("dim_sellers", "dim_reviews"))
+    All tables are read in one state, so a refresh that publishes meanwhile
+    changes nothing. Orders with several sellers are first reduced to one row,
+    which is stored once for all reports that count orders."""
+    stored = warehouse.Snapshot(spark, root)
+    fact, sellers, reviews = stored.fact(), stored.read("dim_sellers"), stored.read("dim_reviews")
     shared_dir(spark)
     orders = fact.select(*ORDER_COLUMNS).dropDuplicates(["order_id"]).checkpoint()
     results = {

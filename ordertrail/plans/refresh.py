@@ -6,16 +6,15 @@ Order of work and why:
 1. The quality gate runs first and stops the run before any write when an
    order id repeats; deliveries before purchase only warn.
 2. Each dimension is merged (newest load wins) with its stored version and
-   written as a new version, then switched to. A rerun with the same input
-   merges to the same rows, so a refresh that stopped midway is simply run
-   again.
+   written as a new version. A rerun with the same input merges to the same
+   rows, so a refresh that stopped midway is simply run again.
 3. The fact is built once and written to the shared checkpoint folder, so
    the forest's passes and the scoring pass reuse it and a lost executor
    recomputes from there, not from the raw joins.
-4. The scored fact is written as a new, unpublished version; its freight is
-   checked against the item lines from what was actually written, and only
-   then is the version published. A full refresh replaces the fact; it never
-   appends a second copy.
+4. The scored fact is written as a new, unpublished version, and its freight
+   is checked against the item lines from what was actually written. A full
+   refresh replaces the fact; it never appends a second copy.
+5. One published state then switches readers to all new tables at once.
 """
 
 from __future__ import annotations
@@ -35,6 +34,7 @@ from ordertrail.operators.timeline import UNKNOWN, UNKNOWN_CUSTOMER, order_timel
 from ordertrail.session import shared_dir
 from ordertrail.sources import warehouse
 from ordertrail.sources.raw import load_raw_tables, parse_report, type_table
+from ordertrail.sources.versioned import State
 
 log = logging.getLogger(__name__)
 
@@ -47,13 +47,23 @@ _DIM_BUILDERS = {
 }
 
 
-def load_dimension(spark: SparkSession, root: str, name: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """Merge the new rows into the stored dimension and publish a new version."""
+def write_dimension(spark: SparkSession, root: str, name: str, tables: dict[str, DataFrame], seen: State) -> str:
+    """Merge the new rows into the dimension as stored in a state, and write
+    the result as a version that is not yet visible. Returns its folder."""
     source, build, columns = _DIM_BUILDERS[name]
     store = warehouse.table(spark, root, name)
-    current = store.read()
+    current = store.read(seen)
     merged = build(tables[source], None if current is None else current.select(*columns))
-    return spark.read.parquet(store.commit(merged)).select(*columns)
+    return store.write_version(merged, seen=seen)[1]
+
+
+def load_dimension(spark: SparkSession, root: str, name: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Merge the new rows into the stored dimension and publish a new version."""
+    states = warehouse.state_log(spark, root)
+    seen = states.latest()
+    path = write_dimension(spark, root, name, tables, seen)
+    states.publish({name: [path]}, seen)
+    return spark.read.parquet(path).select(*_DIM_BUILDERS[name][2])
 
 
 def build_fact(tables: dict[str, DataFrame], quarantine: bool = False) -> DataFrame:
@@ -62,39 +72,46 @@ def build_fact(tables: dict[str, DataFrame], quarantine: bool = False) -> DataFr
     return fact_from_timeline(timeline, tables["order_items"], tables["products"], tables["category_translation"], tables["sellers"])
 
 
-def refresh(
-    spark: SparkSession,
-    tables: dict[str, DataFrame],
-    root: str,
-    score: bool = True,
-    stages: tuple[str, ...] = ALL_STAGES,
-    quarantine: bool = False,
-) -> DataFrame | None:
-    """Run the refresh over typed raw tables into the warehouse at ``root``.
-    With ``quarantine`` on, orders delivered before their purchase are stored
-    with their reason in ``quarantine_orders`` and kept out of the fact.
-    Returns the stored fact (None when the fact stage did not run and none
-    was stored before)."""
+def write_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str, seen: State, score: bool = True,
+                 stages: tuple[str, ...] = ALL_STAGES, quarantine: bool = False) -> dict[str, list[str]]:
+    """All of a refresh but its last step: check the input and write new
+    versions, which no reader sees yet. Returns their folders by table."""
     enforce_gate(tables["shop_orders"])
+    written = {}
     if quarantine:
         rejected = quarantine_split(tables["shop_orders"])[1]
-        warehouse.table(spark, root, QUARANTINE).commit(rejected)
+        written[QUARANTINE] = [warehouse.table(spark, root, QUARANTINE).write_version(rejected, seen=seen)[1]]
     if "dimensions" in stages:
-        for name in _DIM_BUILDERS:
-            load_dimension(spark, root, name, tables)
-    fact_store = warehouse.table(spark, root, warehouse.FACT)
+        written |= {name: [write_dimension(spark, root, name, tables, seen)] for name in _DIM_BUILDERS}
     if "fact" in stages:
         shared_dir(spark)
         fact = build_fact(tables, quarantine).checkpoint(eager=True)
         columns = schemas.FACT_COLUMNS
         if score:
-            fact = fit_delay_model(fact).score(fact)
+            model = fit_delay_model(fact)
             columns = columns + ["predicted_delay_probability"]
-        seq, path = fact_store.write_version(warehouse.fact_layout(fact.select(*columns)), partition_by=["purchase_month"])
-        written = spark.read.parquet(path)
-        enforce_freight(freight_total_check(written, tables["order_items"], written))
-        fact_store.publish(seq, path)
-    stored = fact_store.read()
+            # Scoring keeps the order of rows, so it comes after the sort, whose range sampling would score them twice.
+            fact = model.score(warehouse.fact_layout(fact))
+        else:
+            fact = warehouse.fact_layout(fact)
+        _, path = warehouse.table(spark, root, warehouse.FACT).write_version(fact.select(*columns), partition_by=["purchase_month"], seen=seen)
+        stored = spark.read.parquet(path)
+        enforce_freight(freight_total_check(stored, tables["order_items"], stored))
+        written[warehouse.FACT] = [path]
+    return written
+
+
+def refresh(spark: SparkSession, tables: dict[str, DataFrame], root: str, score: bool = True,
+            stages: tuple[str, ...] = ALL_STAGES, quarantine: bool = False) -> DataFrame | None:
+    """Run the refresh over typed raw tables into the warehouse at ``root``.
+    With ``quarantine`` on, orders delivered before their purchase are stored
+    with their reason in ``quarantine_orders`` and kept out of the fact. All
+    tables become visible together. Returns the stored fact (None when the
+    fact stage did not run and none was stored before)."""
+    states = warehouse.state_log(spark, root)
+    seen = states.latest()
+    state = states.publish(write_tables(spark, tables, root, seen, score, stages, quarantine), seen)
+    stored = warehouse.Snapshot(spark, root, state).read(warehouse.FACT)
     if stored is None:
         return None
     columns = schemas.FACT_COLUMNS + (["predicted_delay_probability"] if "predicted_delay_probability" in stored.columns else [])
@@ -119,32 +136,42 @@ def refresh_changed(spark: SparkSession, tables: dict[str, DataFrame], root: str
     ``tables`` holds changed orders with all their item lines, changed
     customers and sellers, and the whole product and translation tables. An
     order that arrives again replaces all its stored rows. A state that a new
-    load corrects also changes the rows of older orders. Only months with such
-    rows are written again, and all of them become visible at once. Repeating
-    a run, also one that stopped midway, changes nothing more.
+    load corrects also changes the rows of older orders. The ids and states of
+    stored rows tell which months hold such rows; only these months are read in
+    full and written again. They and the dimensions become visible at once.
+    Repeating a run, also one that stopped midway, changes nothing more.
     """
     enforce_gate(tables["shop_orders"])
     shared_dir(spark)
-    customers, sellers = (load_dimension(spark, root, name, tables) for name in ("dim_customers", "dim_sellers"))
+    states = warehouse.state_log(spark, root)
+    seen = states.latest()
+    written = {name: [write_dimension(spark, root, name, tables, seen)] for name in ("dim_customers", "dim_sellers")}
+    customers, sellers = (spark.read.parquet(*folders) for folders in written.values())
     new = build_fact(dict(tables, customers=customers, sellers=sellers)).select(*schemas.FACT_COLUMNS).checkpoint()
     enforce_freight(freight_total_check(new, tables["order_items"], new))
     store = warehouse.table(spark, root, warehouse.FACT)
-    stored = store.read()
+    stored = store.read(seen)
     if stored is None:
-        store.commit(warehouse.fact_layout(new), partition_by=["purchase_month"])
-        return store.read()
+        written[warehouse.FACT] = [store.write_version(warehouse.fact_layout(new), partition_by=["purchase_month"], seen=seen)[1]]
+        return store.read(states.publish(written, seen))
 
     replaced = tables["shop_orders"].select("order_id")
-    older = stored.join(replaced, "order_id", "left_anti").withColumn("_route", F.col("route"))
-    older = _restated(older, tables["customers"], customers, "customer", UNKNOWN_CUSTOMER)
-    older = _restated(older, tables["sellers"], sellers, "seller", UNKNOWN_SELLER)
-    older = older.withColumn("route", F.concat_ws(" -> ", "seller_state", "customer_state"))
-    touched = older.where("route <> _route").select("purchase_month").union(new.select("purchase_month"))
-    touched = touched.union(stored.join(replaced, "order_id", "left_semi").select("purchase_month"))
+
+    def restated(rows: DataFrame) -> DataFrame:
+        rows = _restated(rows, tables["customers"], customers, "customer", UNKNOWN_CUSTOMER)
+        rows = _restated(rows, tables["sellers"], sellers, "seller", UNKNOWN_SELLER)
+        return rows.withColumn("route", F.concat_ws(" -> ", "seller_state", "customer_state"))
+
+    # First only the columns that can tell: rows of orders, customers and sellers that arrived.
+    keys = stored.select("order_id", "customer_id", "seller_id", "customer_state", "seller_state", "purchase_month", F.col("route").alias("_route"))
+    moved = [keys.join(tables[t].select(key).distinct(), key, "left_semi") for t, key in (("customers", "customer_id"), ("sellers", "seller_id"))]
+    touched = restated(moved[0].union(moved[1])).where("route <> _route").select("purchase_month").union(new.select("purchase_month"))
+    touched = touched.union(keys.join(replaced, "order_id", "left_semi").select("purchase_month"))
     months = [r[0] for r in touched.distinct().collect()]
     if months:
-        warehouse.overwrite_months(spark, root, older.drop("_route").unionByName(new, allowMissingColumns=True), months)
-    return store.read()
+        older = restated(stored.where(F.col("purchase_month").isin(months)).join(replaced, "order_id", "left_anti"))
+        written[warehouse.FACT] = warehouse.write_months(store, seen, older.unionByName(new, allowMissingColumns=True), months)
+    return store.read(states.publish(written, seen))
 
 
 def refresh_from_csv(spark: SparkSession, folder: str, root: str, **options) -> DataFrame | None:

@@ -21,6 +21,7 @@ log = logging.getLogger(__name__)
 # shuffle partitions that AQE coalesces to ~256 MB, skew splitting, larger
 # file splits, and the RocksDB state store so stream state (one row per key
 # for the dimension and dedup streams) lives on local disk, not the JVM heap.
+# Spark removes a job's checkpoints itself once nothing refers to them.
 CLUSTER_SETTINGS = {
     "spark.sql.shuffle.partitions": "20000",
     "spark.sql.adaptive.enabled": "true",
@@ -29,6 +30,7 @@ CLUSTER_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
 }
 

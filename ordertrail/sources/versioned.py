@@ -1,99 +1,136 @@
-"""Warehouse tables stored as immutable versions plus a commit log.
+"""Stored tables as immutable versions, and a log of states that names them.
 
-Each write goes to a fresh directory ``<root>/data/table_version=v<seq>-<id>``;
-only after it has fully committed is a one-line record ``<root>/_commits/<seq>-<id>``
-written that names it. A record may name several folders, so a version can take
-over unchanged partitions of earlier ones without copying them. Readers take the highest committed record, so they see either
-the previous complete version or the new one, never a half-written table, and
-a job never overwrites the files it reads. A stopped job leaves only an
-unreferenced directory; rerunning it writes a new version.
+Each write goes to a fresh folder ``<table>/data/table_version=v<seq>-<id>``.
+Nothing shows until a state is published: a one-line record under
+``<log>/_commits`` that names the folders of every table at once. Readers take
+the newest state, so all tables they read belong together, also while a job is
+writing. A state may take over unchanged partitions of earlier ones without
+copying them, and files never change once written. A stopped job leaves only
+folders that no state names; running it again writes new ones.
 
 Everything goes through Spark's own readers and writers, so the root may be
-any file system the cluster shares (HDFS, object store, NFS). Old versions
-are kept; retention is left to the operator.
+any file system the cluster shares (HDFS, object store, NFS).
 """
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-_COMMIT_SCHEMA = "seq long, paths array<string>"
+_RECORD = "seq long, run long, id string, tables map<string, array<string>>, progress map<string, long>"
 VERSION = "table_version"
 
+#: Table folders that this process has written, the only ones it may delete.
+written_here: set[str] = set()
 
-class VersionedTable:
+
+@dataclass(frozen=True)
+class State:
+    """Folders of every table at one time, and the last batch of every stream
+    that its tables hold. States of one run hold the same rows."""
+
+    seq: int = -1
+    run: int = 0
+    tables: dict[str, list[str]] = field(default_factory=dict)
+    progress: dict[str, int] = field(default_factory=dict)
+
+
+class StateLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._seen: tuple[int, list[str]] | None = None
 
-    def _commits(self) -> DataFrame | None:
+    def newest(self, runs: int) -> list[State]:
+        """The last state of each of the newest runs, newest first."""
         try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits/*")
+            records = self.spark.read.schema(_RECORD).json(f"{self.root}/_commits/*")
         except AnalysisException:
-            return None
+            return []
+        last = records.where("seq IS NOT NULL").groupBy("run").agg(F.max_by(F.struct("seq", "tables", "progress"), F.struct("seq", "id")).alias("state"))
+        rows = last.select("run", "state.*").orderBy(F.desc("seq")).limit(runs).collect()
+        return [State(r["seq"], r["run"], r["tables"] or {}, r["progress"] or {}) for r in rows]
+
+    def latest(self) -> State:
+        return next(iter(self.newest(1)), State())
+
+    def publish(self, changes: dict[str, list[str]], seen: State, progress: dict[str, int] | None = None, same_rows: bool = False) -> State:
+        """Make new folders of some tables current, all at once. Other tables
+        stay as they are; ``same_rows`` says that the changed ones hold the same
+        rows in other files, which is no run of its own. ``seen`` is the state that the changes build on: if
+        another writer has since published one of these tables, this fails
+        instead of undoing its work. Every attempt has a record folder of its
+        own, so one that stopped here does not block the next."""
+        now = self.latest()
+        lost = [name for name in changes if now.tables.get(name) != seen.tables.get(name)]
+        if lost:
+            raise RuntimeError(f"{', '.join(lost)} under {self.root}: published by another writer meanwhile")
+        state = State(now.seq + 1, now.run + (not same_rows), {**now.tables, **changes}, {**now.progress, **(progress or {})})
+        name = uuid.uuid4().hex[:12]
+        record = self.spark.createDataFrame([(state.seq, state.run, name, state.tables, state.progress)], _RECORD).coalesce(1)
+        record.write.mode("errorifexists").json(f"{self.root}/_commits/{state.seq:012d}-{name}")
+        return state
+
+
+class VersionedTable:
+    """One table of a log. Without a log it has one of its own."""
+
+    def __init__(self, spark: SparkSession, root: str, log: StateLog | None = None, name: str = "table"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.name = name
+        self.log = log or StateLog(spark, self.root)
+
+    def folders(self, state: State | None = None) -> list[str] | None:
+        """The table's folders in a state (default: the newest), or None if it
+        was never stored."""
+        return (state or self.log.latest()).tables.get(self.name)
 
     def current(self) -> tuple[int, list[str]] | None:
-        """(sequence number, data folders) of the newest committed version."""
-        commits = self._commits()
-        if commits is None:
-            return None
-        row = commits.agg(F.max(F.struct("seq", "paths")).alias("c")).first()
-        if row is None or row["c"] is None:
-            return None
-        self._seen = (row["c"]["seq"], row["c"]["paths"])
-        return self._seen
-
-    def read(self) -> DataFrame | None:
-        """The current version, or None when nothing was ever committed."""
-        stored = self._read_folders()
+        """(sequence number, data folders) of the newest state with this table."""
+        state = self.log.latest()
+        return (state.seq, state.tables[self.name]) if self.name in state.tables else None
+
+    def read(self, state: State | None = None) -> DataFrame | None:
+        """The table in a state (default: the newest), or None when it was
+        never stored."""
+        stored = self.read_folders(state)
         return None if stored is None else stored.drop(VERSION)
 
-    def _read_folders(self) -> DataFrame | None:
-        cur = self.current()
-        return None if cur is None else self.spark.read.option("basePath", f"{self.root}/data").parquet(*cur[1])
+    def read_folders(self, state: State | None = None) -> DataFrame | None:
+        """Like ``read``, with the version folder of every row as a column."""
+        folders = self.folders(state)
+        return None if folders is None else self.spark.read.option("basePath", f"{self.root}/data").parquet(*folders)
 
-    def partition_folders(self, column: str) -> dict[int | str, list[str]]:
-        """Folders of the current version by value of its partition column."""
-        stored = self._read_folders()
+    def partition_folders(self, column: str, state: State | None = None) -> dict[int | str, list[str]]:
+        """Folders of the table by value of its partition column."""
+        stored = self.read_folders(state)
         found = [] if stored is None or column not in stored.columns else stored.select(VERSION, column).distinct().collect()
         folders: dict[int | str, list[str]] = {}
         for version, value in found:
             folders.setdefault(value, []).append(f"{self.root}/data/{VERSION}={version}/{column}={value}")
         return folders
 
-    def write_version(self, df: DataFrame, partition_by: list[str] | None = None) -> tuple[int, str]:
-        """Write ``df`` as a new, not yet visible version; returns (seq, path).
-        The sequence number follows the version this object last saw; if
-        another writer has published since, ``publish`` fails instead of
-        overwriting its record."""
-        cur = self._seen or self.current()
-        seq = 0 if cur is None else cur[0] + 1
-        path = f"{self.root}/data/{VERSION}=v{seq:012d}-{uuid.uuid4().hex[:12]}"
+    def write_version(self, df: DataFrame, partition_by: list[str] | None = None, seen: State | None = None) -> tuple[State, str]:
+        """Write ``df`` as a new, not yet visible version; returns the state
+        that it builds on (default: the newest) and its folder."""
+        seen = seen or self.log.latest()
+        path = f"{self.root}/data/{VERSION}=v{seen.seq + 1:012d}-{uuid.uuid4().hex[:12]}"
+        written_here.add(path)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return seq, path
-
-    def publish(self, seq: int, *paths: str) -> None:
-        """Make a written version, held in one or more folders, current. Every attempt has a record folder of
-        its own, so one that stopped here does not block the next. A version
-        that another writer published meanwhile is not replaced."""
-        before = self._seen
-        newest = self.current()
-        if newest is not None and newest[0] >= seq:
-            self._seen = before
-            raise RuntimeError(f"version {seq} of {self.root} was published by another writer")
-        record = self.spark.createDataFrame([(seq, [*paths])], _COMMIT_SCHEMA).coalesce(1)
-        record.write.mode("errorifexists").json(f"{self.root}/_commits/{seq:012d}-{uuid.uuid4().hex[:12]}")
-        self._seen = (seq, [*paths])
+        return seen, path
+
+    def publish(self, seen: State, *paths: str) -> State:
+        """Make a written version, held in one or more folders, current."""
+        return self.log.publish({self.name: [*paths]}, seen)
 
     def commit(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        seq, path = self.write_version(df, partition_by)
-        self.publish(seq, path)
+        seen, path = self.write_version(df, partition_by)
+        self.publish(seen, path)
         return path

@@ -1,5 +1,5 @@
 """The stored warehouse: the fact partitioned by purchase month, and three
-dimensions, each a ``VersionedTable`` under one root folder.
+dimensions under one root folder, published together as one state.
 
 Fact layout: rows are range-partitioned on (purchase_month, customer_state,
 seller_state, purchase time, order, seller) and sorted within each task, then
@@ -11,34 +11,57 @@ and time filters. Month filters prune whole directories.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrail.sources.versioned import VersionedTable
+from ordertrail.sources.versioned import VERSION, State, StateLog, VersionedTable, written_here
+
+log = logging.getLogger(__name__)
 
 FACT = "fact_deliveries"
 DIMENSIONS = ("dim_customers", "dim_sellers", "dim_reviews")
 FACT_SORT_KEY = ["purchase_month", "customer_state", "seller_state", "order_purchase_timestamp", "order_id", "seller_id"]
+#: Size that merged files have at most.
+FILE_BYTES = 256 << 20
+
+
+def state_log(spark: SparkSession, root: str) -> StateLog:
+    return StateLog(spark, root)
 
 
 def table(spark: SparkSession, root: str, name: str) -> VersionedTable:
-    return VersionedTable(spark, f"{root.rstrip('/')}/{name}")
+    return VersionedTable(spark, f"{root.rstrip('/')}/{name}", state_log(spark, root), name)
 
 
 def fact_layout(fact: DataFrame) -> DataFrame:
     return fact.repartitionByRange(*FACT_SORT_KEY).sortWithinPartitions(*FACT_SORT_KEY)
 
 
-def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame | None:
-    df = table(spark, root, name).read()
-    return None if df is None or columns is None else df.select(*columns)
+class Snapshot:
+    """All stored tables as of one state (default: the newest). A refresh that
+    publishes meanwhile changes nothing here."""
+
+    def __init__(self, spark: SparkSession, root: str, state: State | None = None):
+        self.spark, self.root = spark, root
+        self.state = state or state_log(spark, root).latest()
+
+    def read(self, name: str) -> DataFrame | None:
+        return table(self.spark, self.root, name).read(self.state)
+
+    def fact(self) -> DataFrame:
+        fact = self.read(FACT)
+        if fact is None:
+            raise ValueError(f"no stored fact under {self.root}")
+        return fact
 
 
 def register_views(spark: SparkSession, root: str) -> list[str]:
-    """Temp views over the current version of each stored table."""
-    names = []
+    """Temp views over the stored tables, all of one state."""
+    snapshot, names = Snapshot(spark, root), []
     for name in (FACT, *DIMENSIONS):
-        df = table(spark, root, name).read()
+        df = snapshot.read(name)
         if df is not None:
             df.createOrReplaceTempView(name)
             names.append(name)
@@ -51,22 +74,107 @@ def warehouse_sql(spark: SparkSession, root: str, sql: str) -> DataFrame:
     return spark.sql(sql)
 
 
+def write_months(store: VersionedTable, seen: State, rebuilt: DataFrame, months: list[int]) -> list[str]:
+    """Write ``rebuilt``'s rows of some months as new folders, not yet visible.
+    Returns the folders of the whole fact with these months replaced: every
+    other month goes on using its own files."""
+    stored = store.read(seen)
+    kept = [f for month, folders in store.partition_folders("purchase_month", seen).items() if month not in months for f in folders]
+    rows = stored.limit(0).unionByName(rebuilt.where(F.col("purchase_month").isin(months)), allowMissingColumns=True).select(*stored.columns)
+    _, path = store.write_version(fact_layout(rows), partition_by=["purchase_month"], seen=seen)
+    if not store.spark.read.schema(rows.schema).parquet(path).isEmpty():
+        kept.append(path)
+    elif not kept:  # a file without rows keeps the table's columns
+        kept.append(store.write_version(rows.limit(0), seen=seen)[1])
+    return kept
+
+
 def overwrite_months(spark: SparkSession, root: str, rebuilt: DataFrame, months: list[int]) -> None:
     """Replace the stored fact's partitions for ``months`` with ``rebuilt``'s
-    rows of those months. The new version goes on using every other month's
-    files as they are, and readers see all new months at once or none. Months
+    rows of those months. Readers see all new months at once or none. Months
     in the list without rebuilt rows end empty; columns that only the stored
     fact has are NULL in the new rows."""
     store = table(spark, root, FACT)
-    stored = store.read()
-    if stored is None:
+    seen = store.log.latest()
+    if store.folders(seen) is None:
         raise ValueError(f"no stored fact under {root}")
-    kept = [f for month, folders in store.partition_folders("purchase_month").items() if month not in months for f in folders]
-    rows = stored.limit(0).unionByName(rebuilt.where(F.col("purchase_month").isin(months)), allowMissingColumns=True).select(*stored.columns)
-    seq, path = store.write_version(fact_layout(rows), partition_by=["purchase_month"])
-    if not spark.read.schema(rows.schema).parquet(path).isEmpty():
-        kept.append(path)
-    elif not kept:  # a file without rows keeps the table's columns
-        seq, path = store.write_version(rows.limit(0))
-        kept.append(path)
-    store.publish(seq, *kept)
+    store.publish(seen, *write_months(store, seen, rebuilt, months))
+
+
+def append_batch(spark: SparkSession, root: str, rows: DataFrame, stream: str, batch: int) -> None:
+    """Add a stream's batch of fact rows to the stored fact. The state that
+    shows the rows also notes the batch, so a repeated batch is left out."""
+    store = table(spark, root, FACT)
+    seen = store.log.latest()
+    if seen.progress.get(stream, -1) >= batch:
+        return
+    stored = store.read(seen)
+    if stored is not None:
+        rows = stored.limit(0).unionByName(rows, allowMissingColumns=True)
+    _, path = store.write_version(rows, partition_by=["purchase_month"], seen=seen)
+    added = [] if spark.read.schema(rows.schema).parquet(path).isEmpty() else [path]
+    changes = {FACT: [*(store.folders(seen) or []), *added]} if added else {}
+    store.log.publish(changes, seen, {stream: batch})
+
+
+def _split_up(store: VersionedTable, seen: State, by: str | None = None) -> dict[int | None, int]:
+    """How many files each value of ``by`` needs, for values that have more."""
+    stored = store.read_folders(seen)
+    if stored is None:
+        return {}
+    value = F.col(by) if by else F.lit(None).cast("int")
+    files = stored.select(value.alias("value"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")).distinct()
+    needed = F.ceil(F.sum("size") / FILE_BYTES).cast("int").alias("needed")
+    return {r["value"]: r["needed"] for r in files.groupBy("value").agg(needed, F.count(F.lit(1)).alias("n")).where("n > needed").collect()}
+
+
+def merge_small_files(spark: SparkSession, root: str) -> State:
+    """Write months and dimensions that lie in more files than their size asks
+    for again, and publish all of them at once. Their rows stay the same."""
+    states = state_log(spark, root)
+    seen, changes = states.latest(), {}
+    for name in DIMENSIONS:
+        store = table(spark, root, name)
+        for needed in _split_up(store, seen).values():
+            changes[name] = [store.write_version(store.read(seen).repartition(needed), seen=seen)[1]]
+    fact = table(spark, root, FACT)
+    months = _split_up(fact, seen, "purchase_month")
+    if months:
+        kept = [f for month, folders in fact.partition_folders("purchase_month", seen).items() if month not in months for f in folders]
+        needed = F.coalesce(*[F.when(F.col("purchase_month") == m, n) for m, n in months.items()])
+        part = F.pmod(F.xxhash64("order_id"), needed)
+        merged = fact.read(seen).where(F.col("purchase_month").isin([*months])).repartition("purchase_month", part).sortWithinPartitions(*FACT_SORT_KEY)
+        changes[FACT] = [*kept, fact.write_version(merged, partition_by=["purchase_month"], seen=seen)[1]]
+    return states.publish(changes, seen, same_rows=True) if changes else seen
+
+
+def clean_up(spark: SparkSession, root: str, runs: int = 2) -> tuple[list[State], list[str]]:
+    """Merge small files, then delete table folders that the states after the
+    last ``runs`` runs do not need. Run it while no other job writes.
+
+    Only folders that this process wrote itself are deleted. Returns the kept
+    states, newest first, and outdated folders of other processes, which are
+    left to their owner."""
+    merge_small_files(spark, root)
+    kept = state_log(spark, root).newest(runs)
+    needed = {folder for state in kept for folders in state.tables.values() for folder in folders}
+    base = root.rstrip("/") + "/"
+
+    def outdated(folder: str) -> bool:
+        return not any(n == folder or n.startswith(folder + "/") for n in needed)
+
+    for folder in sorted(f for f in written_here if f.startswith(base) and outdated(f)):
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        written_here.discard(folder)
+    left = [f for f in _table_folders(spark, base) if outdated(f)]
+    if left:
+        log.warning("%d outdated table folders of other processes remain under %s", len(left), root)
+    return kept, left
+
+
+def _table_folders(spark: SparkSession, base: str) -> list[str]:
+    """Folders of all table versions, named as the states name them."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{base}*/data/{VERSION}=*")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(base + "/".join(f.getPath().toString().rsplit("/", 3)[1:]) for f in found)
