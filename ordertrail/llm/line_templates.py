@@ -58,7 +58,7 @@ def _leaves(line: Column, at: Column) -> Column:
             return leaf(F.xxhash64(n, k, before, after), F.concat(before, after), F.lit(0))
 
         # Only lines too short for a passage are judged by their plain words.
-        words = F.when(n < PASSAGE, F.regexp_count(line, F.lit(PLAIN_WORD))).otherwise(0)
+        words = F.when(n.between(SENTENCE, PASSAGE - 1), F.regexp_count(line, F.lit(PLAIN_WORD))).otherwise(0)
         whole = leaf(F.xxhash64(n, F.lit(-1), t), t, words)
         some = F.transform(F.sequence(F.lit(0), F.lit(STRETCHES - 1)), opened)
         return F.when(n == 0, F.array().cast(LEAF)).when(n < LEAST_OPEN, F.array(whole)).otherwise(F.concat(F.array(whole), some))

@@ -1,10 +1,11 @@
 """Exact top-k search by inner product, with columnar branch-and-bound.
 
 Vectors lie in blocks, one row per dimension. A search adds up scores a few
-dimensions at a time. After each step the remaining dimensions can add at most
-the product of the remaining lengths of both vectors (Cauchy-Schwarz), so
-candidates that can no longer reach any query's k-th best score are taken out
-of the block before the next step.
+dimensions at a time. The remaining dimensions can add at most the product of
+the remaining lengths of both vectors (Cauchy-Schwarz). Before the last steps
+each query completes its most promising candidates, which gives a score that
+its k best surely reach. Pairs of query and candidate that cannot reach it any
+more are dropped, and only the others are added up to the end.
 """
 
 from __future__ import annotations
@@ -45,42 +46,63 @@ def _blocks(vectors: DataFrame, size: int, scale: int, name: str) -> DataFrame:
     return dealt.groupBy("_block").applyInArrow(fill, f"{name} long, {name}_ids binary, {name}_values binary")
 
 
+def _left(vectors: np.ndarray) -> np.ndarray:
+    """Length of every vector from each dimension on."""
+    return np.sqrt(np.vstack([np.cumsum((vectors * vectors)[::-1], axis=0)[::-1], np.zeros(vectors.shape[1])]))
+
+
+def _best(scores: np.ndarray, k: int) -> np.ndarray:
+    """The k-th largest score of each row, -inf where there are fewer."""
+    return np.partition(scores, -k, axis=1)[:, -k] if scores.shape[1] >= k else np.full(len(scores), -np.inf)
+
+
+def surviving_pairs(queries: np.ndarray, candidates: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query, candidate, score) of pairs among which are each query's k best.
+    ``own`` marks pairs that do not count."""
+    width, start = len(queries), 0
+    query_left, left = _left(queries), _left(candidates)
+    scores = np.where(own, -np.inf, 0.0)
+    # Bounds say nothing while most of the length is still to come.
+    while start < width and 3 * start < 2 * width:
+        scores += queries[start : start + STEP].T @ candidates[start : start + STEP]
+        start = min(start + STEP, width)
+    few = min(4 * k, scores.shape[1])
+    promising = np.argpartition(-scores, few - 1, axis=1)[:, :few]
+    complete = np.take_along_axis(scores, promising, axis=1) + np.einsum("dq,dqc->qc", queries[start:], candidates[start:][:, promising])
+    floor = _best(complete, k)
+
+    def able(scores: np.ndarray, query_left: np.ndarray, left: np.ndarray, floor: np.ndarray) -> np.ndarray:
+        return (scores + query_left * left * (1 + 1e-9) + 1e-6 >= floor) & (scores > -np.inf)
+
+    query, candidate = np.nonzero(able(scores, query_left[start][:, None], left[start], floor[:, None]))
+    scores = scores[query, candidate]
+    while start < width:
+        end = min(start + STEP, width)
+        for d in range(start, end):
+            scores += queries[d, query] * candidates[d, candidate]
+        start = end
+        kept = able(scores, query_left[start, query], left[start, candidate], floor[query])
+        query, candidate, scores = query[kept], candidate[kept], scores[kept]
+    return query, candidate, scores
+
+
 def search_block(queries: np.ndarray, query_ids: np.ndarray, candidates: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int, int, int]]:
     """(query id, candidate id, score) of each query's k best candidates in a
     block, ties to the smaller id. Both arrays have one row per dimension; a
     query's own id is no candidate."""
     width = max(len(queries), len(candidates))
     queries, candidates = (np.pad(x, ((0, width - len(x)), (0, 0))) for x in (queries, candidates))
-    if np.abs(queries).max(initial=0) * np.abs(candidates).max(initial=0) * max(width, 1) >= EXACT:
-        queries, candidates = (np.array([[int(v) for v in row] for row in x], object).reshape(x.shape) for x in (queries, candidates))
-        alive, scores = np.arange(len(ids)), np.clip(queries.T @ candidates, -(1 << 63), (1 << 63) - 1)
+    own = query_ids[:, None] == ids
+    if np.abs(queries).max(initial=0) * np.abs(candidates).max(initial=0) * max(width, 1) < EXACT:
+        query, candidate, scores = surviving_pairs(queries, candidates, own, k)
     else:
-        def rest(x: np.ndarray) -> np.ndarray:
-            return np.sqrt(np.vstack([np.cumsum((x * x)[::-1], axis=0)[::-1], np.zeros(x.shape[1])]))
-
-        query_rest, rest_of = rest(queries), rest(candidates)
-        # The k-th best of the longest candidates, without the query itself, is a score that the block surely reaches.
-        longest = np.argsort(-rest_of[0], kind="stable")[: max(64, k + 1)]
-        first = queries.T @ candidates[:, longest]
-        first[query_ids[:, None] == ids[longest]] = -np.inf
-        floor = np.sort(first, axis=1)[:, -k] if len(longest) >= k else np.full(len(query_ids), -np.inf)
-        alive, scores = np.arange(len(ids)), np.zeros((len(query_ids), len(ids)))
-        for start in range(0, width, STEP):
-            scores += queries[start : start + STEP].T @ candidates[start : start + STEP, alive]
-            end = min(start + STEP, width)
-            reach = scores + query_rest[end][:, None] * rest_of[end][alive] * (1 + 1e-9) + 1e-6
-            able = (reach >= floor[:, None]).any(axis=0)
-            alive, scores = alive[able], scores[:, able]
-    found = []
-    for query, own in zip(query_ids, scores):
-        others = np.flatnonzero(ids[alive] != query)
-        own, names = own[others], ids[alive][others]
-        if len(own) > k:
-            enough = own >= np.sort(own)[-k]
-            own, names = own[enough], names[enough]
-        best = np.lexsort((names, -own))[:k]
-        found += [(int(query), int(names[b]), int(own[b])) for b in best]
-    return found
+        queries, candidates = (np.array([[int(v) for v in row] for row in x], object).reshape(x.shape) for x in (queries, candidates))
+        query, candidate = np.nonzero(~own)
+        scores = np.clip(queries.T @ candidates, -(1 << 63), (1 << 63) - 1)[query, candidate]
+    order = np.lexsort((ids[candidate], -scores, query))
+    query, candidate, scores = query[order], candidate[order], scores[order]
+    rank = np.arange(len(query)) - np.searchsorted(query, query)
+    return [(int(query_ids[q]), int(ids[c]), int(x)) for q, c, x in zip(query[rank < k], candidate[rank < k], scores[rank < k])]
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256) -> DataFrame:
