@@ -53,7 +53,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """log10 probability of every document under a backoff bigram model."""
+    """log10 probability of every document under a backoff trigram model."""
     return language_model.scored_documents(documents(spark, folder))
 
 

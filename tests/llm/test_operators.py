@@ -11,8 +11,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from ordertrail.llm import chat, chat_template, language_id, language_model, line_templates, mixing, packing, privacy, quality, simhash, vector_search
+from ordertrail.llm.text import id_remainder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LONG = " ".join(f"w{k % 977}x{k % 31}" for k in range(30_000))
@@ -157,20 +159,33 @@ def test_junk_does_not_widen_the_limits_of_its_source(spark):
     assert all(got[k].kept == (k % 5 > 0 or source != "dirty") for k, _, _, source in rows)
 
 
-def test_scores_equal_a_plain_backoff_model(docs):
-    got = by_id(language_model.scored_documents(docs))
+@pytest.mark.parametrize("block_bytes, fanout", [(language_model.BLOCK_BYTES, language_model.FANOUT), (60_000, 3), (60_000, 40)])
+def test_scores_equal_a_plain_backoff_model(docs, block_bytes, fanout):
+    held_out = id_remainder(F.col("doc_id"), 7) == 2
+    got = by_id(language_model.score_documents(docs, held_out, block_bytes, fanout))
     all_texts = [*enumerate(TEXTS), (4, TEXTS[4])]
     tokens = {k: [*(t or "").encode().lower().split(), None] for k, t in all_texts}
     training = [k for k, _ in all_texts if zlib.crc32(str(k).encode()) % 7 != 2]
-    single, pairs = Counter(), Counter()
+    single, pairs, triples = Counter(), Counter(), Counter()
     for k in training:
         single.update(tokens[k])
         pairs.update(zip([None, *tokens[k]], tokens[k]))
+        triples.update(zip([None, *tokens[k]], tokens[k], tokens[k][1:]))
     total, smooth = sum(single.values()), language_model.SMOOTHING
     for k, own in tokens.items():
         p = [(single[t] + 1) / (total + len(single) + 1) for t in own]
+        assert got[k].held_out == (zlib.crc32(str(k).encode()) % 7 == 2) and got[k].train_tokens == total
+        assert got[k].n_tokens == len(own) and got[k].n_known == sum(single[t] > 0 for t in own)
         assert got[k].base_score == pytest.approx(sum(map(math.log10, p)), abs=1e-6)
-        assert got[k].score == pytest.approx(sum(math.log10((pairs[h, t] + smooth * q) / (single[h] + smooth)) for h, t, q in zip([None, *own], own, p)), abs=1e-6)
+        p = [(pairs[h, t] + smooth[2] * q) / (single[h] + smooth[2]) for h, t, q in zip([None, *own], own, p)]
+        p[1:] = [(triples[g, h, t] + smooth[3] * q) / (pairs[g, h] + smooth[3]) for g, h, t, q in zip([None, *own], own, own[1:], p[1:])]
+        assert got[k].score == pytest.approx(sum(map(math.log10, p)), abs=1e-6)
+
+
+def test_counts_travel_in_few_messages():
+    for nodes, most in [(1, 256), (5, 256), (256, 256), (257, 256), (6_000_000, 256), (7, 2)]:
+        route = language_model.Route.between(nodes, most)
+        assert nodes <= route.fanout**route.hops <= 2 * nodes and route.fanout <= most
 
 
 def test_packing_is_gapless_and_exact(docs):
