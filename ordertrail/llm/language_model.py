@@ -75,10 +75,13 @@ class Block:
 
     def sequences(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
         """Sorted keys of the words, pairs and triples, and each token's place
-        among them. A text begins in the state of a text's end."""
+        among them. A text begins in the state of a text's end, so the keys
+        don't depend on the order of the texts."""
         found, last = {1: (self.words, self.tokens)}, self.words[self.tokens]
         for order in ORDERS[1:]:
-            keys = (np.roll(last, 1) ^ np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)
+            state = np.roll(last, 1)
+            state[self.starts] = xxhash.xxh64_intdigest(END)
+            keys = (state ^ np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)
             keys = (keys ^ (keys >> np.uint64(32))) + self.words[self.tokens]
             keys *= np.uint64(0xFF51AFD7ED558CCD)
             last = keys ^ (keys >> np.uint64(33))

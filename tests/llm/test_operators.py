@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -182,6 +183,12 @@ def test_scores_equal_a_plain_backoff_model(docs, block_bytes, fanout):
         assert got[k].score == pytest.approx(sum(map(math.log10, p)), abs=1e-6)
 
 
+def test_blocks_ask_for_the_same_keys_in_any_order_of_texts():
+    texts = ["one two three", "", None, "four two", "two three one"]
+    first, second = (language_model.Block.of(pa.chunked_array([t]), np.zeros(5, bool)).sequences() for t in (texts, texts[::-1]))
+    assert all(np.array_equal(first[n][0], second[n][0]) for n in language_model.ORDERS)
+
+
 def test_counts_travel_in_few_messages():
     for nodes, most in [(1, 256), (5, 256), (256, 256), (257, 256), (6_000_000, 256), (7, 2)]:
         route = language_model.Route.between(nodes, most)
