@@ -38,6 +38,8 @@ FANOUT = 256
 #: Weight of the next shorter context against the counts of a state of one and of two words.
 SMOOTHING = {2: 300.0, 3: 10.0}
 ORDERS = (1, 2, 3)
+#: Pairs and triples have keys of 56 bits: among 10^13 different ones, one in 7,000 shares its key.
+KEY_BITS = np.uint64(0xFFFFFFFFFFFFFF00)
 END = b""
 
 
@@ -84,7 +86,7 @@ class Block:
             keys = (state ^ np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)
             keys = (keys ^ (keys >> np.uint64(32))) + self.words[self.tokens]
             keys *= np.uint64(0xFF51AFD7ED558CCD)
-            last = keys ^ (keys >> np.uint64(33))
+            last = (keys ^ (keys >> np.uint64(33))) & KEY_BITS
             found[order] = np.unique(last, return_inverse=True)
         return found
 
