@@ -66,6 +66,10 @@ class DelayModel:
         forest = RandomForestClassificationModel.load(f"{path}/forest") if has_forest else None
         return DelayModel(spark.read.parquet(f"{path}/coding"), PipelineModel.load(f"{path}/features"), forest)
 
+    def training_rows(self) -> int:
+        """Rows that the model was fitted on, with or without a known label."""
+        return self.coding.where(F.col("feature") == STATE_FEATURES[0]).agg(F.sum("fact_rows")).first()[0] or 0
+
     def score(self, fact: DataFrame, mask_open: bool = True) -> DataFrame:
         """Fact + ``predicted_delay_probability``. With ``mask_open`` only
         status 'delivered' keeps its probability; other rows get NULL. With no
@@ -133,13 +137,19 @@ def delay_model_auc(scored: DataFrame) -> DataFrame:
     return ranking_quality(scored.where("order_status = 'delivered' AND is_delayed IS NOT NULL")).select("rows", "late_rows", "auc")
 
 
+def deliveries_known_at(fact: DataFrame, time: str) -> DataFrame:
+    """Fact rows purchased and delivered before ``time`` whose lateness is known."""
+    now = F.lit(time).cast("timestamp_ntz")
+    return fact.where(F.col("is_delayed").isNotNull() & (F.col("order_purchase_timestamp") < now) & (F.col("order_delivered_customer_date") < now))
+
+
 def delay_model_holdout(fact: DataFrame, since: str = "2023-10-01 00:00:00") -> DataFrame:
     """How well a model fitted on what was known at ``since`` foresees the
     deliveries of later purchases, per purchase month. Coding and forest come
     from the earlier rows alone."""
     start = F.lit(since).cast("timestamp_ntz")
     known = fact.where(F.col("is_delayed").isNotNull())
-    training = known.where((F.col("order_purchase_timestamp") < start) & (F.col("order_delivered_customer_date") < start))
+    training = deliveries_known_at(fact, since)
     model = fit_delay_model(training)
     scored = model.score(known.where(F.col("order_purchase_timestamp") >= start), mask_open=False)
     fitted = F.lit(model.forest is not None)

@@ -8,7 +8,7 @@ read. Each report is the same function the raw-table jobs use.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,16 +54,33 @@ def stored_seller_bottlenecks(spark: SparkSession, root: str, k: int = 100, mont
 ORDER_COLUMNS = ["order_id", "order_status", "customer_state", "purchase_month", "purchase_hour", "is_delayed", "lead_time_days", "seller_processing_days", "carrier_transit_days", "sla_breach_days"]
 
 
-def dashboard_reports(spark: SparkSession, root: str) -> DataFrame:
+def dashboard_reports(spark: SparkSession, root: str, months: Collection[int] | None = None) -> DataFrame:
     """All reports of the operations dashboard in long form (report, item,
-    measure, value), computed from the stored tables alone.
+    measure, value), computed from the stored tables alone. With ``months``,
+    as if the warehouse held only orders purchased in these (YYYYMM).
 
     All tables are read in one state, so a refresh that publishes meanwhile
-    changes nothing. Orders with several sellers are first reduced to one row,
-    which is stored once for all reports that count orders."""
+    changes nothing."""
+    return _all_reports(warehouse.Snapshot(spark, root), months)
+
+
+def compare_periods(spark: SparkSession, root: str, current: Collection[int], previous: Collection[int]) -> DataFrame:
+    """All dashboard reports for two sets of purchase months (YYYYMM), side by
+    side: report, item, measure, value and previous_value. Both come from the
+    same state of the warehouse. A value is NULL if its months lack the item."""
     stored = warehouse.Snapshot(spark, root)
+    now = _all_reports(stored, current).withColumn("previous_value", F.lit(None).cast("double"))
+    before = _all_reports(stored, previous).withColumnRenamed("value", "previous_value").withColumn("value", F.lit(None).cast("double"))
+    return now.unionByName(before).groupBy("report", "item", "measure").agg(F.max("value").alias("value"), F.max("previous_value").alias("previous_value"))
+
+
+def _all_reports(stored: warehouse.Snapshot, months: Collection[int] | None) -> DataFrame:
+    """Orders with several sellers are first reduced to one row, which is
+    stored once for all reports that count orders."""
     fact, sellers, reviews = stored.fact(), stored.read("dim_sellers"), stored.read("dim_reviews")
-    shared_dir(spark)
+    if months is not None:
+        fact = fact.where(F.col("purchase_month").isin([*months]))
+    shared_dir(stored.spark)
     orders = fact.select(*ORDER_COLUMNS).dropDuplicates(["order_id"]).checkpoint()
     results = {
         "delay_rate": (None, reports.delay_rate(orders)),

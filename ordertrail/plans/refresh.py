@@ -9,7 +9,7 @@ Order of work and why:
    written as a new version. A rerun with the same input merges to the same
    rows, so a refresh that stopped midway is simply run again.
 3. The fact is built once and written to the shared checkpoint folder, so
-   the forest's passes and the scoring pass reuse it and a lost executor
+   a new forest's passes and the scoring pass reuse it and a lost executor
    recomputes from there, not from the raw joins.
 4. The scored fact is written as a new, unpublished version, and its freight
    is checked against the item lines from what was actually written. A full
@@ -31,6 +31,7 @@ from ordertrail.operators.fact import UNKNOWN_SELLER, fact_from_timeline
 from ordertrail.operators.quality import enforce_freight, enforce_gate, freight_total_check, quarantine_split
 from ordertrail.operators.joins import skew_safe_left_join
 from ordertrail.operators.timeline import UNKNOWN, UNKNOWN_CUSTOMER, order_timeline
+from ordertrail.plans.models import MODEL, model_in_use, write_model
 from ordertrail.session import shared_dir
 from ordertrail.sources import warehouse
 from ordertrail.sources.raw import load_raw_tables, parse_report, type_table
@@ -73,7 +74,7 @@ def build_fact(tables: dict[str, DataFrame], quarantine: bool = False) -> DataFr
 
 
 def write_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str, seen: State, score: bool = True,
-                 stages: tuple[str, ...] = ALL_STAGES, quarantine: bool = False) -> dict[str, list[str]]:
+                 stages: tuple[str, ...] = ALL_STAGES, quarantine: bool = False, refit: bool = False) -> dict[str, list[str]]:
     """All of a refresh but its last step: check the input and write new
     versions, which no reader sees yet. Returns their folders by table."""
     enforce_gate(tables["shop_orders"])
@@ -88,7 +89,10 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str, s
         fact = build_fact(tables, quarantine).checkpoint(eager=True)
         columns = schemas.FACT_COLUMNS
         if score:
-            model = fit_delay_model(fact)
+            model = None if refit else model_in_use(spark, root, seen)
+            if model is None:
+                model = fit_delay_model(fact)
+                written[MODEL] = [write_model(spark, root, model, seen)]
             columns = columns + ["predicted_delay_probability"]
             # Scoring keeps the order of rows, so it comes after the sort, whose range sampling would score them twice.
             fact = model.score(warehouse.fact_layout(fact))
@@ -102,15 +106,17 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str, s
 
 
 def refresh(spark: SparkSession, tables: dict[str, DataFrame], root: str, score: bool = True,
-            stages: tuple[str, ...] = ALL_STAGES, quarantine: bool = False) -> DataFrame | None:
+            stages: tuple[str, ...] = ALL_STAGES, quarantine: bool = False, refit: bool = False) -> DataFrame | None:
     """Run the refresh over typed raw tables into the warehouse at ``root``.
+    Scores come from the warehouse's model in use. If it has none, or with
+    ``refit`` on, a new one is fitted and published with the tables.
     With ``quarantine`` on, orders delivered before their purchase are stored
     with their reason in ``quarantine_orders`` and kept out of the fact. All
     tables become visible together. Returns the stored fact (None when the
     fact stage did not run and none was stored before)."""
     states = warehouse.state_log(spark, root)
     seen = states.latest()
-    state = states.publish(write_tables(spark, tables, root, seen, score, stages, quarantine), seen)
+    state = states.publish(write_tables(spark, tables, root, seen, score, stages, quarantine, refit), seen)
     stored = warehouse.Snapshot(spark, root, state).read(warehouse.FACT)
     if stored is None:
         return None

@@ -45,6 +45,10 @@ def csv_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.schema(schema).csv(path) if schema is not None else reader.option("inferSchema", True).csv(path)
 
 
+def csv_header(columns: list[str]) -> str:
+    return ",".join('"' + c.replace('"', '""') + '"' for c in columns)
+
+
 def write_quoted_csv(df: DataFrame, path: str) -> None:
     """Every non-NULL field quoted with inner quotes doubled, NULL as an
     empty unquoted field, UTF-8, a header line at the top of every file.
@@ -52,13 +56,12 @@ def write_quoted_csv(df: DataFrame, path: str) -> None:
     Each line is built by Spark expressions; a per-partition Arrow step only
     puts the header in front of the partition's lines, so the export stays
     split across tasks."""
-    columns = df.columns
+    columns, header = df.columns, csv_header(df.columns)
 
     def quoted(c: str):
         text = F.col(c).cast("string")
         return F.when(text.isNotNull(), F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(F.lit(""))
 
-    header = ",".join('"' + c.replace('"', '""') + '"' for c in columns)
     lines = df.select(F.concat_ws(",", *[quoted(c) for c in columns]).alias("value"))
 
     def with_header(batches):

@@ -114,12 +114,17 @@ class VersionedTable:
             folders.setdefault(value, []).append(f"{self.root}/data/{VERSION}={version}/{column}={value}")
         return folders
 
+    def new_folder(self, seen: State) -> str:
+        """A folder for a new version that builds on a state."""
+        path = f"{self.root}/data/{VERSION}=v{seen.seq + 1:012d}-{uuid.uuid4().hex[:12]}"
+        written_here.add(path)
+        return path
+
     def write_version(self, df: DataFrame, partition_by: list[str] | None = None, seen: State | None = None) -> tuple[State, str]:
         """Write ``df`` as a new, not yet visible version; returns the state
         that it builds on (default: the newest) and its folder."""
         seen = seen or self.log.latest()
-        path = f"{self.root}/data/{VERSION}=v{seen.seq + 1:012d}-{uuid.uuid4().hex[:12]}"
-        written_here.add(path)
+        path = self.new_folder(seen)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -47,3 +47,19 @@ def test_dashboard_equals_the_raw_jobs(spark, sf001, stored):
         assert items.keys() == want.keys()
         for item, measures in want.items():
             assert items[item] == pytest.approx(measures), (name, item)
+
+
+def test_periods_are_compared_side_by_side(spark, stored):
+    def rows(df, *values):
+        return {(r.report, r.item, r.measure): tuple(r[v] for v in values) for r in df.collect()}
+
+    every = [r[0] for r in dashboard.stored_fact(spark, stored).select("purchase_month").distinct().collect()]
+    whole = rows(dashboard.dashboard_reports(spark, stored), "value")
+    same = rows(dashboard.compare_periods(spark, stored, every, every), "value", "previous_value")
+    assert same.keys() == whole.keys() and all(same[k] == pytest.approx(whole[k] * 2) for k in whole)
+    now, before = ([m for m in every if m // 100 == year] for year in (2023, 2022))
+    got = rows(dashboard.compare_periods(spark, stored, now, before), "value", "previous_value")
+    for place, months in enumerate((now, before)):
+        alone = rows(dashboard.dashboard_reports(spark, stored, months), "value")
+        assert {k: v[place] for k, v in got.items() if k in alone} == {k: pytest.approx(v[0]) for k, v in alone.items()}
+        assert all(v[place] is None for k, v in got.items() if k not in alone)
