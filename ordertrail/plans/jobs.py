@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordertrail import schemas
 from ordertrail.operators import distributions as dist
-from ordertrail.operators import causes, quality, reports
+from ordertrail.operators import causes, quality, reports, service
 from ordertrail.operators.delay_model import delay_model_auc as _auc
 from ordertrail.operators.delay_model import delay_model_holdout as _holdout
 from ordertrail.operators.delay_model import fit_delay_model, open_order_scores
@@ -242,6 +242,28 @@ def carrier_transit_by_route_distance(spark: SparkSession, table_dir: str) -> Da
     return causes.carrier_transit_by_route_distance(t["shop_orders"], t["order_items"], raw["customers"], raw["sellers"], places)
 
 
+def carrier_scorecard(spark: SparkSession, table_dir: str) -> DataFrame:
+    t = _t(spark, table_dir, ORDER_TABLES + ["order_items", "sellers"])
+    fact = fact_from_timeline(_timeline(t), t["order_items"], None, None, t["sellers"])
+    parcels = spark.read.schema(schemas.PARCELS).parquet(f"{table_dir}/parcels.parquet")
+    return service.carrier_scorecard(fact, t["shop_orders"], t["order_items"], parcels)
+
+
+def repurchase_after_delay(spark: SparkSession, table_dir: str) -> DataFrame:
+    t = _t(spark, table_dir, ORDER_TABLES)
+    return service.repurchase_after_delay(t["shop_orders"], t["customers"])
+
+
+def promise_backtest(spark: SparkSession, table_dir: str) -> DataFrame:
+    t = _t(spark, table_dir, ORDER_TABLES + ["order_items", "sellers"])
+    return service.promise_backtest(fact_from_timeline(_timeline(t), t["order_items"], None, None, t["sellers"]))
+
+
+def late_review_words(spark: SparkSession, table_dir: str) -> DataFrame:
+    t = _t(spark, table_dir, ["shop_orders", "order_reviews"])
+    return service.late_review_words(t["shop_orders"], t["order_reviews"])
+
+
 # Delay model (these fit a forest when called).
 MODEL_COLUMNS = ["order_id", "seller_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date", "is_delayed", "purchase_hour", "customer_state", "seller_state", "purchase_month"]
 

@@ -59,6 +59,9 @@ RAW_TABLES = list(RAW)
 # Coordinates of places, which only the distance report reads.
 ZIP_PLACES = _struct(("zip_code_prefix", S), ("state", S), ("latitude", D), ("longitude", D))
 
+# Parcels handed to carriers, which only the carrier report reads.
+PARCELS = _struct(("parcel_id", S), ("order_id", S), ("seller_id", S), ("carrier_id", S))
+
 # Typed tables handed to the operators.
 TYPED = {
     "shop_orders": _struct(("order_id", S), ("customer_id", S), ("order_status", S), *[(c, TS) for c in ORDER_TIME_COLUMNS]),

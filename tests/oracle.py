@@ -18,7 +18,7 @@ RAW_TABLES = ["shop_orders", "order_items", "products", "category_translation",
 
 def duck(table_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in [*RAW_TABLES, "zip_places"]:
+    for t in [*RAW_TABLES, "zip_places", "parcels"]:
         p = os.path.join(table_dir, f"{t}.parquet")
         if os.path.exists(p):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
