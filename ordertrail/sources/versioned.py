@@ -57,6 +57,11 @@ class StateLog:
     def latest(self) -> State:
         return next(iter(self.newest(1)), State())
 
+    def at(self, seq: int) -> State:
+        """The state with a sequence number."""
+        row = self.spark.read.schema(_RECORD).json(f"{self.root}/_commits/{seq:012d}-*").where("seq IS NOT NULL").orderBy(F.desc("id")).first()
+        return State(row["seq"], row["run"], row["tables"] or {}, row["progress"] or {})
+
     def publish(self, changes: dict[str, list[str]], seen: State, progress: dict[str, int] | None = None, same_rows: bool = False) -> State:
         """Make new folders of some tables current, all at once. Other tables
         stay as they are; ``same_rows`` says that the changed ones hold the same
