@@ -34,7 +34,7 @@ from ordertrail.llm.text import id_remainder
 #: Bytes of text that one task scores together.
 BLOCK_BYTES = 16_000_000
 #: Nodes that a node writes to in one hop, at most.
-FANOUT = 256
+FANOUT = 2048
 #: Weight of the next shorter context against the counts of a state of one and of two words.
 SMOOTHING = {2: 300.0, 3: 10.0}
 ORDERS = (1, 2, 3)
