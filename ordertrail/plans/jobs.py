@@ -443,3 +443,10 @@ def review_stream_dedup(spark: SparkSession, table_dir: str) -> DataFrame:
 
     out, ck = _stream_dirs(spark, "reviews-stream")
     return review_dedup_stream(spark, table_dir, out, ck, glob="order_reviews.parquet")
+
+
+def complaint_alert_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+    from ordertrail.streaming.complaints import complaint_alert_stream
+
+    out, ck = _stream_dirs(spark, "complaint-stream")
+    return complaint_alert_stream(spark, table_dir, out, ck, orders_glob="shop_orders.parquet", reviews_glob="order_reviews.parquet")

@@ -95,3 +95,30 @@ def test_streams_read_tables_stored_as_folders(spark, sf0001, scratch):
     for job in (jobs.late_delivery_alert_stream, jobs.order_stream_monthly_delay, jobs.seller_change_stream_upsert, jobs.review_stream_dedup):
         whole, parts = ({tuple(map(str, r)) for r in job(spark, folder).collect()} for folder in (sf0001, scratch))
         assert whole and whole == parts, job.__name__
+
+
+def test_complaint_alerts_wait_for_either_side_and_come_once(spark, scratch):
+    """Orders and reviews, all made up, arrive in any order and over three runs."""
+    from ordertrail.streaming.complaints import complaint_alert_stream
+
+    def review(review_id, order_id, score):
+        return (review_id, order_id, score, None, None, "2023-01-07 00:00:00", None)
+
+    def late(order_id):
+        return order(order_id, delivered="2023-01-07 12:00:00")
+
+    steps = [
+        ("order_reviews", [review("r1", "o1", "1"), review("r1", "o1", "1"), review("r2", "o2", " 2"), review("r3", "o1", "3")]),
+        ("shop_orders", [late("o1"), order("on_time", delivered="2023-01-05 00:00:00"), order("open", delivered=None), late("bad_date")[:3] + ("x",) + late("x")[4:]]),
+        ("order_reviews", [review("r1", "o1", "1"), review("r2", "o1", "2.0"), review("r4", "on_time", "1"), review("r5", "open", "1"),
+                           review(None, "o1", "1"), review("r6", None, "1"), review("r7", "o1", "x"), review("r8", "o1", None), review("r9", "never", "1")]),
+        ("shop_orders", [late("o2")]),
+    ]
+    landing, seen = f"{scratch}/landing", []
+    for i, (name, rows) in enumerate(steps):
+        raw(spark, name, rows).coalesce(1).write.parquet(f"{landing}/{name}-{i}.parquet")
+        if i:
+            got = complaint_alert_stream(spark, f"{landing}", f"{scratch}/out", f"{scratch}/ck", max_files=1)
+            seen.append(sorted(map(tuple, got.collect())))
+    first = [("o1", "r1", 1, 1.5)]
+    assert seen == [first, first + [("o1", "r2", 2, 1.5)], first + [("o1", "r2", 2, 1.5), ("o2", "r2", 2, 1.5)]]
