@@ -5,8 +5,8 @@ Order of work and why:
 
 1. The quality gate runs first and stops the run before any write when an
    order id repeats; deliveries before purchase only warn.
-2. Each dimension is merged (newest load wins) with its stored version and
-   written as a new version. A rerun with the same input merges to the same
+2. Each dimension is merged (newest load wins) with its stored version, of
+   which only the buckets that hold arriving keys are written again. A rerun with the same input merges to the same
    rows, so a refresh that stopped midway is simply run again.
 3. The fact is built once and written to the shared checkpoint folder, so
    a new forest's passes and the scoring pass reuse it and a lost executor
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ordertrail import schemas
 from ordertrail.operators.delay_model import fit_delay_model
-from ordertrail.operators.dimensions import dim_customers, dim_reviews, dim_sellers
+from ordertrail.operators.dimensions import dim_customer_rows, dim_customers, dim_review_rows, dim_reviews, dim_seller_rows, dim_sellers
 from ordertrail.operators.fact import UNKNOWN_SELLER, fact_from_timeline
 from ordertrail.operators.quality import enforce_freight, enforce_gate, freight_total_check, quarantine_split
 from ordertrail.operators.joins import skew_safe_left_join
@@ -41,30 +41,29 @@ log = logging.getLogger(__name__)
 
 ALL_STAGES = ("dimensions", "fact")
 QUARANTINE = "quarantine_orders"
+#: Source table, function for its rows, function that merges them, key columns.
 _DIM_BUILDERS = {
-    "dim_customers": ("customers", dim_customers, schemas.DIM_CUSTOMERS),
-    "dim_sellers": ("sellers", dim_sellers, schemas.DIM_SELLERS),
-    "dim_reviews": ("order_reviews", dim_reviews, schemas.DIM_REVIEWS),
+    "dim_customers": ("customers", dim_customer_rows, dim_customers, ["customer_id"]),
+    "dim_sellers": ("sellers", dim_seller_rows, dim_sellers, ["seller_id"]),
+    "dim_reviews": ("order_reviews", dim_review_rows, dim_reviews, ["order_id", "review_id"]),
 }
 
 
-def write_dimension(spark: SparkSession, root: str, name: str, tables: dict[str, DataFrame], seen: State) -> str:
+def write_dimension(spark: SparkSession, root: str, name: str, tables: dict[str, DataFrame], seen: State) -> list[str]:
     """Merge the new rows into the dimension as stored in a state, and write
-    the result as a version that is not yet visible. Returns its folder."""
-    source, build, columns = _DIM_BUILDERS[name]
+    the buckets that change as a version that is not yet visible. Returns the
+    folders of the whole dimension."""
+    source, rows, build, keys = _DIM_BUILDERS[name]
     store = warehouse.table(spark, root, name)
-    current = store.read(seen)
-    merged = build(tables[source], None if current is None else current.select(*columns))
-    return store.write_version(merged, seen=seen)[1]
+    return warehouse.upsert_buckets(store, seen, rows(tables[source]), keys, lambda stored, new: build(new, stored))
 
 
 def load_dimension(spark: SparkSession, root: str, name: str, tables: dict[str, DataFrame]) -> DataFrame:
     """Merge the new rows into the stored dimension and publish a new version."""
     states = warehouse.state_log(spark, root)
     seen = states.latest()
-    path = write_dimension(spark, root, name, tables, seen)
-    states.publish({name: [path]}, seen)
-    return spark.read.parquet(path).select(*_DIM_BUILDERS[name][2])
+    state = states.publish({name: write_dimension(spark, root, name, tables, seen)}, seen)
+    return warehouse.table(spark, root, name).read(state)
 
 
 def build_fact(tables: dict[str, DataFrame], quarantine: bool = False) -> DataFrame:
@@ -83,7 +82,7 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str, s
         rejected = quarantine_split(tables["shop_orders"])[1]
         written[QUARANTINE] = [warehouse.table(spark, root, QUARANTINE).write_version(rejected, seen=seen)[1]]
     if "dimensions" in stages:
-        written |= {name: [write_dimension(spark, root, name, tables, seen)] for name in _DIM_BUILDERS}
+        written |= {name: write_dimension(spark, root, name, tables, seen) for name in _DIM_BUILDERS}
     if "fact" in stages:
         shared_dir(spark)
         fact = build_fact(tables, quarantine).checkpoint(eager=True)
@@ -151,8 +150,8 @@ def refresh_changed(spark: SparkSession, tables: dict[str, DataFrame], root: str
     shared_dir(spark)
     states = warehouse.state_log(spark, root)
     seen = states.latest()
-    written = {name: [write_dimension(spark, root, name, tables, seen)] for name in ("dim_customers", "dim_sellers")}
-    customers, sellers = (spark.read.parquet(*folders) for folders in written.values())
+    written = {name: write_dimension(spark, root, name, tables, seen) for name in ("dim_customers", "dim_sellers")}
+    customers, sellers = (warehouse.table(spark, root, name).read(State(tables=written)) for name in written)
     new = build_fact(dict(tables, customers=customers, sellers=sellers)).select(*schemas.FACT_COLUMNS).checkpoint()
     enforce_freight(freight_total_check(new, tables["order_items"], new))
     store = warehouse.table(spark, root, warehouse.FACT)

@@ -23,6 +23,8 @@ from pyspark.sql.utils import AnalysisException
 
 _RECORD = "seq long, run long, id string, tables map<string, array<string>>, progress map<string, long>"
 VERSION = "table_version"
+#: Folder level that splits a table by a hash of its key. Readers don't see it.
+BUCKET = "key_bucket"
 
 #: Table folders that this process has written, the only ones it may delete.
 written_here: set[str] = set()
@@ -103,10 +105,11 @@ class VersionedTable:
         """The table in a state (default: the newest), or None when it was
         never stored."""
         stored = self.read_folders(state)
-        return None if stored is None else stored.drop(VERSION)
+        return None if stored is None else stored.drop(VERSION, BUCKET)
 
     def read_folders(self, state: State | None = None) -> DataFrame | None:
-        """Like ``read``, with the version folder of every row as a column."""
+        """Like ``read``, with the version folder of every row as a column, and
+        its bucket if the table has buckets."""
         folders = self.folders(state)
         return None if folders is None else self.spark.read.option("basePath", f"{self.root}/data").parquet(*folders)
 

@@ -7,16 +7,20 @@ written with ``partitionBy('purchase_month')``. A large month (a sale peak) is
 spread over several tasks instead of one, and each file is sorted on the
 warehouse sort key, so Parquet min/max statistics skip row groups for state
 and time filters. Month filters prune whole directories.
+
+Dimension layout: rows lie in buckets by a hash of their key, one file each.
+A load reads and replaces only the buckets that its keys fall into.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrail.sources.versioned import VERSION, State, StateLog, VersionedTable, written_here
+from ordertrail.sources.versioned import BUCKET, VERSION, State, StateLog, VersionedTable, written_here
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +29,8 @@ DIMENSIONS = ("dim_customers", "dim_sellers", "dim_reviews")
 FACT_SORT_KEY = ["purchase_month", "customer_state", "seller_state", "order_purchase_timestamp", "order_id", "seller_id"]
 #: Size that merged files have at most.
 FILE_BYTES = 256 << 20
+#: Rows that a dimension's bucket holds on average before the buckets are split.
+BUCKET_ROWS = 2_000_000
 
 
 def state_log(spark: SparkSession, root: str) -> StateLog:
@@ -117,35 +123,66 @@ def append_batch(spark: SparkSession, root: str, rows: DataFrame, stream: str, b
     store.log.publish(changes, seen, {stream: batch})
 
 
-def _split_up(store: VersionedTable, seen: State, by: str | None = None) -> dict[int | None, int]:
+def _bucket(keys: list[str], buckets: int) -> Column:
+    """Number of a row's bucket. Numbers start at the count of buckets, which
+    is a power of two, so that each number also tells the count."""
+    return (F.pmod(F.xxhash64(*keys), F.lit(buckets)) + buckets).cast("int")
+
+
+def upsert_buckets(store: VersionedTable, seen: State, updates: DataFrame, keys: list[str],
+                   merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> list[str]:
+    """Merge ``updates`` into a table as stored in a state, and write the
+    buckets that this changes as a new version, not yet visible. Returns the
+    folders of the whole table: every other bucket goes on using its own file.
+
+    ``merge`` takes the stored rows (None if there are none) and the updates,
+    and returns one row per key. Once buckets have grown past ``BUCKET_ROWS``,
+    the whole table is written again in more of them."""
+    stored, folders = store.read_folders(seen), store.partition_folders(BUCKET, seen)
+    buckets = 1 << (max(folders).bit_length() - 1) if folders else 0
+    rows = (0 if stored is None else stored.count()) + (0 if folders else updates.count())
+    kept = []
+    if not folders or rows > buckets * BUCKET_ROWS:
+        buckets = 1 << max(0, -(-rows // BUCKET_ROWS) - 1).bit_length()
+    else:
+        touched = {r[0] for r in updates.select(_bucket(keys, buckets)).distinct().collect()}
+        if not touched:
+            return store.folders(seen)
+        kept = [f for number, found in folders.items() if number not in touched for f in found]
+        stored = stored.where(F.col(BUCKET).isin([*touched]))
+    merged = merge(None if stored is None else stored.select(*updates.columns), updates)
+    if rows == 0:  # a file without rows keeps the table's columns
+        return [store.write_version(merged, seen=seen)[1]]
+    laid_out = merged.withColumn(BUCKET, _bucket(keys, buckets)).repartition(BUCKET)
+    return [*kept, store.write_version(laid_out, partition_by=[BUCKET], seen=seen)[1]]
+
+
+def _split_up(store: VersionedTable, seen: State, by: str) -> dict[int, int]:
     """How many files each value of ``by`` needs, for values that have more."""
     stored = store.read_folders(seen)
     if stored is None:
         return {}
-    value = F.col(by) if by else F.lit(None).cast("int")
-    files = stored.select(value.alias("value"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")).distinct()
+    files = stored.select(F.col(by).alias("value"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")).distinct()
     needed = F.ceil(F.sum("size") / FILE_BYTES).cast("int").alias("needed")
     return {r["value"]: r["needed"] for r in files.groupBy("value").agg(needed, F.count(F.lit(1)).alias("n")).where("n > needed").collect()}
 
 
 def merge_small_files(spark: SparkSession, root: str) -> State:
-    """Write months and dimensions that lie in more files than their size asks
-    for again, and publish all of them at once. Their rows stay the same."""
+    """Write months that lie in more files than their size asks for again, and
+    publish all of them at once. Their rows stay the same. Dimensions have one
+    file per bucket, so there is nothing to merge."""
     states = state_log(spark, root)
-    seen, changes = states.latest(), {}
-    for name in DIMENSIONS:
-        store = table(spark, root, name)
-        for needed in _split_up(store, seen).values():
-            changes[name] = [store.write_version(store.read(seen).repartition(needed), seen=seen)[1]]
+    seen = states.latest()
     fact = table(spark, root, FACT)
     months = _split_up(fact, seen, "purchase_month")
-    if months:
-        kept = [f for month, folders in fact.partition_folders("purchase_month", seen).items() if month not in months for f in folders]
-        needed = F.coalesce(*[F.when(F.col("purchase_month") == m, n) for m, n in months.items()])
-        part = F.pmod(F.xxhash64("order_id"), needed)
-        merged = fact.read(seen).where(F.col("purchase_month").isin([*months])).repartition("purchase_month", part).sortWithinPartitions(*FACT_SORT_KEY)
-        changes[FACT] = [*kept, fact.write_version(merged, partition_by=["purchase_month"], seen=seen)[1]]
-    return states.publish(changes, seen, same_rows=True) if changes else seen
+    if not months:
+        return seen
+    kept = [f for month, folders in fact.partition_folders("purchase_month", seen).items() if month not in months for f in folders]
+    needed = F.coalesce(*[F.when(F.col("purchase_month") == m, n) for m, n in months.items()])
+    part = F.pmod(F.xxhash64("order_id"), needed)
+    merged = fact.read(seen).where(F.col("purchase_month").isin([*months])).repartition("purchase_month", part).sortWithinPartitions(*FACT_SORT_KEY)
+    path = fact.write_version(merged, partition_by=["purchase_month"], seen=seen)[1]
+    return states.publish({FACT: [*kept, path]}, seen, same_rows=True)
 
 
 def clean_up(spark: SparkSession, root: str, runs: int = 2) -> tuple[list[State], list[str]]:

@@ -44,6 +44,42 @@ def test_dimension_upsert_newest_wins_and_is_idempotent(spark, scratch):
     assert _rows(again) == _rows(after)
 
 
+def test_a_load_of_one_key_rewrites_one_bucket(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warehouse, "BUCKET_ROWS", 10)
+
+    def load(ids, city, hour):
+        sellers = [(f"s{i}", "01000", city, "AA", dt.datetime(2024, 1, 1, hour)) for i in ids]
+        got = load_dimension(spark, scratch, "dim_sellers", tables(spark, [order("o1")], sellers=sellers))
+        assert got.columns == schemas.DIM_SELLERS
+        return {r.seller_id: r.seller_city for r in got.collect()}
+
+    store = warehouse.table(spark, scratch, "dim_sellers")
+    want = dict.fromkeys([f"s{i}" for i in range(60)], "old")
+    assert load(range(60), "old", 0) == want
+    first = store.partition_folders("key_bucket")
+    assert set(first) == set(range(8, 16)) and len(glob.glob(f"{store.folders()[0]}/*/*.parquet")) == 8
+    want["s7"] = "new"
+    assert load([7], "new", 1) == want and load([7], "stale", 0) == want
+    second = store.partition_folders("key_bucket")
+    assert sum(first[b] != second[b] for b in first) == 1
+    assert load([], "none", 2) == want and store.partition_folders("key_bucket") == second
+    want |= dict.fromkeys([f"s{i}" for i in range(50, 100)], "more")
+    assert load(range(50, 100), "more", 2) == want
+    assert load([7], "last", 3) == want | {"s7": "last"}
+    assert set(store.partition_folders("key_bucket")) == set(range(16, 32))  # grown past ten rows a bucket
+
+
+def test_dimensions_start_empty_or_without_buckets(spark, scratch):
+    none = tables(spark, [order("o1")], sellers=[])
+    one = tables(spark, [order("o1")])
+    assert load_dimension(spark, scratch, "dim_sellers", none).count() == 0
+    assert load_dimension(spark, scratch, "dim_sellers", none).count() == 0
+    assert load_dimension(spark, scratch, "dim_sellers", one).count() == 1
+    store = warehouse.table(spark, f"{scratch}/plain", "dim_sellers")
+    store.commit(load_dimension(spark, scratch, "dim_sellers", one).withColumn("seller_id", F.lit("s0")))
+    assert load_dimension(spark, f"{scratch}/plain", "dim_sellers", one).count() == 2
+
+
 def test_refresh_twice_stores_the_same_fact(spark, scratch):
     t = tables(spark, [order("o1"), order("o2", delivered="2023-01-05 00:00:00")], items=[item("o1", 1), item("o2", 1)])
     one = _rows(refresh(spark, t, scratch))
