@@ -95,6 +95,11 @@ def _all_reports(stored: warehouse.Snapshot, months: Collection[int] | None) ->
         "freight_band_lead_time": ("band", reports.freight_band_lead_time(fact)),
         "failed_orders": ("order_status", reports.failed_orders(orders)),
     }
+    return long_form(results)
+
+
+def long_form(results: dict[str, tuple[str | None, DataFrame]]) -> DataFrame:
+    """Reports, each with its key column, as rows of report, item, measure and value."""
     return reduce(DataFrame.unionByName, (_long_form(name, key, report) for name, (key, report) in results.items()))
 
 

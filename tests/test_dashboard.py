@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ordertrail.plans import dashboard, jobs
-from ordertrail.plans.refresh import refresh
+from ordertrail.plans import dashboard, jobs, summaries
+from ordertrail.plans.refresh import build_fact, refresh
+from ordertrail.sources import warehouse
 from ordertrail.sources.raw import load_typed_tables
 from tests import oracle
+from tests.tables import item, order, tables
 
 
 @pytest.fixture(scope="module")
@@ -63,3 +65,33 @@ def test_periods_are_compared_side_by_side(spark, stored):
         alone = rows(dashboard.dashboard_reports(spark, stored, months), "value")
         assert {k: v[place] for k, v in got.items() if k in alone} == {k: pytest.approx(v[0]) for k, v in alone.items()}
         assert all(v[place] is None for k, v in got.items() if k not in alone)
+
+
+def _values(df):
+    return {(r.report, r.item, r.measure): r.value for r in df.collect()}
+
+
+def test_summaries_add_up_to_the_dashboard(spark, stored):
+    whole = _values(dashboard.dashboard_reports(spark, stored))
+    assert _values(summaries.dashboard_from_summaries(spark, stored)) == pytest.approx(whole)
+    assert len(summaries.update_summaries(spark, stored)) > 12 and summaries.update_summaries(spark, stored) == []
+    assert _values(summaries.dashboard_from_summaries(spark, stored)) == pytest.approx(whole)
+    months = [202302, 202303]
+    assert _values(summaries.dashboard_from_summaries(spark, stored, months)) == pytest.approx(_values(dashboard.dashboard_reports(spark, stored, months)))
+
+
+def test_only_changed_months_are_summarised_again(spark, scratch):
+    days = {m: dict(purchase=f"2023-0{m}-01 10:00:00", approved=f"2023-0{m}-01 11:00:00") for m in (1, 2, 3)}
+    t = tables(spark, [order(f"o{m}", **d) for m, d in days.items()], items=[item("o1", 1), item("o2", 1), item("o2", 2, seller="s2"), item("o3", 1)])
+    refresh(spark, t, scratch, score=False)
+    assert summaries.update_summaries(spark, scratch) == [202301, 202302, 202303]
+    store = warehouse.table(spark, scratch, summaries.SUMMARY)
+    before = store.partition_folders("purchase_month")
+    warehouse.overwrite_months(spark, scratch, build_fact(t).withColumn("is_delayed", F.lit(0)), [202302])
+    warehouse.overwrite_months(spark, scratch, build_fact(t).limit(0), [202303])
+    want = _values(dashboard.dashboard_reports(spark, scratch))
+    assert _values(summaries.dashboard_from_summaries(spark, scratch)) == pytest.approx(want)  # before the update too
+    assert summaries.update_summaries(spark, scratch) == [202302]
+    after = store.partition_folders("purchase_month")
+    assert after.keys() == {202301, 202302} and after[202301] == before[202301] and after[202302] != before[202302]
+    assert _values(summaries.dashboard_from_summaries(spark, scratch)) == pytest.approx(want)
