@@ -33,6 +33,20 @@ def test_older_seller_row_arriving_later_changes_nothing(spark, scratch):
     assert {r.seller_id: r.seller_city for r in got.collect()} == {"s1": "new", "s2": "x"}
 
 
+def test_streamed_dimension_rows_join_the_stored_ones(spark, scratch):
+    from ordertrail.plans.refresh import load_dimension
+    from ordertrail.sources import warehouse
+
+    root, landing, later = f"{scratch}/warehouse", f"{scratch}/landing", dt.datetime(2024, 1, 1, 6)
+    load_dimension(spark, root, "dim_sellers", tables(spark, [order("o1")], sellers=[("s1", "1", "old", "AA", LOAD), ("s2", "2", "kept", "BB", LOAD)]))
+    for i, rows in enumerate([[("s1", "1", "new", "CC", later)] * 2, [(None, "1", "no id", "CC", later), ("s3", "3", "added", "DD", LOAD)]]):
+        raw(spark, "sellers", rows).coalesce(1).write.parquet(f"{landing}/sellers-{i}.parquet")
+        for _ in range(2):  # the second run finds nothing new
+            got = dimension_upsert_stream(spark, landing, "sellers", root, f"{scratch}/ck", max_files=1)
+    assert {r.seller_id: r.seller_city for r in got.collect()} == {"s1": "new", "s2": "kept", "s3": "added"}
+    assert warehouse.state_log(spark, root).latest().run == 3
+
+
 def _land(spark, landing, name, batches):
     for i, rows in enumerate(batches):
         raw(spark, name, rows).coalesce(1).write.parquet(f"{landing}/{name}-{i}.parquet")
