@@ -15,12 +15,14 @@ from ordertrail.session import new_run_dir
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without a letter; fill in missing labels. Where no document
-    is labelled there is no language to learn, and labels stay missing."""
+    """Drop texts without a letter; label the others with the language they are
+    written in, by which they are mixed later. Given labels are what is learned
+    from, and single wrong ones are put right. Where no document is labelled
+    there is no language to learn, and labels stay missing."""
     model = language_id.fit_language_model(docs)
     rows = docs.where(F.col("text").rlike(r"\p{L}")).select(F.struct(*docs.columns).alias("row"), "text")
     found = language_id.identify_language(rows, model).withColumn("lang_pred", F.nullif("lang_pred", F.lit(language_id.UNDECIDED)))
-    return found.select(*[F.coalesce("row.lang", "lang_pred").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
+    return found.select(*[F.coalesce("lang_pred", "row.lang").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def without_recurring_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,8 +38,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or thin out documents so that sources reach their target sizes."""
-    return mixing.repeat_by_mix(docs)
+    """Repeat or thin out documents so that sources reach their target sizes.
+    Each language is mixed by itself and keeps its part of the corpus, also if
+    its sources weigh little."""
+    source = F.struct("lang", F.col("source").isNull().alias("unnamed"), F.col("source").alias("name"))
+    mixed = mixing.repeat_by_mix(docs.withColumn("source", source), within=("source.lang",))
+    return mixed.withColumn("source", F.col("source.name"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -412,6 +412,16 @@ def test_unlabelled_documents_pass_the_language_stage(spark):
     assert sorted(map(tuple, got), key=lambda r: r[0]) == rows[:2]
 
 
+def test_languages_found_in_texts_are_mixed_apart(spark):
+    import corpus_pipeline
+
+    # Made-up labels: one English text is called French. By weight alone source "a" would displace source "b".
+    rows = [(k, TEXTS[15], "fr", "a") for k in range(20)] + [(k, TEXTS[14], "fr" if k == 20 else "en", "b") for k in range(20, 40)]
+    found = corpus_pipeline.known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), "")
+    got = corpus_pipeline.mixed_sources(spark, found, "").collect()
+    assert sorted(map(tuple, got)) == [(k, text, "fr" if k < 20 else "en", source) for k, text, _, source in rows]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
