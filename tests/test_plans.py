@@ -47,3 +47,9 @@ def test_order_reports_skip_the_customer_join(spark, sf001, name):
 def test_seller_reports_skip_the_lookups(spark, sf001, name):
     plan = _plan(getattr(jobs, name)(spark, sf001))
     assert "products.parquet" not in plan and "customers.parquet" not in plan and "seller_state" not in plan
+
+
+def test_day_spans_are_computed_after_the_last_join_of_the_fact(spark, sf0001):
+    plan = jobs.fact_deliveries_build(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    after, before = plan.split("Join LeftOuter", 1)
+    assert "AS lead_time_days" in after and "AS lead_time_days" not in before

@@ -134,6 +134,16 @@ def test_changed_rows_bring_the_fact_up_to_date(spark, scratch):
     assert store.partition_folders("purchase_month")[202302] == feb_folder
 
 
+def test_customer_and_sellers_of_one_stored_order_move_together(spark, scratch):
+    later = dt.datetime(2024, 1, 1, 3)
+    orders, items = [order("a"), order("b")], [item("a", 1), item("a", 2, seller="s2"), item("b", 1)]
+    old = dict(customers=[("c1", "u1", "01000", "a", "AA", LOAD)], sellers=[("s1", "01000", "a", "AA", LOAD), ("s2", "02000", "b", "BB", LOAD)])
+    new = dict(customers=[("c1", "u1", "01000", "a", "CC", later)], sellers=[("s1", "01000", "a", "DD", later), ("s2", "02000", "b", "EE", later)])
+    refresh_changed(spark, tables(spark, orders, items=items, **old), scratch)
+    got = refresh_changed(spark, tables(spark, [order("b")], items=items[2:], **new), scratch)
+    assert _rows(got) == _rows(build_fact(tables(spark, orders, items=items, **new)).select(*schemas.FACT_COLUMNS))
+
+
 class Recorder(BatchWriter):
     def __init__(self, folder, partition):
         self.folder, self.partition = folder, partition
