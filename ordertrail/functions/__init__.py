@@ -1,6 +1,7 @@
 """Column expressions shared by every operator. All are built-in Spark
 expressions, so they stay inside whole-stage code generation."""
 
+from ordertrail.functions.ids import full_id, full_ids, short_ids
 from ordertrail.functions.timeline import (
     WALL_TIME_REGEX,
     calendar_days,
@@ -14,6 +15,9 @@ from ordertrail.functions.typed import to_cents, zip_prefix_int, review_score_in
 from ordertrail.functions.rates import delay_rate_aggs, delay_rate_pct
 
 __all__ = [
+    "full_id",
+    "full_ids",
+    "short_ids",
     "WALL_TIME_REGEX",
     "calendar_days",
     "days_between",

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordertrail import schemas
+from ordertrail.functions import full_ids, short_ids
 from ordertrail.operators.quality import QualityGateError
 from ordertrail.plans.refresh import build_fact, load_dimension, refresh, refresh_changed
 from ordertrail.sources import warehouse
@@ -21,6 +22,14 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def test_ids_are_short_in_shuffles_and_whole_afterwards(spark):
+    # Ids made up for the test: a digest, and texts that are almost one.
+    ids = ["0123456789abcdef" * 2, "0123456789ABCDEF" * 2, "abc", "ab", "ab\n", "", "10", "é", "UNKNOWN_SELLER", None]
+    short = short_ids(spark.createDataFrame([(i, v) for i, v in enumerate(ids)], "n int, order_id string")).repartition(3, "order_id")
+    assert short.where("n = 0").select(F.octet_length("order_id")).first()[0] == 17
+    assert [r.order_id for r in full_ids(short).orderBy("n").collect()] == ids and short.select("order_id").distinct().count() == len(ids)
+
+
 def test_reader_sees_previous_version_until_publish(spark, scratch):
     store = VersionedTable(spark, f"{scratch}/t")
     assert store.read() is None
